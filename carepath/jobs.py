@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carepath.operators import priority as prio
 from carepath.operators import telehealth as th
+from carepath.plans import audits as au
 from carepath.plans import extracts as ex
+from carepath.plans import reports as rp
 from carepath.sources.tables import Tables
 
 
@@ -86,3 +88,160 @@ def payment_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 def encounters_per_account(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return ex.encounters_per_account(t.encounters, t.rules)
+
+
+# Audits -------------------------------------------------------------------
+
+def unassigned_visit_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return au.unassigned_visit_types(t.encounters, prio.load_priority_list(t.priority_list_lines))
+
+
+def overlapping_dept_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return au.overlapping_dept_rules(t.clinic_groups, t.rules)
+
+
+def rows_by_encounter_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    return au.rows_by_encounter_count(_prioritized(_tables(spark, source_dir)))
+
+
+def top_priority_encounter(spark: SparkSession, source_dir: str) -> DataFrame:
+    return au.top_priority_encounter(prio.scored_encounters(_completed(_tables(spark, source_dir))))
+
+
+def duplicate_payment_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return au.duplicate_payment_keys(_prioritized(_tables(spark, source_dir)))
+
+
+def combined_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return au.combined_extract(_encounter_extract(t), ex.period_accounts(t.accounts, t.rules))
+
+
+def payment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return au.payment_summary(_payment_extract(_tables(spark, source_dir)))
+
+
+def encounter_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return au.encounter_key_audit(_tables(spark, source_dir).encounters)
+
+
+def visit_type_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return au.visit_type_name_conflicts(_tables(spark, source_dir).encounters)
+
+
+def modifier_parse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return au.modifier_parse_audit(_tables(spark, source_dir).charge_lines)
+
+
+def payor_label_parse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return au.payor_label_parse_audit(_tables(spark, source_dir).accounts)
+
+
+def stage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return au.stage_counts({
+        "in_period_encounters": ex.in_period_encounters(t.encounters, t.rules),
+        "encounter_extract": _encounter_extract(t),
+        "telehealth_modifier_lines": th.telehealth_modifier_lines(t.charge_lines, t.rules),
+        "completed_encounters": _completed(t),
+        "prioritized_encounters": _prioritized(t),
+        "period_accounts": ex.period_accounts(t.accounts, t.rules),
+        "payment_extract": _payment_extract(t),
+    })
+
+
+# Reports ------------------------------------------------------------------
+
+def telehealth_share_by_fiscal_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return rp.telehealth_share_by_fiscal_month(_encounter_extract(t), t.rules)
+
+
+def telehealth_share_by_clinic_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return rp.telehealth_share_by_clinic_group(_encounter_extract(t), t.rules)
+
+
+def telehealth_method_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return rp.telehealth_method_overlap(_encounter_extract(t), t.rules)
+
+
+def fqhc_share_by_fiscal_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return rp.fqhc_share_by_fiscal_year(_encounter_extract(t), t.rules)
+
+
+def payor_mix_by_service_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return rp.payor_mix_by_service_line(_encounter_extract(t), t.rules)
+
+
+def visit_tier_mix_by_clinic_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.visit_tier_mix_by_clinic_group(_completed(_tables(spark, source_dir)))
+
+
+def revenue_by_payor_fiscal_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.revenue_by_payor_fiscal_year(_payment_extract(_tables(spark, source_dir)))
+
+
+def collection_rate_by_fin_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return rp.collection_rate_by_fin_class(ex.period_accounts(t.accounts, t.rules))
+
+
+def balance_aging_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.balance_aging_buckets(_tables(spark, source_dir).accounts)
+
+
+def provider_account_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return rp.provider_account_volume(t.accounts, t.rules)
+
+
+def bad_debt_rate_by_payor(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.bad_debt_rate_by_payor(_tables(spark, source_dir).accounts)
+
+
+def zero_balance_days_by_payor(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.zero_balance_days_by_payor(_tables(spark, source_dir).accounts)
+
+
+def unbilled_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.unbilled_accounts(_tables(spark, source_dir).accounts)
+
+
+def monthly_volume_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return rp.monthly_volume_by_department(t.encounters, t.rules)
+
+
+def cancellation_rate_by_visit_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.cancellation_rate_by_visit_type(_tables(spark, source_dir).encounters)
+
+
+def encounters_per_account_by_fiscal_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return rp.encounters_per_account_by_fiscal_year(t.encounters, t.rules)
+
+
+def fiscal_year_growth_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return rp.fiscal_year_growth_by_department(t.encounters, t.rules)
+
+
+def days_between_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return rp.days_between_visits(t.encounters, t.rules)
+
+
+def charge_volume_by_procedure(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return rp.charge_volume_by_procedure(t.charge_lines, t.rules)
+
+
+def unmatched_period_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return rp.unmatched_period_accounts(_payment_extract(t), t.encounters)

@@ -29,3 +29,20 @@ def distinct_rows(df: DataFrame, keys: list[str]) -> DataFrame:
 def count_rows_per_key(df: DataFrame, key: str, counted: str, name: str) -> DataFrame:
     """Per key value (NULL included): rows whose ``counted`` column is set."""
     return df.groupBy(key).agg(F.count(counted).alias(name))
+
+
+def first_row_per_key(df: DataFrame, key: str, order: list, keep: list[str] | None = None) -> DataFrame:
+    """One row per ``key``: the first in ``order`` (ascending, NULLs first).
+
+    ``order`` holds column names or Columns.  The row is packed behind its
+    sort fields into a struct and reduced with ``min``, an ordinary
+    aggregate: tasks keep one candidate per key before the shuffle, so a key
+    with very many rows costs no more than one with few.  The remaining
+    columns follow as tie-breakers, so the pick is deterministic.
+    """
+    keep = keep or [c for c in df.columns if c != key]
+    sort_fields = [(F.col(o) if isinstance(o, str) else o).alias(f"__o{i}")
+                   for i, o in enumerate(order)]
+    packed = F.struct(*sort_fields, *[F.col(c).alias(f"__v_{c}") for c in keep])
+    best = df.groupBy(key).agg(F.min(packed).alias("__first"))
+    return best.select(key, *[F.col(f"__first.__v_{c}").alias(c) for c in keep])
