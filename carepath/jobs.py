@@ -15,7 +15,10 @@ from carepath.operators import priority as prio
 from carepath.operators import telehealth as th
 from carepath.plans import audits as au
 from carepath.plans import extracts as ex
+from carepath.plans import loads
 from carepath.plans import reports as rp
+from carepath.session import new_run_dir
+from carepath.sources.sinks import write_text
 from carepath.sources.tables import Tables
 
 
@@ -245,3 +248,66 @@ def charge_volume_by_procedure(spark: SparkSession, source_dir: str) -> DataFram
 def unmatched_period_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return rp.unmatched_period_accounts(_payment_extract(t), t.encounters)
+
+
+# Loads and curated tables -------------------------------------------------
+
+def _out(spark: SparkSession, name: str) -> str:
+    return new_run_dir(spark, name)
+
+
+def clean_priority_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quote-free priority-list lines, also written as a text folder."""
+    t = _tables(spark, source_dir)
+    cleaned = prio.clean_priority_lines(t.priority_list_lines)
+    write_text(cleaned.orderBy("line_no").select("line"), f"{_out(spark, 'clean_priority_list')}/lines")
+    return cleaned
+
+
+def ingest_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return loads.load_encounters(t.encounters, _out(spark, "ingest_encounters")).curated
+
+
+def ingest_charge_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return loads.load_charge_lines(t.charge_lines, _out(spark, "ingest_charge_lines")).curated
+
+
+def ingest_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return loads.load_accounts(t.accounts, _out(spark, "ingest_accounts")).curated
+
+
+def ingest_department_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return loads.load_department_lookups(t.clinic_groups, t.fqhc_sites, t.encounters,
+                                         _out(spark, "ingest_department_lookups"))
+
+
+def update_clinic_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return loads.write_corrected_clinic_groups(
+        t.clinic_groups, t.clinic_group_updates, f"{_out(spark, 'update_clinic_groups')}/table")
+
+
+def clinic_group_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return loads.write_clinic_group_history(
+        t.clinic_groups, t.clinic_group_updates, f"{_out(spark, 'clinic_group_history')}/table")
+
+
+def upsert_encounter_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return loads.upsert_encounter_batches(t.encounters, _out(spark, "upsert_encounter_batches"),
+                                          unit="year")
+
+
+def arrival_count_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return au.arrival_count_drift(t, ARRIVAL_DAY1, ARRIVAL_DAY2)
+
+
+# The two daily cutoffs compared by default: the runs of consecutive days.
+ARRIVAL_DAY1 = "2022-06-23 00:00:00"
+ARRIVAL_DAY2 = "2022-06-24 00:00:00"

@@ -156,3 +156,8 @@ def visit_priority_catalog(encounters: DataFrame, tiers: DataFrame) -> DataFrame
              .select("visit_type_id", "visit_type_name").distinct())
     return attach_visit_priority(pairs, tiers).select(
         "visit_type_id", "visit_type_name", "visit_priority")
+
+
+def clean_priority_lines(lines: DataFrame) -> DataFrame:
+    """Priority-list lines with every quote removed, nothing else changed."""
+    return lines.select("line_no", "tier", strip_quotes(F.col("line")).alias("line"))
