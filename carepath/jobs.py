@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carepath.operators import priority as prio
 from carepath.operators import telehealth as th
+from carepath.plans import analytics as an
 from carepath.plans import audits as au
 from carepath.plans import extracts as ex
+from carepath.plans import families as fam
 from carepath.plans import loads
 from carepath.plans import reports as rp
 from carepath.session import new_run_dir
@@ -311,3 +313,41 @@ def arrival_count_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 # The two daily cutoffs compared by default: the runs of consecutive days.
 ARRIVAL_DAY1 = "2022-06-23 00:00:00"
 ARRIVAL_DAY2 = "2022-06-24 00:00:00"
+
+
+# Families -----------------------------------------------------------------
+
+def mother_account_roots(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fam.mother_account_roots(_tables(spark, source_dir).accounts)
+
+
+def patient_account_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fam.patient_account_groups(_tables(spark, source_dir).accounts)
+
+
+# Approximate counts, sampling and models ----------------------------------
+
+def approx_patients_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.approx_patients_by_month(_tables(spark, source_dir).accounts)
+
+
+def approx_charge_quantiles_by_payor(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.approx_charge_quantiles_by_payor(_tables(spark, source_dir).accounts)
+
+
+def approx_top_visit_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return an.top_visit_types(t.encounters, t.rules)
+
+
+def review_sample_by_clinic_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.review_sample_by_clinic_group(_payment_extract(_tables(spark, source_dir)))
+
+
+def bad_debt_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.bad_debt_risk(_tables(spark, source_dir).accounts)
+
+
+def revenue_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return an.revenue_projection(t.accounts, _completed(t), t.rules)
