@@ -20,7 +20,7 @@ from carepath.plans import families as fam
 from carepath.plans import loads
 from carepath.plans import reports as rp
 from carepath.session import new_run_dir
-from carepath.sources.sinks import write_text
+from carepath.sources.sinks import stage_table, write_text
 from carepath.sources.tables import Tables
 
 
@@ -40,8 +40,18 @@ def _completed(t: Tables) -> DataFrame:
     return prio.completed_encounters(t.encounters, t.clinic_groups, _tiers(t), t.rules)
 
 
+def _staged_completed(t: Tables) -> DataFrame:
+    """Completed encounters written once to the work area.
+
+    Scoring reads them twice (row scores, then each account's best score
+    joined back); reading a staged table avoids computing the scan, the
+    lookups and the de-duplication shuffle twice.
+    """
+    return stage_table(_completed(t), f"{new_run_dir(t.spark, 'completed_encounters')}/table")
+
+
 def _prioritized(t: Tables) -> DataFrame:
-    return prio.prioritized_encounters(_completed(t))
+    return prio.prioritized_encounters(_staged_completed(t))
 
 
 def _encounter_extract(t: Tables) -> DataFrame:
@@ -112,7 +122,8 @@ def rows_by_encounter_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_priority_encounter(spark: SparkSession, source_dir: str) -> DataFrame:
-    return au.top_priority_encounter(prio.scored_encounters(_completed(_tables(spark, source_dir))))
+    t = _tables(spark, source_dir)
+    return au.top_priority_encounter(prio.scored_encounters(_staged_completed(t)))
 
 
 def duplicate_payment_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -146,14 +157,18 @@ def payor_label_parse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
+    completed = _staged_completed(t)
+    prioritized = stage_table(prio.prioritized_encounters(completed),
+                              f"{new_run_dir(spark, 'prioritized_encounters')}/table")
+    period = ex.period_accounts(t.accounts, t.rules)
     return au.stage_counts({
         "in_period_encounters": ex.in_period_encounters(t.encounters, t.rules),
         "encounter_extract": _encounter_extract(t),
         "telehealth_modifier_lines": th.telehealth_modifier_lines(t.charge_lines, t.rules),
-        "completed_encounters": _completed(t),
-        "prioritized_encounters": _prioritized(t),
-        "period_accounts": ex.period_accounts(t.accounts, t.rules),
-        "payment_extract": _payment_extract(t),
+        "completed_encounters": completed,
+        "prioritized_encounters": prioritized,
+        "period_accounts": period,
+        "payment_extract": ex.payment_extract(period, prioritized, _flags(t), t.rules),
     })
 
 

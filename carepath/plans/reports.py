@@ -37,14 +37,18 @@ def _ratio(num: str, den: str) -> Column:
 
 
 def telehealth_share_by_fiscal_month(extract: DataFrame, rules: Rules) -> DataFrame:
+    """One pass: per encounter, whether any row is telehealth and the
+    (few) fiscal months it has rows in; then counts per month."""
     rows = completed_extract_rows(extract, rules)
     any_test = None
     for f in TELEHEALTH_FLAGS:
         any_test = _is_yes(f) if any_test is None else any_test | _is_yes(f)
-    per_encounter = rows.groupBy("encounter_id").agg(F.bool_or(any_test).alias("tele"))
-    months = rows.select("fiscal_year", "fiscal_month", "encounter_id").distinct()
-    joined = months.join(per_encounter, "encounter_id")
-    out = joined.groupBy("fiscal_year", "fiscal_month").agg(
+    per_encounter = rows.groupBy("encounter_id").agg(
+        F.bool_or(any_test).alias("tele"),
+        F.collect_set(F.struct("fiscal_year", "fiscal_month")).alias("months"))
+    months = per_encounter.select("tele", F.explode("months").alias("m"))
+    out = months.groupBy(F.col("m.fiscal_year").alias("fiscal_year"),
+                         F.col("m.fiscal_month").alias("fiscal_month")).agg(
         F.count(F.lit(1)).alias("encounters"),
         F.count(F.when(F.col("tele"), F.lit(1))).alias("telehealth"))
     return out.withColumn("share", _ratio("telehealth", "encounters"))
