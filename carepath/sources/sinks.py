@@ -49,3 +49,18 @@ def stage_table(df: DataFrame, path: str) -> DataFrame:
     cuts the lineage: a lost executor costs a re-read, not a recompute.
     """
     return write_table(df, path)
+
+
+def clean_text_files(spark: SparkSession, in_path: str, out_path: str) -> DataFrame:
+    """Remove every quote from each line of text files, replacing ``out_path``.
+
+    Lines are read and cleaned in parallel, file by file; the line order
+    of a single-file input is not promised in the output folder.
+    """
+    from pyspark.sql import functions as F
+
+    from carepath.functions.text import strip_quotes
+    lines = spark.read.text(in_path)
+    cleaned = lines.select(strip_quotes(F.col("value")).alias("value"))
+    write_text(cleaned, out_path)
+    return spark.read.text(out_path)

@@ -67,3 +67,9 @@ class Tables:
     def rules(self):
         from carepath.rules import Rules
         return Rules.from_codes(self.rule_codes)
+
+
+def read_lookup_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a hand-kept lookup saved as CSV with a header, with its declared schema."""
+    from carepath.sources.sinks import CSV_READ
+    return spark.read.schema(SCHEMAS[name]).options(**CSV_READ).csv(path)

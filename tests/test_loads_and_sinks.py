@@ -124,3 +124,21 @@ def test_encounter_extract_exports_as_csv(spark):
     export_csv(df, path)
     back = read_csv(spark, path, df.schema)
     assert back.count() == df.count()
+
+
+def test_clean_text_files(spark, tmp_path):
+    # Made-up typed list lines for the test.
+    src = tmp_path / "lines.txt"
+    src.write_text(",'12',\"13\"\n  ,  \n'14'\n")
+    out = _fresh(spark, "clean")
+    from carepath.sources.sinks import clean_text_files
+    got = sorted(r["value"] for r in clean_text_files(spark, str(src), out).collect())
+    assert got == sorted([",12,13", "  ,  ", "14"])
+
+
+def test_lookup_csv_reader(spark):
+    from carepath.sources.tables import read_lookup_csv
+    groups = spark.createDataFrame([(" 10", "A, b", "01_X  "), ("11", None, None)], CLINIC_GROUPS)
+    path = _fresh(spark, "lookup")
+    export_csv(groups, path)
+    assert _rows(read_lookup_csv(spark, path, "clinic_groups")) == _rows(groups)
