@@ -1,27 +1,9 @@
-"""Shared fixtures: one local Spark session, DuckDB over the same files, and
-a multiset comparison of results."""
+"""Shared fixture: one local Spark session for the whole test run."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
-import os
-from collections import Counter
-
 import pytest
 
-TABLES = ["encounters", "accounts", "charge_lines", "clinic_groups", "fqhc_sites",
-          "clinic_group_updates", "priority_list_lines", "rule_codes"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -37,52 +19,3 @@ def spark(tmp_path_factory):
         s.sparkContext.setCheckpointDir(folder)
     s.sparkContext.setLogLevel("ERROR")
     yield s
-
-
-def duck(folder: str):
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 9)
-    if isinstance(v, decimal.Decimal):
-        return str(v.quantize(decimal.Decimal("0.01"))) if v == v else "nan"
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None).isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of_spark(df):
-    return Counter(tuple(_norm(v) for v in r) for r in df.collect())
-
-
-def rows_of_duck(con, sql):
-    return Counter(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
-
-
-def assert_same_rows(df, con, sql, columns=True):
-    expected_cols = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
-    if columns:
-        assert df.columns == expected_cols
-    got, want = rows_of_spark(df), rows_of_duck(con, sql)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}")

@@ -12,7 +12,7 @@ from carepath.operators.graph import chain_roots, connected_components
 from carepath.operators.sampling import stratified_sample
 from carepath.plans import analytics as an
 from carepath.plans import families as fam
-from conftest import data_dir
+from support import data_dir
 
 
 def brute_chain(links):

@@ -14,7 +14,7 @@ from carepath.plans.incremental import MergeStore
 from carepath.session import work_dir
 from carepath.sources.schemas import CLINIC_GROUP_UPDATES, CLINIC_GROUPS, ENCOUNTERS
 from carepath.sources.sinks import CSV_READ, export_csv, read_csv
-from conftest import data_dir
+from support import data_dir
 
 
 def _fresh(spark, name):

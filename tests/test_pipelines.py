@@ -12,7 +12,7 @@ from carepath.operators import telehealth as th
 from carepath.plans import extracts as ex
 from carepath.rules import Rules
 from carepath.sources.schemas import CLINIC_GROUPS, ENCOUNTERS
-from conftest import data_dir
+from support import data_dir
 
 RULES = Rules(
     telehealth_visit_types=("16", "17", "18"),

@@ -9,7 +9,7 @@ import io
 import pytest
 
 from carepath import jobs
-from conftest import data_dir
+from support import data_dir
 
 PLAIN_JOBS = [
     "encounter_extract", "completed_encounters", "prioritized_encounters", "payment_extract",

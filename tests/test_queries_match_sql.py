@@ -7,7 +7,7 @@ import pytest
 
 from carepath import jobs
 from carepath.plans import audits_sql, extracts_sql, reports_sql
-from conftest import assert_same_rows, data_dir, duck
+from support import assert_same_rows, data_dir, duck
 
 SQL_MODULES = [extracts_sql, audits_sql, reports_sql]
 
