@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from carepath.functions.calendar import fiscal_year, month_start
 from carepath.functions.labels import braced_id, label_name
 from carepath.operators.keys import attach_per_key
+from carepath.operators.sequence import previous_within_key
 from carepath.functions.modifiers import has_slot_token
 from carepath.plans.audits import one_row_per_account
 from carepath.rules import Rules
@@ -292,19 +293,20 @@ def fiscal_year_growth_by_department(encounters: DataFrame, rules: Rules) -> Dat
 def days_between_visits(encounters: DataFrame, rules: Rules) -> DataFrame:
     """Previous completed encounter of the account and the days since it.
 
-    Encounters are first reduced to one row each (earliest time), so the
-    window per account orders only that account's distinct encounters.
+    Encounters are first reduced to one row each (earliest time, partially
+    aggregated before the shuffle).  The previous visit is then found by a
+    range-partitioned pass over (account, time, encounter) rather than a
+    window per account, so a very busy account is spread over many tasks.
     """
     rows = _completed_rows(encounters, rules, "account_id", "encounter_id", "admit_ts")
     visits = rows.groupBy("account_id", "encounter_id").agg(F.min("admit_ts").alias("admit_ts"))
-    w = Window.partitionBy("account_id").orderBy("admit_ts", "encounter_id")
-    prev_id = F.lag("encounter_id").over(w)
-    prev_ts = F.lag("admit_ts").over(w)
-    return visits.select(
+    paired = previous_within_key(visits, "account_id", ["admit_ts", "encounter_id"],
+                                 ["encounter_id", "admit_ts"], prefix="__prev_")
+    return paired.select(
         "account_id", "encounter_id", "admit_ts",
-        prev_id.alias("previous_encounter_id"),
-        F.datediff(F.to_date(F.col("admit_ts")), F.to_date(prev_ts)).cast("int")
-        .alias("days_since_previous"))
+        F.col("__prev_encounter_id").alias("previous_encounter_id"),
+        F.datediff(F.to_date(F.col("admit_ts")), F.to_date(F.col("__prev_admit_ts")))
+        .cast("int").alias("days_since_previous"))
 
 
 def one_row_per_transaction(charge_lines: DataFrame) -> DataFrame:
