@@ -16,8 +16,9 @@ from carepath.functions.modifiers import has_slot_token, modifier_slots
 from carepath.rules import Rules
 
 
-def modifier_test(rules: Rules) -> Column:
-    return has_slot_token(F.col("modifiers"), rules.telehealth_modifier)
+def modifier_test(rules: Rules, lenient: bool = False) -> Column:
+    """The modifier in one of the four slots (``lenient``: trimmed parts, any length)."""
+    return has_slot_token(F.col("modifiers"), rules.telehealth_modifier, lenient=lenient)
 
 
 def procedure_test(rules: Rules) -> Column:
@@ -25,24 +26,26 @@ def procedure_test(rules: Rules) -> Column:
                       F.lit(False))
 
 
-def telehealth_modifier_lines(charge_lines: DataFrame, rules: Rules) -> DataFrame:
+def telehealth_modifier_lines(charge_lines: DataFrame, rules: Rules,
+                              lenient: bool = False) -> DataFrame:
     """Distinct (account, modifier list) pairs that bill the modifier, with slots."""
     pairs = (charge_lines
-             .filter(modifier_test(rules))
+             .filter(modifier_test(rules, lenient))
              .select("account_id", "modifiers")
              .distinct())
-    slots = modifier_slots(F.col("modifiers"))
+    slots = modifier_slots(F.col("modifiers"), lenient=lenient)
     return pairs.select("account_id", "modifiers",
                         *[s.alias(f"modifier_{i + 1}") for i, s in enumerate(slots)])
 
 
-def account_telehealth_flags(charge_lines: DataFrame, rules: Rules) -> DataFrame:
+def account_telehealth_flags(charge_lines: DataFrame, rules: Rules,
+                             lenient: bool = False) -> DataFrame:
     """One row per account with a telehealth line: ``by_modifier``, ``by_procedure``.
 
     Partial aggregation runs before the shuffle, so an account with very
     many lines costs no more than one row per task.
     """
-    mod = modifier_test(rules)
+    mod = modifier_test(rules, lenient)
     proc = procedure_test(rules)
     return (charge_lines
             .filter(F.col("account_id").isNotNull() & (mod | proc))

@@ -105,7 +105,8 @@ _ENCOUNTER_SIDE = [
 
 
 def payment_extract(period: DataFrame, prioritized: DataFrame, account_flags: DataFrame,
-                    rules: Rules, flags_from_header: bool = False) -> DataFrame:
+                    rules: Rules, flags_from_header: bool = False,
+                    strict_labels: bool = False) -> DataFrame:
     """Export 2: each in-period account with its primary encounter's row.
 
     ``period`` is ``period_accounts``; ``prioritized`` is
@@ -114,7 +115,8 @@ def payment_extract(period: DataFrame, prioritized: DataFrame, account_flags: Da
     encounter (amounts then repeat) or gets NULL encounter fields.  The
     billing flags test the matched encounter's account, as the original
     extract did, so an unmatched account has none; ``flags_from_header``
-    tests the header's own account instead.
+    tests the header's own account instead.  Malformed payor and class
+    labels give NULL parts, or fail the query with ``strict_labels``.
     """
     enc = prioritized.select(F.col("account_id").alias("enc_account_id"), *_ENCOUNTER_SIDE)
     joined = period.join(
@@ -126,11 +128,11 @@ def payment_extract(period: DataFrame, prioritized: DataFrame, account_flags: Da
     joined = attach_billing_flags(joined, account_flags, key=flag_key)
     labels = []
     for i in range(1, 5):
-        labels += [braced_id(F.col(f"payor{i}")).alias(f"payor{i}_id"),
-                   label_name(F.col(f"payor{i}")).alias(f"payor{i}_name")]
+        labels += [braced_id(F.col(f"payor{i}"), strict_labels).alias(f"payor{i}_id"),
+                   label_name(F.col(f"payor{i}"), strict_labels).alias(f"payor{i}_name")]
     derived = {
-        "fin_class_id": braced_id(F.col("fin_class")),
-        "fin_class_name": label_name(F.col("fin_class")),
+        "fin_class_id": braced_id(F.col("fin_class"), strict_labels),
+        "fin_class_name": label_name(F.col("fin_class"), strict_labels),
     }
     out = joined.select(
         "*", *calendar_columns("admit_ts", rules),

@@ -36,6 +36,27 @@ def test_modifier_slots(spark):
         assert got[m] == (want_slots, want_hit), m
 
 
+LENIENT_CASES = [
+    ("25, 95", ["25", "95", None, None], True),
+    ("95 ,25", ["95", "25", None, None], True),
+    ("95,25,GT,59,XU", ["95", "25", "GT", "59"], True),
+    ("25,GT,59,XU,95", ["25", "GT", "59", "XU"], False),
+    ("25, ,95", ["25", None, "95", None], True),
+    (" 195", ["195", None, None, None], False),
+    (None, [None, None, None, None], False),
+]
+
+
+def test_lenient_modifier_slots(spark):
+    df = spark.createDataFrame([(m,) for m, _, _ in LENIENT_CASES], "modifiers string")
+    slots = modifier_slots(F.col("modifiers"), lenient=True)
+    rows = df.select("modifiers", F.array(*slots).alias("s"),
+                     has_slot_token(F.col("modifiers"), "95", lenient=True).alias("hit")).collect()
+    got = {r["modifiers"]: (list(r["s"]), r["hit"]) for r in rows}
+    for m, want_slots, want_hit in LENIENT_CASES:
+        assert got[m] == (want_slots, want_hit), m
+
+
 LABEL_CASES = [
     ("Plan A {100}", "100", "Plan A", None),
     ("Second, Inc. {0020}", "0020", "Second, Inc.", None),
@@ -59,6 +80,19 @@ def test_labels(spark):
         assert got[label] == (want_id, want_name, want_issue), label
 
 
+def test_strict_labels_fail_on_malformed_and_pass_well_formed(spark):
+    import pytest
+    good = spark.createDataFrame([("Plan A {100}",), (None,)], "label string")
+    rows = good.select(braced_id(F.col("label"), strict=True).alias("id"),
+                       label_name(F.col("label"), strict=True).alias("name")).collect()
+    assert sorted(rows, key=repr) == sorted([("100", "Plan A"), (None, None)], key=repr)
+    for bad in ["Open {5", "{41}", "No braces"]:
+        df = spark.createDataFrame([(bad,)], "label string")
+        with pytest.raises(Exception, match="malformed label"):
+            df.select(braced_id(F.col("label"), strict=True),
+                      label_name(F.col("label"), strict=True)).collect()
+
+
 CALENDAR_CASES = [
     (dt.datetime(2021, 6, 30, 23, 59, 59), "June", 2021, "12-Jun", False),
     (dt.datetime(2021, 7, 1, 0, 0, 0), "July", 2022, "01-Jul", True),

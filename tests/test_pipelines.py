@@ -127,3 +127,38 @@ def test_empty_inputs_work(spark):
     empty = spark.createDataFrame([], ENCOUNTERS)
     tiers = _tiers(spark)
     assert prio.completed_encounters(empty, _groups(spark), tiers, RULES).count() == 0
+
+
+def test_lenient_modifier_flags_extend_the_default_ones(spark):
+    t = jobs._tables(spark, data_dir("odd"))
+    default = th.account_telehealth_flags(t.charge_lines, t.rules).filter("by_modifier")
+    lenient = th.account_telehealth_flags(t.charge_lines, t.rules, lenient=True) \
+        .filter("by_modifier")
+    assert default.select("account_id").subtract(lenient.select("account_id")).count() == 0
+    lines = th.telehealth_modifier_lines(t.charge_lines, t.rules, lenient=True)
+    assert lines.filter(F.col("modifier_1").isNull() & F.col("modifier_2").isNull()
+                        & F.col("modifier_3").isNull() & F.col("modifier_4").isNull()).count() == 0
+
+
+def test_strict_labels_fail_only_when_a_label_is_malformed(spark):
+    from carepath.functions.labels import label_issue
+    folder = data_dir("odd")
+    t = jobs._tables(spark, folder)
+    period = ex.period_accounts(t.accounts, t.rules)
+    cols = ["fin_class", "payor1", "payor2", "payor3", "payor4"]
+    issues = period.select(*[label_issue(F.col(c)).alias(c) for c in cols])
+    hard = ["no_brace", "no_name", "unclosed"]
+    any_hard = None
+    for c in cols:
+        test = F.col(c).isin(hard)
+        any_hard = test if any_hard is None else any_hard | test
+    malformed = issues.filter(any_hard).count()
+    prioritized = prio.prioritized_encounters(jobs._completed(t))
+    flags = th.account_telehealth_flags(t.charge_lines, t.rules)
+    strict = ex.payment_extract(period, prioritized, flags, t.rules, strict_labels=True)
+    if malformed:
+        import pytest
+        with pytest.raises(Exception, match="malformed label"):
+            strict.write.format("noop").mode("overwrite").save()
+    else:
+        strict.write.format("noop").mode("overwrite").save()
