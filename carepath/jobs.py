@@ -207,6 +207,10 @@ def revenue_by_payor_fiscal_year(spark: SparkSession, source_dir: str) -> DataFr
     return rp.revenue_by_payor_fiscal_year(_payment_extract(_tables(spark, source_dir)))
 
 
+def payor_revenue_by_service_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.payor_revenue_by_service_line(_payment_extract(_tables(spark, source_dir)))
+
+
 def collection_rate_by_fin_class(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return rp.collection_rate_by_fin_class(ex.period_accounts(t.accounts, t.rules))

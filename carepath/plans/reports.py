@@ -16,7 +16,7 @@ from carepath.functions.labels import braced_id, label_name
 from carepath.operators.keys import attach_per_key
 from carepath.operators.sequence import previous_within_key
 from carepath.functions.modifiers import has_slot_token
-from carepath.plans.audits import one_row_per_account
+from carepath.plans.audits import one_row_per_account, payment_summary
 from carepath.rules import Rules
 
 TELEHEALTH_FLAGS = ["telehealth_visit", "telehealth_modifier", "telehealth_procedure",
@@ -119,6 +119,16 @@ def revenue_by_payor_fiscal_year(payment: DataFrame) -> DataFrame:
     return out.withColumn("collection_rate", _collection_rate())
 
 
+def payor_revenue_by_service_line(payment: DataFrame) -> DataFrame:
+    """Accounts and money totals per service line and primary payor.
+
+    Pairs the payor mix of each service line with its charges, payments,
+    adjustments and balances.  Each account counts once (its first payment
+    row), so repeated payment keys do not double its amounts.
+    """
+    return payment_summary(payment, ["service_line", "payor1_id", "payor1_name"])
+
+
 def _collection_rate() -> Column:
     return F.when(F.col("charges") != 0,
                   -F.col("payments").cast("double") / F.col("charges").cast("double"))

@@ -252,3 +252,18 @@ SELECT account_id, primary_encounter_id,
 FROM (""" + PAYMENT_EXTRACT_SQL + """) x
 WHERE enc_account_id IS NULL
 """
+
+
+PAYOR_REVENUE_BY_SERVICE_LINE_SQL = """
+SELECT service_line, payor1_id, payor1_name, count(*) AS accounts,
+       CAST(sum(total_charges) AS DECIMAL(28, 2)) AS total_charges,
+       CAST(sum(total_payments) AS DECIMAL(28, 2)) AS total_payments,
+       CAST(sum(insurance_payments) AS DECIMAL(28, 2)) AS total_insurance_payments,
+       CAST(sum(patient_payments) AS DECIMAL(28, 2)) AS total_patient_payments,
+       CAST(sum(total_adjustments) AS DECIMAL(28, 2)) AS total_adjustments,
+       CAST(sum(insurance_adjustments) AS DECIMAL(28, 2)) AS total_insurance_adjustments,
+       CAST(sum(patient_adjustments) AS DECIMAL(28, 2)) AS total_patient_adjustments,
+       CAST(sum(balance) AS DECIMAL(28, 2)) AS total_balance
+FROM (""" + _FIRST_PAYMENT_ROWS + """)
+GROUP BY service_line, payor1_id, payor1_name
+"""
