@@ -261,6 +261,11 @@ def days_between_visits(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.days_between_visits(t.encounters, t.rules)
 
 
+def return_visit_rate_by_fiscal_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return rp.return_visit_rate_by_fiscal_year(t.encounters, t.rules)
+
+
 def charge_volume_by_procedure(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return rp.charge_volume_by_procedure(t.charge_lines, t.rules)

@@ -8,7 +8,7 @@ from many tasks' partial results instead of landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepath.functions.calendar import fiscal_year, month_start
@@ -319,6 +319,23 @@ def days_between_visits(encounters: DataFrame, rules: Rules) -> DataFrame:
         .cast("int").alias("days_since_previous"))
 
 
+def return_visit_rate_by_fiscal_year(encounters: DataFrame, rules: Rules,
+                                     within_days: int = 30) -> DataFrame:
+    """Completed visits per fiscal year and the share that are return visits.
+
+    A return visit follows the account's previous completed visit by at most
+    ``within_days`` days (a measure of follow-up load and revisits).  Built on
+    ``days_between_visits``, so no account is ever gathered into one task.
+    """
+    visits = days_between_visits(encounters, rules)
+    returned = F.col("days_since_previous") <= F.lit(within_days)
+    out = visits.groupBy(fiscal_year(F.col("admit_ts"), rules.fiscal_start_month)
+                         .alias("fiscal_year")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count(F.when(returned, F.lit(1))).alias("return_visits"))
+    return out.withColumn("share", _ratio("return_visits", "visits"))
+
+
 def one_row_per_transaction(charge_lines: DataFrame) -> DataFrame:
     """Charge lines with each transaction once (copies share every value)."""
     return charge_lines.dropDuplicates(["tx_id"])

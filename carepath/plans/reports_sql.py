@@ -267,3 +267,11 @@ SELECT service_line, payor1_id, payor1_name, count(*) AS accounts,
 FROM (""" + _FIRST_PAYMENT_ROWS + """)
 GROUP BY service_line, payor1_id, payor1_name
 """
+
+RETURN_VISIT_RATE_BY_FISCAL_YEAR_SQL = """
+WITH d AS (""" + DAYS_BETWEEN_VISITS_SQL + """)
+SELECT """ + _FY.format(ts="admit_ts") + """ AS fiscal_year, count(*) AS visits,
+       count(*) FILTER (WHERE days_since_previous <= 30) AS return_visits,
+       CAST(count(*) FILTER (WHERE days_since_previous <= 30) AS DOUBLE) / count(*) AS share
+FROM d GROUP BY ALL
+"""
