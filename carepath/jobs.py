@@ -123,7 +123,7 @@ def rows_by_encounter_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_priority_encounter(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return au.top_priority_encounter(prio.scored_encounters(_staged_completed(t)))
+    return au.top_priority_encounter(prio.row_scores(_completed(t)))
 
 
 def duplicate_payment_keys(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -125,19 +125,24 @@ def completed_encounters(encounters: DataFrame, clinic_groups: DataFrame,
         .alias("telehealth_encounter"))
 
 
-def scored_encounters(completed: DataFrame) -> DataFrame:
-    """Completed rows of known accounts with ``score`` and ``top_priority``.
+def row_scores(completed: DataFrame) -> DataFrame:
+    """Completed rows of known accounts with ``score``.
 
     score = (visit_priority + dept_priority) x rows sharing the score keys,
-    NULL when the visit type has no tier.  top_priority is the account's
-    smallest score, from a grouped minimum joined back on the account.
+    NULL when the visit type has no tier.
     """
     known = completed.filter(F.col("account_id").isNotNull())
     # The score keys include the encounter, so this window has no hot partition.
     share = F.count(F.lit(1)).over(Window.partitionBy(*SCORE_KEYS))
-    scored = known.withColumn(
+    return known.withColumn(
         "score",
         (F.col("visit_priority") + F.col("dept_priority")).cast("bigint") * share)
+
+
+def scored_encounters(completed: DataFrame) -> DataFrame:
+    """``row_scores`` plus ``top_priority``, the account's smallest score,
+    from a grouped minimum joined back on the account."""
+    scored = row_scores(completed)
     best = (scored.groupBy("account_id")
             .agg(F.min("score").alias("top_priority"))
             .withColumnRenamed("account_id", "__acct"))

@@ -45,12 +45,17 @@ def rows_by_encounter_count(prioritized: DataFrame) -> DataFrame:
 
 
 def top_priority_encounter(scored: DataFrame) -> DataFrame:
-    """One row per account: lowest score (NULL last), ties by the row keys."""
+    """One row per account: lowest score (NULL last), ties by the row keys.
+
+    ``scored`` is ``row_scores``.  The picked row holds the account's
+    smallest score, so ``top_priority`` is that row's score and needs no
+    separate per-account minimum and join.
+    """
     cols = ["encounter_id", "dept_id", "visit_type_id", "enc_type_code", "dept_priority",
-            "visit_priority", "score", "top_priority"]
+            "visit_priority", "score"]
     order = [F.col("score").isNull(), "score", *ROW_ORDER]
     picked = first_row_per_key(scored, "account_id", order, keep=cols)
-    return picked.select("account_id", *cols)
+    return picked.select("account_id", *cols, F.col("score").alias("top_priority"))
 
 
 def duplicate_payment_keys(prioritized: DataFrame) -> DataFrame:
