@@ -43,15 +43,25 @@ def _completed(t: Tables) -> DataFrame:
 def _staged_completed(t: Tables) -> DataFrame:
     """Completed encounters written once to the work area.
 
-    Scoring reads them twice (row scores, then each account's best score
-    joined back); reading a staged table avoids computing the scan, the
-    lookups and the de-duplication shuffle twice.
+    The stage counts read them several times (their own count, then the
+    scoring behind the later stages); reading a staged table avoids
+    computing the scan, the lookups and the de-duplication shuffle again.
     """
     return stage_table(_completed(t), f"{new_run_dir(t.spark, 'completed_encounters')}/table")
 
 
+def _staged_scores(t: Tables) -> DataFrame:
+    """Scored completed rows written once to the work area.
+
+    The score window runs once; each account's best score and the rows
+    that carry it are both read from the staged table.
+    """
+    scored = prio.row_scores(_completed(t))
+    return stage_table(scored, f"{new_run_dir(t.spark, 'row_scores')}/table")
+
+
 def _prioritized(t: Tables) -> DataFrame:
-    return prio.prioritized_encounters(_staged_completed(t))
+    return prio.prioritized_from_scores(_staged_scores(t))
 
 
 def _encounter_extract(t: Tables) -> DataFrame:
@@ -60,8 +70,9 @@ def _encounter_extract(t: Tables) -> DataFrame:
 
 
 def _payment_extract(t: Tables) -> DataFrame:
-    return ex.payment_extract(ex.period_accounts(t.accounts, t.rules), _prioritized(t),
-                              _flags(t), t.rules)
+    scored = _staged_scores(t)
+    return ex.payment_extract(ex.period_accounts(t.accounts, t.rules), scored,
+                              _flags(t), t.rules, best_scores=prio.best_scores(scored))
 
 
 def telehealth_modifier_lines(spark: SparkSession, source_dir: str) -> DataFrame:

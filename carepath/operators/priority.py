@@ -139,20 +139,37 @@ def row_scores(completed: DataFrame) -> DataFrame:
         (F.col("visit_priority") + F.col("dept_priority")).cast("bigint") * share)
 
 
+def best_scores(scored: DataFrame) -> DataFrame:
+    """(account_id, top_priority): each account's smallest row score.
+
+    A plain grouped minimum, partially aggregated before the shuffle, so a
+    busy account costs one row per task.
+    """
+    return scored.groupBy("account_id").agg(F.min("score").alias("top_priority"))
+
+
+def attach_best_score(df: DataFrame, best: DataFrame, key: str = "account_id") -> DataFrame:
+    """Left-join ``top_priority`` of the account in ``key`` (NULL keys get NULL)."""
+    b = best.withColumnRenamed("account_id", "__acct")
+    return df.join(b, df[key] == b["__acct"], "left").drop("__acct")
+
+
 def scored_encounters(completed: DataFrame) -> DataFrame:
     """``row_scores`` plus ``top_priority``, the account's smallest score,
     from a grouped minimum joined back on the account."""
     scored = row_scores(completed)
-    best = (scored.groupBy("account_id")
-            .agg(F.min("score").alias("top_priority"))
-            .withColumnRenamed("account_id", "__acct"))
-    return (scored.join(best, scored["account_id"] == best["__acct"], "left")
-            .drop("__acct"))
+    return attach_best_score(scored, best_scores(scored))
 
 
 def prioritized_encounters(completed: DataFrame) -> DataFrame:
     """Completed rows of known accounts, each with its account's best score."""
-    return scored_encounters(completed).select(*COMPLETED_COLUMNS, "top_priority")
+    return prioritized_from_scores(row_scores(completed))
+
+
+def prioritized_from_scores(scored: DataFrame) -> DataFrame:
+    """``prioritized_encounters`` from already scored rows."""
+    return attach_best_score(scored, best_scores(scored)).select(*COMPLETED_COLUMNS,
+                                                                  "top_priority")
 
 
 def visit_priority_catalog(encounters: DataFrame, tiers: DataFrame) -> DataFrame:

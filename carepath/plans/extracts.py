@@ -16,6 +16,7 @@ from carepath.functions.calendar import (calendar_year, fiscal_month, fiscal_yea
 from carepath.functions.labels import braced_id, label_name
 from carepath.functions.text import normalized
 from carepath.operators.lookups import attach_department_lookups
+from carepath.operators.priority import attach_best_score
 from carepath.operators.telehealth import attach_billing_flags, yes_no
 from carepath.rules import Rules
 
@@ -106,7 +107,8 @@ _ENCOUNTER_SIDE = [
 
 def payment_extract(period: DataFrame, prioritized: DataFrame, account_flags: DataFrame,
                     rules: Rules, flags_from_header: bool = False,
-                    strict_labels: bool = False) -> DataFrame:
+                    strict_labels: bool = False,
+                    best_scores: DataFrame | None = None) -> DataFrame:
     """Export 2: each in-period account with its primary encounter's row.
 
     ``period`` is ``period_accounts``; ``prioritized`` is
@@ -117,13 +119,21 @@ def payment_extract(period: DataFrame, prioritized: DataFrame, account_flags: Da
     extract did, so an unmatched account has none; ``flags_from_header``
     tests the header's own account instead.  Malformed payor and class
     labels give NULL parts, or fail the query with ``strict_labels``.
+
+    With ``best_scores`` (``account_id``, ``top_priority``), ``prioritized``
+    may be the scored rows without ``top_priority``; the best score is then
+    joined to the extract's rows (the period's accounts) instead of to every
+    completed row, which is the same result with a much smaller join.
     """
-    enc = prioritized.select(F.col("account_id").alias("enc_account_id"), *_ENCOUNTER_SIDE)
+    side = [c for c in _ENCOUNTER_SIDE if not (best_scores is not None and c == "top_priority")]
+    enc = prioritized.select(F.col("account_id").alias("enc_account_id"), *side)
     joined = period.join(
         enc,
         (period["account_id"] == enc["enc_account_id"])
         & (period["primary_encounter_id"] == enc["encounter_id"]),
         "left")
+    if best_scores is not None:
+        joined = attach_best_score(joined, best_scores, key="enc_account_id")
     flag_key = "account_id" if flags_from_header else "enc_account_id"
     joined = attach_billing_flags(joined, account_flags, key=flag_key)
     labels = []
