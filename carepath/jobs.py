@@ -54,10 +54,14 @@ def _staged_scores(t: Tables) -> DataFrame:
     """Scored completed rows written once to the work area.
 
     The score window runs once; each account's best score and the rows
-    that carry it are both read from the staged table.
+    that carry it are both read from the staged table.  Rows without an
+    account are staged too and dropped on reading: filtering them before
+    the write would push the filter into one branch of the completed plan,
+    which then scans and de-duplicates the encounters a second time.
     """
-    scored = prio.row_scores(_completed(t))
-    return stage_table(scored, f"{new_run_dir(t.spark, 'row_scores')}/table")
+    scored = prio.with_scores(_completed(t))
+    staged = stage_table(scored, f"{new_run_dir(t.spark, 'row_scores')}/table")
+    return prio.known_accounts(staged)
 
 
 def _prioritized(t: Tables) -> DataFrame:
@@ -134,7 +138,7 @@ def rows_by_encounter_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_priority_encounter(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return au.top_priority_encounter(prio.row_scores(_completed(t)))
+    return au.top_priority_encounter(_staged_scores(t))
 
 
 def duplicate_payment_keys(spark: SparkSession, source_dir: str) -> DataFrame:

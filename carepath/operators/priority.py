@@ -125,20 +125,31 @@ def completed_encounters(encounters: DataFrame, clinic_groups: DataFrame,
         .alias("telehealth_encounter"))
 
 
-def row_scores(completed: DataFrame) -> DataFrame:
-    """Completed rows of known accounts with ``score``.
+def with_scores(completed: DataFrame) -> DataFrame:
+    """Every completed row with ``score``.
 
     score = (visit_priority + dept_priority) x rows sharing the score keys,
-    NULL when the visit type has no tier.
+    NULL when the visit type has no tier.  The score keys include the
+    account, so rows without an account score among themselves only and
+    never change a known account's scores.
     """
-    known = completed.filter(F.col("account_id").isNotNull())
     # The score keys include the encounter, so this window has no hot partition.
     share = F.count(F.lit(1)).over(Window.partitionBy(*SCORE_KEYS))
-    return known.withColumn(
+    return completed.withColumn(
         "score",
         (F.col("visit_priority") + F.col("dept_priority")).cast("bigint") * share)
 
 
+def known_accounts(scored: DataFrame) -> DataFrame:
+    """Scored rows that have an account."""
+    return scored.filter(F.col("account_id").isNotNull())
+
+
+def row_scores(completed: DataFrame) -> DataFrame:
+    """Completed rows of known accounts with ``score``."""
+    return known_accounts(with_scores(completed))
+
+
 def best_scores(scored: DataFrame) -> DataFrame:
     """(account_id, top_priority): each account's smallest row score.
 
