@@ -1,8 +1,10 @@
 """Writers: CSV extracts, text outputs and staged Parquet tables.
 
-Every writer replaces its own output folder and returns the DataFrame read
-back from it, so callers continue from what was durably written rather
-than from a lineage that would be recomputed after a lost executor.
+Every writer creates a new output folder and refuses one that exists, so
+nothing a caller already has is ever replaced or removed.  Table writers
+return the DataFrame read back from what was written, so callers continue
+from durable output rather than from a lineage that would be recomputed
+after a lost executor.
 """
 
 from __future__ import annotations
@@ -18,8 +20,8 @@ CSV_READ = {"header": "true", "escape": '"', "multiLine": "true",
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write an extract as CSV with a header row, replacing ``path``."""
-    df.write.mode("overwrite").options(**CSV_WRITE).csv(path)
+    """Write an extract as CSV with a header row to the new folder ``path``."""
+    df.write.mode("errorifexists").options(**CSV_WRITE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -28,8 +30,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a Parquet table, replacing ``path``, and return it read back."""
-    writer = df.write.mode("overwrite")
+    """Write a Parquet table to the new folder ``path`` and return it read back."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -38,8 +40,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def write_text(lines: DataFrame, path: str) -> None:
-    """Write a single string column as a text folder, replacing ``path``."""
-    lines.write.mode("overwrite").text(path)
+    """Write a single string column as the new text folder ``path``."""
+    lines.write.mode("errorifexists").text(path)
 
 
 def stage_table(df: DataFrame, path: str) -> DataFrame:
@@ -52,7 +54,7 @@ def stage_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def clean_text_files(spark: SparkSession, in_path: str, out_path: str) -> DataFrame:
-    """Remove every quote from each line of text files, replacing ``out_path``.
+    """Remove every quote from each line of text files into the new folder ``out_path``.
 
     Lines are read and cleaned in parallel, file by file; the line order
     of a single-file input is not promised in the output folder.

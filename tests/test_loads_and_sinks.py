@@ -117,6 +117,20 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     assert CSV_READ["multiLine"] == "true"
 
 
+def test_writers_never_replace_an_existing_folder(spark):
+    import pytest
+    from carepath.sources.sinks import write_table
+    df = spark.createDataFrame([("kept",)], "x string")
+    path = _fresh(spark, "kept")
+    write_table(df, path)
+    other = spark.createDataFrame([("new",)], "x string")
+    with pytest.raises(Exception):
+        write_table(other, path)
+    with pytest.raises(Exception):
+        export_csv(other, path)
+    assert [r["x"] for r in spark.read.parquet(path).collect()] == ["kept"]
+
+
 def test_encounter_extract_exports_as_csv(spark):
     folder = data_dir("sf0.001")
     df = jobs.encounter_extract(spark, folder)
