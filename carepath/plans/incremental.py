@@ -1,20 +1,23 @@
 """Incremental merge of arriving rows into a curated Parquet table.
 
 A :class:`MergeStore` keeps rows unique on key columns.  Each numbered
-batch adds only rows whose key is not stored yet; its rows land in their own
-``batch_id`` partition and a progress record is written after them, so:
+batch adds only rows whose key is not stored yet.  Every attempt at a batch
+appends its rows under its own ``attempt`` partition, and a progress record
+naming the batch and the attempt is written after them, so:
 
 * a restart resumes after the last batch with a progress record;
-* a batch retried after a failure overwrites only its own, uncommitted
-  partition (dynamic partition overwrite), never earlier batches;
+* a batch retried after a failure writes a new attempt; the failed one is
+  never read, and nothing already written is replaced or removed;
 * a committed batch offered again changes nothing.
 
-Readers see committed batches only.  The store lives in a folder under the
+Readers see committed attempts only.  The store lives in a folder under the
 session's shared work area, so any executor can read it after a restart.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -36,42 +39,60 @@ class MergeStore:
         self.progress_path = f"{self.root}/_progress"
 
     # -- progress ----------------------------------------------------------
-    def committed(self) -> set[int]:
-        """Ids of committed batches (one small record each)."""
+    @staticmethod
+    def new_attempt() -> str:
+        """A fresh attempt token (never parsed as a number)."""
+        return "t" + uuid.uuid4().hex
+
+    def commits(self) -> dict[int, str]:
+        """Committed batch ids and the attempt that committed each (one small
+        record per batch, so this grows with batches, not rows)."""
         try:
-            rows = self.spark.read.parquet(self.progress_path).select("batch_id").collect()
+            rows = (self.spark.read.parquet(self.progress_path)
+                    .select("batch_id", "attempt").collect())
         except AnalysisException:
-            return set()
-        return {int(r["batch_id"]) for r in rows}
+            return {}
+        return {int(r["batch_id"]): r["attempt"] for r in rows}
+
+    def committed(self) -> set[int]:
+        return set(self.commits())
+
+    def committed_attempts(self) -> list[str]:
+        return sorted(self.commits().values())
 
-    def _commit(self, batch_id: int) -> None:
-        record = self.spark.createDataFrame([(int(batch_id),)], "batch_id long")
-        record.coalesce(1).write.mode("overwrite").parquet(
-            f"{self.progress_path}/batch={int(batch_id)}")
+    def _commit(self, batch_id: int, attempt: str) -> None:
+        record = self.spark.createDataFrame([(1,)], "n int")
+        (record.coalesce(1).write.mode("errorifexists")
+         .parquet(f"{self.progress_path}/batch_id={int(batch_id)}/attempt={attempt}"))
 
     # -- data --------------------------------------------------------------
-    def table(self, committed: set[int] | None = None) -> DataFrame | None:
-        committed = self.committed() if committed is None else committed
-        if not committed:
+    def table(self, attempts: list[str] | None = None) -> DataFrame | None:
+        attempts = self.committed_attempts() if attempts is None else attempts
+        if not attempts:
             return None
         try:
             data = self.spark.read.parquet(self.data_path)
         except AnalysisException:
             return None
-        return data.filter(F.col("batch_id").isin(sorted(committed)))
+        return data.filter(F.col("attempt").isin(attempts))
+
+    def merge(self, batch_id: int, rows: DataFrame, attempt: str | None = None) -> bool:
+        """Merge one batch; returns False when it was committed already.
 
-    def merge(self, batch_id: int, rows: DataFrame) -> bool:
-        """Merge one batch; returns False when it was committed already."""
-        committed = self.committed()
-        if batch_id in committed:
+        ``attempt`` lets a caller write side outputs of the batch under the
+        same token, so they become visible together with the batch.
+        """
+        commits = self.commits()
+        if batch_id in commits:
             return False
+        attempt = attempt or self.new_attempt()
         if self.earliest:
             rows = rows.groupBy(*self.keys).agg(F.min(self.earliest).alias(self.earliest))
         else:
             rows = rows.dropDuplicates(self.keys)
         if self.prune:
             rows = rows.withColumn(self.prune[0], self.prune[1])
-        stored = self.table(committed)
+        stored = self.table(sorted(commits.values()))
         if stored is not None:
             match_cols = self.keys + ([self.prune[0]] if self.prune else [])
             s = stored.select(*[F.col(k).alias(f"__s_{k}") for k in match_cols])
@@ -80,11 +101,11 @@ class MergeStore:
                 term = rows[k].eqNullSafe(s[f"__s_{k}"])
                 cond = term if cond is None else cond & term
             rows = rows.join(s, cond, "left_anti")
-        out = rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        parts = ([self.prune[0]] if self.prune else []) + ["batch_id"]
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(self.data_path))
-        self._commit(batch_id)
+        out = (rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+               .withColumn("attempt", F.lit(attempt)))
+        parts = ([self.prune[0]] if self.prune else []) + ["batch_id", "attempt"]
+        out.write.mode("append").partitionBy(*parts).parquet(self.data_path)
+        self._commit(batch_id, attempt)
         return True
 
     def rows(self, columns: list[str]) -> DataFrame:

@@ -14,6 +14,10 @@ Two kinds of state are used:
   Its writes are keyed by the micro-batch id, so a replayed micro-batch
   changes nothing.
 
+Per-batch side outputs are appended under the batch id and an attempt
+token shared with the store's commit, and read only for committed
+attempts; no output folder is ever replaced or removed.
+
 Results are read back with the ``*_result`` functions; none of them drops
 late rows.
 """
@@ -51,18 +55,18 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own partition (replay-safe)."""
+def _write_batch(df: DataFrame, path: str, batch_id: int, attempt: str) -> None:
+    """Append one micro-batch's rows under its batch id and attempt."""
     (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .withColumn("attempt", F.lit(attempt))
+     .write.mode("append").partitionBy("batch_id", "attempt").parquet(path))
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema + ", batch_id long")
+        return spark.createDataFrame([], schema + ", batch_id long, attempt string")
 
 
 # -- telehealth accounts ----------------------------------------------------
@@ -73,7 +77,8 @@ def telehealth_accounts_stream(lines: DataFrame, rules: Rules, out_dir: str) ->
     A streaming aggregation keeps, per account, whether any line passed
     each test and the earliest arrival of a passing line; after every
     micro-batch the added or changed accounts are published to
-    ``out_dir/changes``.
+    ``out_dir/changes``.  A replayed micro-batch publishes the same rows
+    again, which the reader's latest-state pick absorbs.
     """
     mod, proc = modifier_test(rules), procedure_test(rules)
     flagged = (lines.filter(F.col("account_id").isNotNull() & (mod | proc))
@@ -82,7 +87,8 @@ def telehealth_accounts_stream(lines: DataFrame, rules: Rules, out_dir: str) ->
                     F.min("loaded_at").alias("first_seen_at")))
     changes = f"{out_dir}/changes"
     writer = (flagged.writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: _write_batch(df, changes, bid)))
+              .foreachBatch(lambda df, bid: _write_batch(df, changes, bid,
+                                                         MergeStore.new_attempt())))
     _run(writer, f"{out_dir}/checkpoint")
 
 
@@ -128,21 +134,22 @@ def account_encounter_counts_stream(encounters: DataFrame, rules: Rules, out_dir
                                             & F.col("encounter_id").isNotNull())
         if bid in pairs.committed():
             return
+        attempt = MergeStore.new_attempt()
         _write_batch(rows.groupBy("account_id").agg(F.max("loaded_at").alias("last_loaded_at")),
-                     latest_path, bid)
-        pairs.merge(bid, rows.select("account_id", "encounter_id"))
+                     latest_path, bid, attempt)
+        pairs.merge(bid, rows.select("account_id", "encounter_id"), attempt)
 
     _run(encounters.writeStream.foreachBatch(process), f"{out_dir}/checkpoint")
 
 
 def account_encounter_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
     pairs = MergeStore(spark, f"{out_dir}/pairs", ["account_id", "encounter_id"])
-    committed = pairs.committed()
+    attempts = pairs.committed_attempts()
     counts = pairs.rows(["account_id", "encounter_id"]).groupBy("account_id").agg(
         F.count(F.lit(1)).alias("encounters"))
     latest = (_read_or_empty(spark, f"{out_dir}/latest",
                              "account_id long, last_loaded_at timestamp_ntz")
-              .filter(F.col("batch_id").isin(sorted(committed)))
+              .filter(F.col("attempt").isin(attempts))
               .groupBy("account_id").agg(F.max("last_loaded_at").alias("last_loaded_at")))
     return counts.join(latest, "account_id").select("account_id", "encounters", "last_loaded_at")
 
@@ -168,21 +175,22 @@ def monthly_volume_stream(encounters: DataFrame, rules: Rules, out_dir: str,
                 .withColumn("month", month_start(F.col("admit_ts"))))
         late = F.col("loaded_at") > F.col("admit_ts") + F.expr(
             f"INTERVAL {int(late_after_days)} DAYS")
-        _write_batch(rows.filter(late), late_path, bid)
-        keys.merge(bid, rows.filter(~late).select("dept_id", "month", "encounter_id"))
+        attempt = MergeStore.new_attempt()
+        _write_batch(rows.filter(late), late_path, bid, attempt)
+        keys.merge(bid, rows.filter(~late).select("dept_id", "month", "encounter_id"), attempt)
 
     _run(encounters.writeStream.foreachBatch(process), f"{out_dir}/checkpoint")
 
 
 def monthly_volume_result(spark: SparkSession, out_dir: str) -> DataFrame:
     keys = MergeStore(spark, f"{out_dir}/on_time", ["dept_id", "month", "encounter_id"])
-    committed = keys.committed()
+    attempts = keys.committed_attempts()
     on_time = (keys.rows(["dept_id", "month", "encounter_id"])
                .groupBy("dept_id", "month").agg(F.count(F.lit(1)).alias("encounters")))
     late_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                             for f in _ENCOUNTER_SCHEMA.fields) + ", month date"
     late = (_read_or_empty(spark, f"{out_dir}/late_rows", late_schema)
-            .filter(F.col("batch_id").isin(sorted(committed)))
+            .filter(F.col("attempt").isin(attempts))
             .groupBy("dept_id", "month").agg(F.count(F.lit(1)).alias("late_rows")))
     joined = on_time.join(late, ["dept_id", "month"], "full")
     return joined.select(

@@ -89,6 +89,22 @@ def test_merge_store_skips_committed_batch(spark):
     assert sorted(r["k"] for r in store.rows(["k"]).collect()) == [1, 2, 3]
 
 
+def test_merge_store_ignores_an_uncommitted_attempt(spark):
+    root = _fresh(spark, "store")
+    store = MergeStore(spark, root, ["k"])
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    # An attempt that wrote its rows but stopped before its progress record.
+    (df.withColumn("batch_id", F.lit(0).cast("long")).withColumn("attempt", F.lit("tfailed"))
+     .write.mode("append").partitionBy("batch_id", "attempt").parquet(store.data_path))
+    assert store.committed() == set()
+    assert store.rows(["k"]).count() == 0
+    assert store.merge(0, df) is True
+    assert sorted(r["k"] for r in store.rows(["k"]).collect()) == [1, 2]
+    # The failed attempt's files are still there, never read and never removed.
+    raw = spark.read.parquet(store.data_path)
+    assert raw.filter(F.col("attempt") == "tfailed").count() == 2
+
+
 def test_ingest_encounters_quarantines_and_dedupes(spark):
     t0 = dt.datetime(2021, 1, 1)
     base = (1, 10, t0, "p", "P", "d", "D", "101", "Office", "5", "V", "2", "Completed")
@@ -118,7 +134,6 @@ def test_csv_round_trip_keeps_text_exactly(spark):
 
 
 def test_writers_never_replace_an_existing_folder(spark):
-    import pytest
     from carepath.sources.sinks import write_table
     df = spark.createDataFrame([("kept",)], "x string")
     path = _fresh(spark, "kept")
