@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.llm import mixing, packing, pii, token_store, url_rules
+from carepath.llm import embedding_dedup, language, mixing, packing, pii, token_store, topk, toxicity, url_rules
+from carepath.llm.vectors import usable
 from carepath.session import new_run_dir
 
 
@@ -63,3 +64,40 @@ def compressed_token_store(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A place in a training sequence of 1024 tokens for every document."""
     return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), END_ID)
+
+
+def nearest_by_inner_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every 20th vector."""
+    table = _table(spark, folder, "embeddings").filter(usable(F.col("embedding")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    return topk.search(table.select("vec_id", (F.col("vec_id") % 20 == 0).alias("is_query"), whole.alias("vector")), 20)
+
+
+def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label that hang together by a cosine of 0.93."""
+    table = _table(spark, folder, "embeddings")
+    return embedding_dedup.near_duplicates(table.select("vec_id", F.col("embedding").alias("vector"), "label"), 0.93)
+
+
+def held_out() -> Column:
+    """Whether a document is kept from all training: a fifth, by its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    model = language.fit(docs.filter(~held_out()).select("text", "lang"))
+    found = language.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"),
+                        F.col("lang_rejected").alias("rejected"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learned from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
+    model = toxicity.fit(docs.filter(~held_out()).join(labels, "doc_id").select("text", "toxic"))
+    return toxicity.score_texts(docs, model).select(
+        "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
