@@ -118,41 +118,49 @@ def _once_more(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return state.select("source", "takes")
 
 
-def mix_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``repeats`` to every row.
+def draw_of(columns: list[Column], seed: int) -> Column:
+    """A seeded draw from the values of a row, the same in every run."""
+    return F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(END))
+
+
+def document_sizes(docs: DataFrame, seed: int = 17) -> DataFrame:
+    """``doc_id``, ``source``, ``size`` and ``draw`` of all documents, read once."""
+    return staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+                              draw_of([F.col("doc_id"), F.col("source")], seed).alias("draw")), "mix_sizes")
 
-    ``rows`` has ``source``, ``size`` and ``draw`` (see :func:`draw_of`);
-    ``sources`` has ``source``, ``source_size`` and ``target``.  ``repeats`` says
-    how often the mix takes the row: the whole part of target by size, and once
-    more for the documents sampled for the fractional part.
+
+def plan_mix(sizes: DataFrame, cycle: list[float], share: float = 1.5, max_epochs: float = 2.0) -> DataFrame:
+    """Per source its ``source_size``, ``target`` and which documents the mix takes.
+
+    The sources together get ``share`` times the words of all documents, weighted
+    by the values of ``cycle`` in turn.  Documents are taken as often as the target
+    holds the source's size (``whole``), and some once more (``takes``).
     """
+    sources = staged(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "mix_source_sizes")
+    budget = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
+    sources = fill_targets(staged(cyclic_weights(sources, cycle), "mix_weights"), budget, max_epochs)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     sources = staged(sources.withColumn("whole", whole.cast("long")), "mix_sources")
-    takes = _once_more(rows, sources).withColumnRenamed("source", "__s")
-    per_source = staged(sources.join(takes, _same()).drop("__s"), "mix_targets")
-    per_source = per_source.select(F.col("source").alias("__s"), "source_size", "target", "whole", "takes")
+    takes = _once_more(sizes, sources).withColumnRenamed("source", "__s")
+    return staged(sources.join(takes, _same()).drop("__s"), "mix_plan")
+
+
+def take(sizes: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add ``source_size``, ``target`` and ``repeats``, how often the mix takes a row,
+    to rows with ``source``, ``size`` and ``draw``."""
+    plan = plan.select(F.col("source").alias("__s"), "source_size", "target", "whole", "takes")
     more = F.exists("takes", lambda t: (F.col("draw") >= t["from"]) & (F.col("draw") < t["to"])
                     & (F.col("size") <= t["room"]))
-    return (rows.join(per_source, _same())
+    return (sizes.join(plan, _same())
             .withColumn("repeats", (F.col("whole") + more.cast("int")).cast("int"))
             .drop("__s", "whole", "takes"))
 
 
-def draw_of(columns: list[Column], seed: int) -> Column:
-    """A seeded draw from the values of a row, the same in every run."""
-    return F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(END))
-
-
-def mix_documents(docs: DataFrame, cycle: list[float], share: float = 1.5,
-                  max_epochs: float = 2.0, seed: int = 17) -> DataFrame:
-    """Sizes, targets and repeats for documents with ``doc_id``, ``text``, ``source``.
-
-    The sources together get ``share`` times the words of all documents.
-    Texts are read once: later steps use a staged table of ids and sizes.
-    """
-    rows = staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                              draw_of([F.col("doc_id"), F.col("source")], seed).alias("draw")), "mix_sizes")
-    sources = staged(rows.groupBy("source").agg(F.sum("size").alias("source_size")), "mix_source_sizes")
-    budget = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
-    sources = fill_targets(staged(cyclic_weights(sources, cycle), "mix_weights"), budget, max_epochs)
-    return mix_sources(rows, sources)
+def mix_documents(docs: DataFrame, cycle: list[float], share: float = 1.5, max_epochs: float = 2.0,
+                  seed: int = 17) -> DataFrame:
+    """The mix itself: every document as often as it is taken, with its own columns."""
+    plan = plan_mix(document_sizes(docs, seed), cycle, share, max_epochs)
+    rows = docs.select(F.struct("*").alias("document"), "source", word_count(F.col("text")).alias("size"),
+                       draw_of([F.col("doc_id"), F.col("source")], seed).alias("draw"))
+    return (take(rows, plan).withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("repeats"))))
+            .select("document.*"))

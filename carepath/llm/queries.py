@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.llm import embedding_dedup, language, mixing, packing, pii, token_store, topk, toxicity, url_rules
+from carepath.llm import embedding_dedup, language, mixing, near_dedup, packing, pii, token_store, topk, toxicity, url_rules
 from carepath.llm.vectors import usable
 from carepath.session import new_run_dir
 
@@ -29,7 +29,8 @@ SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a weighted mix of all sources takes."""
-    mixed = mixing.mix_documents(_table(spark, folder, "documents"), SOURCE_WEIGHTS)
+    sizes = mixing.document_sizes(_table(spark, folder, "documents"))
+    mixed = mixing.take(sizes, mixing.plan_mix(sizes, SOURCE_WEIGHTS))
     return mixed.select("doc_id", "source", "size", "source_size", "target",
                         (F.col("repeats") * F.col("size")).cast("long").alias("taken"))
 
@@ -101,3 +102,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_texts(docs, model).select(
         "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates of every document, and the one kept of each."""
+    return near_dedup.near_duplicates(_table(spark, folder, "documents").select("doc_id", "text")).drop("row")

@@ -18,6 +18,7 @@ there are no labels of both kinds to learn from; other columns pass through.
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -112,8 +113,8 @@ class ToxicityModel:
         def ready() -> Iterator[tuple[int, np.ndarray]]:
             x = np.split(self._look_up([w for _, words in held for w in words]),
                          np.cumsum([len(words) for _, words in held])[:-1])
-            for i in dict.fromkeys(i for i, _ in held):
-                yield i, np.concatenate([own for (j, _), own in zip(held, x, strict=True) if i == j])
+            for i, parts in itertools.groupby(zip(held, x, strict=True), lambda part: part[0][0]):
+                yield i, np.concatenate([own for _, own in parts])
 
         held, size = [], 0
         for i, text in enumerate(texts):
