@@ -7,7 +7,7 @@ import re
 
 import numpy as np
 
-REMEMBERED = 500_000     # words a worker keeps; most texts repeat far fewer
+REMEMBERED = 1_000_000   # words a worker keeps
 LONGEST_REMEMBERED = 40  # characters
 SPACE_AFTER_SPACE = re.compile(r"\s ")
 WORD_START = re.compile(r"(?<=\S)(?= )")
