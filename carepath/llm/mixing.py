@@ -14,8 +14,8 @@ task before the shuffle, and the only table joined to the documents has one
 row per source.
 
 Defined cases: a null source is a source of its own; null and empty texts have
-size 0 and are taken as often as their source's draw says, which adds no words;
-equal rows get the same draw; an empty table gives an empty mix; other columns
+size 0 and are drawn like others, which adds no words; a source without any words
+is not taken; equal rows get the same draw; an empty table gives an empty mix; other columns
 pass through.
 """
 
@@ -149,7 +149,7 @@ def take(sizes: DataFrame, plan: DataFrame) -> DataFrame:
     """Add ``source_size``, ``target`` and ``repeats``, how often the mix takes a row,
     to rows with ``source``, ``size`` and ``draw``."""
     plan = plan.select(F.col("source").alias("__s"), "source_size", "target", "whole", "takes")
-    more = F.exists("takes", lambda t: (F.col("draw") >= t["from"]) & (F.col("draw") < t["to"])
+    more = F.exists("takes", lambda t: (t["room"] >= 1) & (F.col("draw") >= t["from"]) & (F.col("draw") < t["to"])
                     & (F.col("size") <= t["room"]))
     return (sizes.join(plan, _same())
             .withColumn("repeats", (F.col("whole") + more.cast("int")).cast("int"))

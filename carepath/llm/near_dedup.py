@@ -146,8 +146,12 @@ def _candidate_groups(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.min_by(F.struct("node", "size", "bands"), "node").alias("first")).select("same", "first.*"), "dedup_distinct")
     members = distinct.select("node", F.explode("bands").alias("band"))
     firsts = members.groupBy("band").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    edges = staged(members.join(firsts, "band").filter("node <> head").select(
-        F.col("node").alias("a"), F.col("head").alias("b")).distinct(), "dedup_candidates")
+    # A document that shares bands with several others ties these together as well;
+    # all hang on the first of them, so that edges grow with documents, not with bands.
+    heads = F.array_sort(F.collect_set("head"))
+    tied = members.join(firsts, "band").groupBy("node").agg(heads.alias("heads"))
+    edges = staged(tied.select(F.explode(F.array_union("heads", F.array("node"))).alias("a"),
+                               F.get("heads", F.lit(0)).alias("b")).filter("a <> b").distinct(), "dedup_candidates")
     nodes = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     return distinct, connected_components(nodes, edges).withColumnRenamed("component", "candidates")
 
