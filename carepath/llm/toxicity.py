@@ -153,7 +153,10 @@ class ToxicityModel:
         """The probability of each text to be labelled toxic."""
         if not self.network:
             return np.zeros(len(texts))
-        return 1 / (1 + np.exp(np.clip(-(self.worst_windows(texts) * self.slope + self.shift), -700, 700)))
+        worst = self.worst_windows(texts)
+        found = np.isfinite(worst)
+        worst[found] = 1 / (1 + np.exp(np.clip(-(worst[found] * self.slope + self.shift), -700, 700)))
+        return np.where(found, worst, 0.0)
 
 
 def _logistic_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
