@@ -20,7 +20,7 @@ from carepath.plans import families as fam
 from carepath.plans import loads
 from carepath.plans import reports as rp
 from carepath.session import new_run_dir
-from carepath.sources.sinks import stage_table, write_text
+from carepath.sources.sinks import export_csv, stage_table, write_text
 from carepath.sources.tables import Tables
 
 
@@ -74,8 +74,11 @@ def _encounter_extract(t: Tables) -> DataFrame:
 
 
 def _payment_extract(t: Tables) -> DataFrame:
-    scored = _staged_scores(t)
-    return ex.payment_extract(ex.period_accounts(t.accounts, t.rules), scored,
+    """Scores never cross accounts, so only the period's accounts are scored."""
+    period = ex.period_accounts(t.accounts, t.rules)
+    encounters = t.encounters.join(period.select("account_id"), "account_id", "left_semi")
+    scored = prio.row_scores(prio.completed_encounters(encounters, t.clinic_groups, _tiers(t), t.rules, counts=False))
+    return ex.payment_extract(period, scored,
                               _flags(t), t.rules, best_scores=prio.best_scores(scored))
 
 
@@ -85,7 +88,10 @@ def telehealth_modifier_lines(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def encounter_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _encounter_extract(_tables(spark, source_dir))
+    """The extract, also written as CSV files with a header to the work area."""
+    extract = _encounter_extract(_tables(spark, source_dir))
+    export_csv(extract, f"{new_run_dir(spark, 'encounter_extract')}/csv")
+    return extract
 
 
 def visit_priority_catalog(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def load_priority_list(lines: DataFrame) -> DataFrame:
         F.col("tier"),
         F.explode(F.split(strip_quotes(F.col("line")), ",")).alias("piece"))
     return (pieces
-            .select(F.trim(F.col("piece")).alias("visit_type_id"), "tier")
+            .select(F.regexp_replace("piece", r"^\s+|\s+$", "").alias("visit_type_id"), "tier")
             .filter(F.col("visit_type_id") != "")
             .distinct())
 
@@ -90,14 +90,15 @@ def department_rule_matches(rules: Rules) -> Column:
 
 
 def completed_encounters(encounters: DataFrame, clinic_groups: DataFrame,
-                         tiers: DataFrame, rules: Rules) -> DataFrame:
+                         tiers: DataFrame, rules: Rules, counts: bool = True) -> DataFrame:
     """Completed encounters with a visit type, deduplicated on their keys.
 
     ``n_encounters`` counts the output rows of the account (NULL accounts
     together) that have an encounter; ``n_depts`` counts the rows of the
     encounter (across accounts) that have a department.  Both are computed
     as grouped counts (partially aggregated before the shuffle) and joined
-    back, so a hot key never lands whole in one task.
+    back, so a hot key never lands whole in one task.  ``counts=False`` leaves
+    both out, for callers that only need the scores.
     """
     base = (encounters
             .filter(F.col("appt_status_code").isin(list(rules.completed_status))
@@ -108,13 +109,19 @@ def completed_encounters(encounters: DataFrame, clinic_groups: DataFrame,
     base = attach_visit_priority(base, tiers)
     base = base.select(*COMPLETED_KEYS).distinct()
 
+    if not counts:
+        return _completed_columns(base, rules)
     per_encounter = base.groupBy("encounter_id").agg(F.count("dept_id").alias("n_depts"))
     per_account = base.groupBy("account_id").agg(
         F.count("encounter_id").alias("n_encounters"))
     out = attach_per_key(base, per_encounter, "encounter_id")
     out = attach_per_key(out, per_account, "account_id")
-    return out.select(
-        "account_id", "encounter_id", "n_encounters", "n_depts", "dept_id",
+    return _completed_columns(out, rules, "n_encounters", "n_depts")
+
+
+def _completed_columns(rows: DataFrame, rules: Rules, *counts: str) -> DataFrame:
+    return rows.select(
+        "account_id", "encounter_id", *counts, "dept_id",
         "dept_name", "clinic_group", "service_line",
         department_priority(rules).alias("dept_priority"),
         "visit_type_id",

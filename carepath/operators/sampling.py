@@ -1,38 +1,22 @@
-"""Stratified sampling without replacement, exact and bounded per task."""
+"""Stratified sampling without replacement."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def stratified_sample(df: DataFrame, stratum: str, k: int, seed: int) -> DataFrame:
-    """Up to ``k`` rows per stratum, every subset of that size equally likely.
+    """Up to ``k`` rows per stratum, the same ones for the same rows and seed.
 
-    Each row draws a uniform key; the sample is the ``k`` smallest keys of
-    its stratum.  To avoid ranking whole strata in one task, rows are first
-    kept only when their key is below a per-stratum cut chosen so that
-    about ``k + 10*sqrt(k)`` rows survive; the ``k`` smallest survivors are
-    exactly the ``k`` smallest of the stratum.  A stratum left with fewer
-    than ``k`` survivors (vanishingly rare) is ranked whole instead, so the
-    result is always exact.  Adds ``stratum_rows``.
+    Rows are ranked by a seeded hash of their values, so the sample does not
+    depend on how rows are spread over tasks.  Tasks keep their own ``k`` first
+    rows of a stratum before the shuffle, so a large stratum is never gathered.
+    NULL is a stratum like any other.  Adds ``stratum_rows``.
     """
-    keyed = df.withColumn("__u", F.rand(seed))
-    sizes = keyed.groupBy(stratum).agg(F.count(F.lit(1)).alias("stratum_rows"))
-    target = k + 10.0 * math.sqrt(k) + 10.0
-    sizes = sizes.withColumn("__cut", F.least(F.lit(1.0), F.lit(target) / F.col("stratum_rows")))
-    s = sizes.withColumnRenamed(stratum, "__stratum")
-    keyed = keyed.join(s, keyed[stratum].eqNullSafe(s["__stratum"])).drop("__stratum")
-    survivors = keyed.filter(F.col("__u") < F.col("__cut"))
-    short = (survivors.groupBy(stratum).agg(F.count(F.lit(1)).alias("__n"))
-             .join(sizes.select(stratum, "stratum_rows"), stratum, "right")
-             .filter(F.coalesce(F.col("__n"), F.lit(0)) < F.least(F.lit(k), F.col("stratum_rows")))
-             .select(F.col(stratum).alias("__short")))
-    redo = keyed.join(short, keyed[stratum].eqNullSafe(short["__short"]), "left_semi")
-    kept = survivors.join(short, survivors[stratum].eqNullSafe(short["__short"]), "left_anti")
-    pool = kept.unionByName(redo)
-    w = Window.partitionBy(stratum).orderBy("__u")
-    return (pool.withColumn("__rank", F.row_number().over(w))
-            .filter(F.col("__rank") <= k).drop("__u", "__cut", "__rank"))
+    first = Window.partitionBy(stratum).orderBy("__draw")
+    picked = (df.withColumn("__draw", F.xxhash64(F.lit(seed), *df.columns))
+              .withColumn("__rank", F.row_number().over(first)).filter(F.col("__rank") <= k))
+    sizes = df.groupBy(F.col(stratum).alias("__stratum")).agg(F.count(F.lit(1)).alias("stratum_rows"))
+    return (picked.join(sizes, picked[stratum].eqNullSafe(sizes["__stratum"]))
+            .drop("__draw", "__rank", "__stratum"))

@@ -97,6 +97,10 @@ class MergeStore:
             match_cols = self.keys + ([self.prune[0]] if self.prune else [])
             s = stored.select(*[F.col(k).alias(f"__s_{k}") for k in match_cols])
             cond = None
+            if self.prune:
+                # Only the partitions that the batch touches are read.
+                touched = [r[0] for r in rows.select(self.prune[0]).distinct().collect()]
+                s = s.filter(F.col(f"__s_{self.prune[0]}").isin(touched))
             for k in match_cols:
                 term = rows[k].eqNullSafe(s[f"__s_{k}"])
                 cond = term if cond is None else cond & term
@@ -104,6 +108,8 @@ class MergeStore:
         out = (rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
                .withColumn("attempt", F.lit(attempt)))
         parts = ([self.prune[0]] if self.prune else []) + ["batch_id", "attempt"]
+        if self.prune:
+            out = out.hint("rebalance", self.prune[0])  # few files per partition, large ones split
         out.write.mode("append").partitionBy(*parts).parquet(self.data_path)
         self._commit(batch_id, attempt)
         return True

@@ -116,8 +116,8 @@ class CorrectionConflict(ValueError):
 
 
 def check_corrections(updates: DataFrame) -> None:
-    """Fail when a department has two different corrections at one time."""
-    conflicts = (updates.distinct().groupBy("dept_id", "updated_at")
+    """Fail when a department has two corrections at one time, equal ones included."""
+    conflicts = (updates.groupBy("dept_id", "updated_at")
                  .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1))
     if conflicts.limit(1).count() > 0:
         raise CorrectionConflict(

@@ -27,7 +27,7 @@ def load_encounters(encounters: DataFrame, out_dir: str) -> ingest.IngestResult:
 def load_charge_lines(charge_lines: DataFrame, out_dir: str) -> ingest.IngestResult:
     res = ingest.curate_charge_lines(charge_lines)
     curated = write_table(res.curated, f"{out_dir}/curated")
-    report = write_table(ingest.curate_charge_lines(curated).report, f"{out_dir}/report")
+    report = write_table(res.report, f"{out_dir}/report")
     return ingest.IngestResult(curated, None, report)
 
 
@@ -77,13 +77,19 @@ def upsert_encounter_batches(encounters: DataFrame, root: str, unit: str = "quar
                              ) -> DataFrame:
     """Merge encounter rows batch by batch in arrival order; resumable.
 
-    Batches already committed in ``root`` are skipped, so calling this again
-    after a stop continues where it ended.
+    Loading goes on from the latest arrival time stored in ``root``, that time
+    included: rows of it that are stored already change nothing, and those that
+    arrived since are added, wherever the last run stopped.
     """
     store = encounter_store(encounters.sparkSession, root)
+    done, stored = store.committed(), store.table()
+    if stored is not None and (latest := stored.agg(F.max("loaded_at")).first()[0]) is not None:
+        encounters = encounters.filter(F.col("loaded_at") >= F.lit(latest.isoformat(sep=" ")).cast("timestamp_ntz"))
+    number = max(done, default=-1)
     for lo, hi in batch_bounds(encounters, "loaded_at", unit):
         lo_c = F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz")
         hi_c = F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")
         batch = encounters.filter((F.col("loaded_at") >= lo_c) & (F.col("loaded_at") < hi_c))
-        store.merge(lo.year * 100 + lo.month, usable_encounters(batch))
+        number += 1
+        store.merge(number, usable_encounters(batch))
     return store.rows(ENCOUNTER_COLUMNS)

@@ -4,8 +4,7 @@ The rules (which status means completed, which codes mean telehealth, the
 reporting period, department priorities ...) change over time, so they are
 data: a ``rule_codes`` table with one row per (rule, code), turned into one
 frozen ``Rules`` value.  The rule table is configuration, a few dozen rows, so
-it is read to the driver once; a size guard rejects anything that is clearly
-not a rule table.
+its distinct codes are read to the driver once.
 """
 
 from __future__ import annotations
@@ -15,7 +14,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-MAX_RULE_ROWS = 100_000
+# The rules that from_pairs reads; rows of other rules stay where they are.
+RULE_NAMES = ("completed_status", "valid_patient", "telehealth_modifier", "telehealth_procedure_prefix",
+              "telehealth_enc_type", "telehealth_visit_type", "lab_dept", "aid_dept", "priority1_service_line",
+              "period_start", "period_end", "fiscal_start_month")
 
 
 @dataclass(frozen=True)
@@ -36,9 +38,7 @@ class Rules:
     @classmethod
     def from_codes(cls, rule_codes: DataFrame) -> "Rules":
         """Build the rules from a (rule, code) table."""
-        rows = rule_codes.select("rule", "code").limit(MAX_RULE_ROWS + 1).collect()
-        if len(rows) > MAX_RULE_ROWS:
-            raise ValueError("rule_codes has too many rows to be a rule table")
+        rows = rule_codes.filter(rule_codes["rule"].isin(*RULE_NAMES)).select("rule", "code").collect()
         return cls.from_pairs((r["rule"], r["code"]) for r in rows)
 
     @classmethod

@@ -27,7 +27,11 @@ def build_session(master: str | None = None, app_name: str = "carepath",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    settings = {**DEFAULT_CONF, **(conf or {})}
+    if (master or "").startswith("local") and SparkSession.getActiveSession() is None:
+        # On one machine any folder is shared.
+        settings.setdefault("spark.checkpoint.dir", tempfile.mkdtemp(prefix="carepath-"))
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
@@ -35,25 +39,22 @@ def build_session(master: str | None = None, app_name: str = "carepath",
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and staged tables.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only a local session
-    without that setting gets a fresh private folder, so that tests and
-    single-machine runs work; a cluster without the setting is an error,
-    because a machine-local folder is not visible to every executor.
+    The cluster names it in ``spark.checkpoint.dir``; a folder given only to
+    ``setCheckpointDir`` is used as it is.  Only a local session without either
+    gets a fresh private folder; a cluster without is an error, because a
+    machine-local folder is not visible to every executor.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if configured:
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), spark.sparkContext.getCheckpointDir()
+    if configured and not current:
         spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
+    if configured or current:
+        return (configured or current).rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="carepath-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="carepath-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

@@ -124,6 +124,12 @@ def test_stratified_sample_sizes_and_determinism(spark):
     assert sizes == {"big": 500, "small": 5, None: 30}
 
 
+def test_stratified_sample_does_not_depend_on_partitions(spark):
+    df = spark.range(3000).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("g"))
+    samples = [{r["id"] for r in stratified_sample(df.repartition(n), "g", 20, seed=3).collect()} for n in (5, 8)]
+    assert samples[0] == samples[1] and len(samples[0]) == 60
+
+
 def test_stratified_sample_is_roughly_uniform(spark):
     df = spark.createDataFrame([(i, "s") for i in range(100)], "id long, g string")
     hits = defaultdict(int)

@@ -79,6 +79,23 @@ def test_upsert_resumes_and_matches_one_shot_load(spark):
     assert _rows(again) == _rows(result)
 
 
+def test_upsert_loses_nothing_after_a_stop_within_a_window(spark):
+    t = jobs._tables(spark, data_dir("sf0.001"))
+    root = _fresh(spark, "upsert")
+    cut = F.lit("2022-03-15 00:00:00").cast("timestamp_ntz")
+    loads.upsert_encounter_batches(t.encounters.filter(F.col("loaded_at") < cut), root, "year")
+    result = loads.upsert_encounter_batches(t.encounters, root, "year")
+    want = ingest.curate_encounters(t.encounters).curated
+    assert _rows(result) == _rows(want.select(*result.columns))
+
+
+def test_repeated_corrections_fail(spark):
+    at = dt.datetime(2022, 1, 1)
+    updates = spark.createDataFrame([("1", "D", "x", at, "u")] * 2, CLINIC_GROUP_UPDATES)
+    with pytest.raises(ingest.CorrectionConflict):
+        ingest.check_corrections(updates)
+
+
 def test_merge_store_skips_committed_batch(spark):
     root = _fresh(spark, "store")
     store = MergeStore(spark, root, ["k"])
