@@ -27,8 +27,3 @@ def pivot_count_buckets(counts: DataFrame, count_col: str = "c", cap: int = 10)
             for k in range(1, cap + 1)]
     aggs.append(F.sum(F.when(c > cap, 1).otherwise(0)).cast("bigint").alias(f"n_over_{cap}"))
     return counts.agg(*aggs)
-
-
-def count_of_counts(counts: DataFrame, count_col: str = "c", name: str = "keys") -> DataFrame:
-    """Number of keys at each count value."""
-    return counts.groupBy(count_col).agg(F.count(F.lit(1)).alias(name))

@@ -1,4 +1,4 @@
-"""Key-level helpers: attaching per-key values and distinct projections."""
+"""Key-level helpers: attaching per-key values and first rows."""
 
 from __future__ import annotations
 
@@ -21,16 +21,6 @@ def attach_per_key(df: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
     return joined.drop("__key")
 
 
-def distinct_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """``GROUP BY`` without aggregates: one row per distinct key tuple."""
-    return df.select(*keys).distinct()
-
-
-def count_rows_per_key(df: DataFrame, key: str, counted: str, name: str) -> DataFrame:
-    """Per key value (NULL included): rows whose ``counted`` column is set."""
-    return df.groupBy(key).agg(F.count(counted).alias(name))
-
-
 def first_row_per_key(df: DataFrame, key: str, order: list, keep: list[str] | None = None) -> DataFrame:
     """One row per ``key``: the first in ``order`` (ascending, NULLs first).
 

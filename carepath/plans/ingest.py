@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepath.functions.modifiers import modifier_parts
-from carepath.sources.schemas import ACCOUNTS, ENCOUNTER_ROW_KEY
+from carepath.sources.schemas import ENCOUNTER_ROW_KEY
 
 
 @dataclass
@@ -162,6 +162,3 @@ def clinic_group_history(clinic_groups: DataFrame, updates: DataFrame) -> DataFr
                         & versions["valid_from"].eqNullSafe(renamed["__f"]), "left")
     return out.select("dept_id", "clinic_group", "service_line", "valid_from", "valid_to",
                       F.col("valid_to").isNull().alias("is_current"))
-
-
-ACCOUNT_COLUMNS = [f.name for f in ACCOUNTS.fields]
