@@ -1,63 +1,22 @@
 """The previous row of the same key in a total order, skew-safe.
 
-A window ``partitionBy(key).orderBy(...)`` with ``lag`` gathers each key's
-rows into one task, so a key holding a large share of the rows (a busy
-account, a placeholder id) becomes one enormous task.  Here the rows are
-instead range-partitioned on the whole sort key: the range partitioner
-samples (key, order...) and cuts even a single key into many contiguous,
-evenly sized slices.  Each partition is sorted and paired with itself in one
-Arrow pass; only a partition's first row needs a neighbour from elsewhere,
-namely the last row of the nearest earlier non-empty partition.  Those last
-rows, one per partition, come from a partial aggregate over the same
-shuffle output and are broadcast back by partition id, so the broadcast is
-bounded by the partition count, not by the data.
+A window ``partitionBy(key)`` with ``lag`` gathers each key's rows into one
+task, so a key holding a large share of the rows (a busy account, a placeholder
+id) becomes one enormous task.  Here each key is cut into slices by a coarse
+step of the order, such as the month of a time.  ``lag`` runs within a slice;
+only a slice's first row needs a neighbour from elsewhere, the last row of the
+key's previous slice.  Those last rows, one per slice, are pre-aggregated
+before their shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
-
-_PID = "__pid"
-_SEED = "__seed"
-
-
-def _pair_with_previous(key: str, carry: list[str], keep: list[str], prefix: str):
-    """Per partition: each row's previous-row ``carry`` values within ``key``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None  # key and carry values of the row before the current batch
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            if last is None:
-                seed = batch.column(_SEED)[0]
-                last = {c: (seed[c] if seed.is_valid else None) for c in [key, *carry]}
-
-            def shifted(name: str) -> pa.Array:
-                col = batch.column(name)
-                before = last[name]
-                head = pa.array([None if before is None else before.as_py()], type=col.type)
-                return pa.concat_arrays([head, col.slice(0, n - 1)])
 
-            same = pc.fill_null(pc.equal(shifted(key), batch.column(key)), False)
-            out = [batch.column(c) for c in keep]
-            for c in carry:
-                out.append(pc.if_else(same, shifted(c), pa.nulls(n, batch.column(c).type)))
-            last = {c: batch.column(c)[n - 1] for c in [key, *carry]}
-            yield pa.RecordBatch.from_arrays(out, names=keep + [prefix + c for c in carry])
 
-    return run
-
-
-def previous_within_key(df: DataFrame, key: str, order: list[str], carry: list[str],
-                        prefix: str = "previous_", partitions: int | None = None) -> DataFrame:
+def previous_within_key(df: DataFrame, key: str, order: list[str], carry: list[str], slices: Column,
+                        prefix: str = "previous_") -> DataFrame:
     """Add ``prefix + c`` for each ``carry`` column: its value on the row
     before this one among the rows of the same ``key``, ordered by ``order``
     ascending (NULLs first).  A key's first row, and every row with a NULL
@@ -65,34 +24,19 @@ def previous_within_key(df: DataFrame, key: str, order: list[str], carry: list[s
     order is total and the result deterministic.  The result holds only the
     key, order and carry columns; join others back on (key, *order).
 
-    The rows and the partition boundaries both read one range shuffle of
-    exactly these columns, which the planner reuses, so the partition ids
-    they agree on come from a single assignment of rows.
-
-    ``partitions`` is the number of range partitions (default: the shuffle
-    partition setting); it bounds the broadcast of partition boundaries.
+    ``slices`` never falls as ``order`` rises; the rows of one key and one
+    slice must fit a task.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [key, *order]
-    keep = list(dict.fromkeys(sort_cols + carry))
-    df = df.select(*keep)
-    ranged = df.repartitionByRange(n, *sort_cols).withColumn(_PID, F.spark_partition_id())
-
-    # Last row of each partition (struct order matches the sort), then for each
-    # partition the last row of the nearest earlier non-empty one.  At most one
-    # row per partition, so the single-task window and the broadcast stay small.
-    boundary = F.struct(*[F.col(c) for c in sort_cols],
-                        *[F.col(c).alias(f"__c_{c}") for c in carry])
-    lasts = ranged.groupBy(_PID).agg(F.max(boundary).alias("__last"))
-    seed_fields = F.struct(F.col("__last")[key].alias(key),
-                           *[F.col("__last")[f"__c_{c}"].alias(c) for c in carry])
-    seeds = lasts.select(_PID, F.lag(seed_fields).over(Window.orderBy(_PID)).alias(_SEED))
-
-    seeded = (ranged.join(F.broadcast(seeds), _PID, "left")
-              .sortWithinPartitions(*sort_cols)
-              .select(*keep, _SEED))
-    types = {f.name: f.dataType for f in df.schema.fields}
-    schema = StructType([f for f in df.schema.fields]
-                        + [StructField(prefix + c, types[c], True) for c in carry])
-    return seeded.mapInArrow(_pair_with_previous(key, carry, keep, prefix), schema)
+    keep = list(dict.fromkeys([key, *order, *carry]))
+    rows = df.select(*keep, slices.alias("__slice"))
+    carried = F.struct(*carry)
+    lasts = rows.filter(F.col(key).isNotNull()).groupBy(key, "__slice").agg(
+        F.max(F.struct(F.struct(*order).alias("order"), carried.alias("carried"))).alias("__last"))
+    earlier = lasts.select(
+        F.col(key).alias("__key"), F.col("__slice").alias("__of"),
+        F.lag("__last.carried").over(Window.partitionBy(key).orderBy("__slice")).alias("__before"))
+    within = Window.partitionBy(key, "__slice").orderBy(*order)
+    paired = (rows.withColumn("__own", F.lag(carried).over(within))
+              .join(earlier, (F.col(key) == F.col("__key")) & F.col("__slice").eqNullSafe(F.col("__of")), "left"))
+    before = F.when(F.col(key).isNotNull(), F.coalesce("__own", "__before"))
+    return paired.select(*keep, *[before[c].alias(prefix + c) for c in carry])

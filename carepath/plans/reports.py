@@ -304,14 +304,14 @@ def days_between_visits(encounters: DataFrame, rules: Rules) -> DataFrame:
     """Previous completed encounter of the account and the days since it.
 
     Encounters are first reduced to one row each (earliest time, partially
-    aggregated before the shuffle).  The previous visit is then found by a
-    range-partitioned pass over (account, time, encounter) rather than a
-    window per account, so a very busy account is spread over many tasks.
+    aggregated before the shuffle).  The previous visit is then found month by
+    month rather than in one window per account, so a very busy account is
+    spread over many tasks.
     """
     rows = _completed_rows(encounters, rules, "account_id", "encounter_id", "admit_ts")
     visits = rows.groupBy("account_id", "encounter_id").agg(F.min("admit_ts").alias("admit_ts"))
     paired = previous_within_key(visits, "account_id", ["admit_ts", "encounter_id"],
-                                 ["encounter_id", "admit_ts"], prefix="__prev_")
+                                 ["encounter_id", "admit_ts"], month_start(F.col("admit_ts")), prefix="__prev_")
     return paired.select(
         "account_id", "encounter_id", "admit_ts",
         F.col("__prev_encounter_id").alias("previous_encounter_id"),

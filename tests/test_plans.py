@@ -30,7 +30,7 @@ def plan_text(df) -> str:
 @pytest.mark.parametrize("name", PLAIN_JOBS)
 def test_no_python_and_no_cartesian(spark, name):
     text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "CartesianProduct",
                 "BroadcastNestedLoopJoin"):
         assert bad not in text, bad
 

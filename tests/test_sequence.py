@@ -44,30 +44,35 @@ def _rows(seed: int):
     return rows
 
 
+def month():
+    return F.trunc("ts", "month")
+
+
 def test_previous_within_key_matches_brute_force(spark):
     rows = _rows(11)
     df = spark.createDataFrame(rows, "k bigint, ts timestamp_ntz, id bigint")
-    for parts in (1, 3, 8, 40):
-        got = previous_within_key(df, "k", ["ts", "id"], ["id", "ts"], partitions=parts)
+    for slices in (F.lit(0), month(), F.to_date("ts")):
+        got = previous_within_key(df, "k", ["ts", "id"], ["id", "ts"], slices)
         assert got.columns == ["k", "ts", "id", "previous_id", "previous_ts"]
         result = {(r.k, r.id): (r.ts, r.previous_id, r.previous_ts) for r in got.collect()}
         assert len(result) == len(rows)
-        assert result == _brute_force(rows), parts
+        assert result == _brute_force(rows)
 
 
-def test_hot_key_is_split_across_partitions(spark):
+def test_result_does_not_depend_on_shuffle_reuse(spark):
     rows = _rows(5)
-    df = spark.createDataFrame(rows, "k bigint, ts timestamp_ntz, id bigint")
-    got = previous_within_key(df, "k", ["ts", "id"], ["id"], partitions=8)
-    per_task = (got.filter(F.col("k") == 7).groupBy(F.spark_partition_id().alias("p"))
-                .count().collect())
-    assert len(per_task) >= 4
-    assert max(r["count"] for r in per_task) < 900
+    df = spark.createDataFrame(rows, "k bigint, ts timestamp_ntz, id bigint").repartition(7)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = previous_within_key(df, "k", ["ts", "id"], ["id", "ts"], month()).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert {(r.k, r.id): (r.ts, r.previous_id, r.previous_ts) for r in got} == _brute_force(rows)
 
 
 def test_empty_input_and_single_row(spark):
     empty = spark.createDataFrame([], "k bigint, ts timestamp_ntz, id bigint")
-    assert previous_within_key(empty, "k", ["ts", "id"], ["id"], partitions=4).count() == 0
+    assert previous_within_key(empty, "k", ["ts", "id"], ["id"], month()).count() == 0
     one = spark.createDataFrame([(1, dt.datetime(2022, 1, 1), 9)], "k bigint, ts timestamp_ntz, id bigint")
-    r = previous_within_key(one, "k", ["ts", "id"], ["id"], partitions=4).collect()
+    r = previous_within_key(one, "k", ["ts", "id"], ["id"], month()).collect()
     assert [(x.k, x.id, x.previous_id) for x in r] == [(1, 9, None)]
