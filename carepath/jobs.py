@@ -19,8 +19,8 @@ from carepath.plans import extracts as ex
 from carepath.plans import families as fam
 from carepath.plans import loads
 from carepath.plans import reports as rp
-from carepath.session import new_run_dir
-from carepath.sources.sinks import export_csv, stage_table, write_text
+from carepath.session import new_run_dir, work_dir
+from carepath.sources.sinks import export_csv, stage_table, write_text, write_version
 from carepath.sources.tables import Tables
 
 
@@ -303,11 +303,16 @@ def _out(spark: SparkSession, name: str) -> str:
     return new_run_dir(spark, name)
 
 
+def output_root(spark: SparkSession, name: str) -> str:
+    """Where the versions of an output that each run replaces are kept."""
+    return f"{work_dir(spark)}/carepath/outputs/{name}"
+
+
 def clean_priority_list(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quote-free priority-list lines, also written as a text folder."""
+    """Quote-free priority-list lines, also written as text in place of the earlier output."""
     t = _tables(spark, source_dir)
     cleaned = prio.clean_priority_lines(t.priority_list_lines)
-    write_text(cleaned.orderBy("line_no").select("line"), f"{_out(spark, 'clean_priority_list')}/lines")
+    write_version(cleaned.orderBy("line_no").select("line"), output_root(spark, "clean_priority_list"), write_text)
     return cleaned
 
 
@@ -335,13 +340,13 @@ def ingest_department_lookups(spark: SparkSession, source_dir: str) -> DataFrame
 def update_clinic_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return loads.write_corrected_clinic_groups(
-        t.clinic_groups, t.clinic_group_updates, f"{_out(spark, 'update_clinic_groups')}/table")
+        t.clinic_groups, t.clinic_group_updates, output_root(spark, "update_clinic_groups"))
 
 
 def clinic_group_history(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return loads.write_clinic_group_history(
-        t.clinic_groups, t.clinic_group_updates, f"{_out(spark, 'clinic_group_history')}/table")
+        t.clinic_groups, t.clinic_group_updates, output_root(spark, "clinic_group_history"))
 
 
 def upsert_encounter_batches(spark: SparkSession, source_dir: str) -> DataFrame:

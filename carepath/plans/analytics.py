@@ -133,15 +133,19 @@ def bad_debt_risk(accounts: DataFrame) -> DataFrame:
     return scored.select("account_id", vector_to_array("probability")[1].alias("risk"))
 
 
-def revenue_projection(accounts: DataFrame, completed: DataFrame, rules: Rules) -> DataFrame:
+def revenue_projection(accounts: DataFrame, completed: DataFrame, rules: Rules,
+                       most_growth: float = 1.5) -> DataFrame:
     """Monthly payments per clinic group projected for the next fiscal year.
 
     Each account is assigned the clinic group of its primary encounter
     (first completed row in key order; NULL when none).  Payments
     (credits, so negated) are summed by fiscal year and month of admission.
     The projection for the year after the last year with data is the same
-    month of that last year scaled by the group's growth between its last
-    two years (no scaling when the earlier year has no payments).
+    month of that last year, 0 where it had no payments, scaled by the group's
+    growth over the year before.  Growth counts up to ``most_growth`` and down
+    to its inverse, as a larger jump is rather a change of scope than a trend;
+    without payments in the year before there is no scaling.  Every group
+    has all 12 months.
     """
     groups = first_row_per_key(
         completed.filter(F.col("account_id").isNotNull()).withColumn(
@@ -149,27 +153,27 @@ def revenue_projection(accounts: DataFrame, completed: DataFrame, rules: Rules)
         "__key", ["dept_id", "clinic_group"], keep=["clinic_group"])
     groups = groups.select(F.col("__key.account_id").alias("__a"),
                            F.col("__key.encounter_id").alias("__e"), "clinic_group")
-    acct = accounts.filter(F.col("account_id").isNotNull()).distinct()
+    acct = accounts.filter(F.col("account_id").isNotNull() & F.col("admit_ts").isNotNull()).distinct()
     joined = acct.join(groups, (acct["account_id"] == groups["__a"])
                        & (acct["primary_encounter_id"] == groups["__e"]), "left")
     fy = fiscal_year(F.col("admit_ts"), rules.fiscal_start_month)
     fm = fiscal_month(F.col("admit_ts"), rules.fiscal_start_month)
     monthly = joined.groupBy("clinic_group", fy.alias("fiscal_year"), fm.alias("fiscal_month")).agg(
-        (-F.sum("total_payments")).alias("payments"))
-    last_year = monthly.agg(F.max("fiscal_year").alias("__last"))
-    yearly = monthly.groupBy("clinic_group", "fiscal_year").agg(F.sum("payments").alias("__y"))
-    w = Window.partitionBy("clinic_group").orderBy("fiscal_year")
-    growth = (yearly.withColumn("__prev", F.lag("__y").over(w))
-              .withColumn("growth", F.when(F.col("__prev") > 0,
-                                           F.col("__y").cast("double") / F.col("__prev")))
-              .select("clinic_group", "fiscal_year", "growth"))
-    base = monthly.join(last_year, monthly["fiscal_year"] == last_year["__last"])
-    g = growth.withColumnRenamed("clinic_group", "__g").withColumnRenamed("fiscal_year", "__fy")
-    out = base.join(g, base["clinic_group"].eqNullSafe(g["__g"])
-                    & (base["fiscal_year"] == g["__fy"]), "left")
-    factor = F.coalesce(F.col("growth"), F.lit(1.0))
+        F.coalesce(-F.sum("total_payments"), F.lit(0)).alias("payments"))
+    # From here on there is one row per group and month, however many accounts there are.
+    monthly = monthly.withColumn("last", F.max("fiscal_year").over(Window.partitionBy(F.lit(0))))
+    latest = F.col("fiscal_year") == F.col("last")
+    yearly = monthly.groupBy("clinic_group", "last").agg(
+        F.map_from_entries(F.collect_list(F.when(latest, F.struct("fiscal_month", "payments")))).alias("months"),
+        F.sum(F.when(latest, F.col("payments"))).cast("double").alias("now"),
+        F.sum(F.when(F.col("fiscal_year") == F.col("last") - 1, F.col("payments"))).cast("double").alias("before"))
+    growth = F.when(F.col("before") > 0, F.greatest(
+        F.lit(1 / most_growth), F.least(F.lit(most_growth), F.col("now") / F.col("before"))))
+    labels = F.array(*[fiscal_month(F.lit(f"2000-{m:02d}-01").cast("date"), rules.fiscal_start_month)
+                       for m in range(1, 13)])
+    out = yearly.withColumn("fiscal_month", F.explode(labels))
+    basis = F.coalesce(F.try_element_at("months", F.col("fiscal_month")), F.lit(0)).cast("decimal(28,2)")
     return out.select(
-        "clinic_group", (F.col("fiscal_year") + 1).alias("fiscal_year"), "fiscal_month",
-        F.col("payments").alias("basis_payments"),
-        F.round(F.col("payments").cast("double") * factor, 2).cast("decimal(28,2)")
+        "clinic_group", (F.col("last") + 1).alias("fiscal_year"), "fiscal_month", basis.alias("basis_payments"),
+        F.round(basis.cast("double") * F.coalesce(growth, F.lit(1.0)), 2).cast("decimal(28,2)")
         .alias("projected_payments"))

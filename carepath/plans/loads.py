@@ -10,7 +10,7 @@ from carepath.functions.calendar import month_start
 from carepath.plans import ingest
 from carepath.plans.incremental import MergeStore, batch_bounds
 from carepath.sources.schemas import ENCOUNTER_ROW_KEY, ENCOUNTERS
-from carepath.sources.sinks import write_table
+from carepath.sources.sinks import write_table, write_version
 
 ENCOUNTER_COLUMNS = [f.name for f in ENCOUNTERS.fields]
 
@@ -50,13 +50,15 @@ def load_department_lookups(clinic_groups: DataFrame, fqhc_sites: DataFrame,
 
 
 def write_corrected_clinic_groups(clinic_groups: DataFrame, updates: DataFrame,
-                                  path: str) -> DataFrame:
-    return write_table(ingest.apply_clinic_group_updates(clinic_groups, updates), path)
+                                  root: str) -> DataFrame:
+    """Write the corrected lookup as the current version of ``root``."""
+    return write_version(ingest.apply_clinic_group_updates(clinic_groups, updates), root)
 
 
 def write_clinic_group_history(clinic_groups: DataFrame, updates: DataFrame,
-                               path: str) -> DataFrame:
-    return write_table(ingest.clinic_group_history(clinic_groups, updates), path)
+                               root: str) -> DataFrame:
+    """Write the dated history as the current version of ``root``."""
+    return write_version(ingest.clinic_group_history(clinic_groups, updates), root)
 
 
 def encounter_store(spark: SparkSession, root: str) -> MergeStore:

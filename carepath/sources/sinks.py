@@ -9,7 +9,12 @@ after a lost executor.
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options that keep text exactly: quotes, commas, padding and newlines survive.
@@ -17,6 +22,7 @@ CSV_WRITE = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false"
              "ignoreTrailingWhiteSpace": "false"}
 CSV_READ = {"header": "true", "escape": '"', "multiLine": "true",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+VERSION_RECORD = "version string, written_ns long"
 
 
 def export_csv(df: DataFrame, path: str) -> None:
@@ -53,14 +59,32 @@ def stage_table(df: DataFrame, path: str) -> DataFrame:
     return write_table(df, path)
 
 
+def write_version(df: DataFrame, root: str, write: Callable = write_table) -> DataFrame | None:
+    """Write ``df`` as the current version of the output ``root``, in place of the one before.
+
+    A version is a folder of its own, and a small record names the current one.
+    The record is added when the version is complete, so readers see the old
+    output or the new one, never a part, and a failed run changes nothing.
+    """
+    version = uuid.uuid4().hex
+    result = write(df, f"{root}/versions/{version}")
+    record = df.sparkSession.createDataFrame([(version, time.time_ns())], VERSION_RECORD)
+    record.coalesce(1).write.mode("append").parquet(f"{root}/current")
+    return result
+
+
+def current_version(spark: SparkSession, root: str) -> str:
+    """The folder that holds the current version of an output."""
+    records = spark.read.schema(VERSION_RECORD).parquet(f"{root}/current")
+    return f"{root}/versions/{records.agg(F.max_by('version', 'written_ns')).first()[0]}"
+
+
 def clean_text_files(spark: SparkSession, in_path: str, out_path: str) -> DataFrame:
     """Remove every quote from each line of text files into the new folder ``out_path``.
 
     Lines are read and cleaned in parallel, file by file; the line order
     of a single-file input is not promised in the output folder.
     """
-    from pyspark.sql import functions as F
-
     from carepath.functions.text import strip_quotes
     lines = spark.read.text(in_path)
     cleaned = lines.select(strip_quotes(F.col("value")).alias("value"))
