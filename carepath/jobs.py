@@ -17,10 +17,10 @@ from carepath.plans import analytics as an
 from carepath.plans import audits as au
 from carepath.plans import extracts as ex
 from carepath.plans import families as fam
-from carepath.plans import loads
+from carepath.plans import ingest, ledgers, loads
 from carepath.plans import reports as rp
 from carepath.session import new_run_dir, work_dir
-from carepath.sources.sinks import export_csv, stage_table, write_text, write_version
+from carepath.sources.sinks import export_csv, publish, read_csv, stage_table, write_text, write_version
 from carepath.sources.tables import Tables
 
 
@@ -297,6 +297,26 @@ def unmatched_period_accounts(spark: SparkSession, source_dir: str) -> DataFrame
     return rp.unmatched_period_accounts(_payment_extract(t), t.encounters)
 
 
+def open_accounts_by_month_end(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ledgers.open_accounts_by_month_end(_tables(spark, source_dir).accounts)
+
+
+def reconcile_account_charges(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return ledgers.reconcile_account_charges(t.accounts, t.charge_lines)
+
+
+def reimbursement_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return ledgers.reimbursement_schedule(ex.period_accounts(t.accounts, t.rules), top_priority_encounter(spark, source_dir))
+
+
+def volume_by_group_at_admission(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    history = ingest.clinic_group_history(t.clinic_groups, t.clinic_group_updates)
+    return ledgers.volume_by_group_at_admission(t.encounters, history, t.rules)
+
+
 # Loads and curated tables -------------------------------------------------
 
 def _out(spark: SparkSession, name: str) -> str:
@@ -308,6 +328,20 @@ def output_root(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/carepath/outputs/{name}"
 
 
+def publish_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish both extracts as CSV, in place of the earlier ones, and count what the files hold."""
+    t = _tables(spark, source_dir)
+    exports = {"encounters": _encounter_extract(t), "payments": _payment_extract(t)}
+
+    def write(path: str) -> DataFrame:
+        for name, extract in exports.items():
+            export_csv(extract, f"{path}/{name}")
+        return ledgers.count_exports(*[read_csv(spark, f"{path}/{name}", extract.schema)
+                                       for name, extract in exports.items()])
+
+    return publish(spark, output_root(spark, "exports"), write)
+
+
 def clean_priority_list(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quote-free priority-list lines, also written as text in place of the earlier output."""
     t = _tables(spark, source_dir)

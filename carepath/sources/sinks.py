@@ -59,20 +59,25 @@ def stage_table(df: DataFrame, path: str) -> DataFrame:
     return write_table(df, path)
 
 
-def write_version(df: DataFrame, root: str, write: Callable = write_table) -> DataFrame | None:
-    """Write ``df`` as the current version of the output ``root``, in place of the one before.
+def publish(spark: SparkSession, root: str, write: Callable[[str], DataFrame | None]) -> DataFrame | None:
+    """Let ``write`` fill a new folder and make it the current version of the output ``root``.
 
     A version is a folder of its own, and a small record names the current one.
     The record is added when the version is complete, so readers see the old
     output or the new one, never a part, and a failed run changes nothing.
     """
     version = uuid.uuid4().hex
-    result = write(df, f"{root}/versions/{version}")
-    record = df.sparkSession.createDataFrame([(version, time.time_ns())], VERSION_RECORD)
+    result = write(f"{root}/versions/{version}")
+    record = spark.createDataFrame([(version, time.time_ns())], VERSION_RECORD)
     record.coalesce(1).write.mode("append").parquet(f"{root}/current")
     return result
 
 
+def write_version(df: DataFrame, root: str, write: Callable = write_table) -> DataFrame | None:
+    """Write ``df`` as the current version of the output ``root``, in place of the one before."""
+    return publish(df.sparkSession, root, lambda path: write(df, path))
+
+
 def current_version(spark: SparkSession, root: str) -> str:
     """The folder that holds the current version of an output."""
     records = spark.read.schema(VERSION_RECORD).parquet(f"{root}/current")

@@ -6,10 +6,10 @@ from __future__ import annotations
 import pytest
 
 from carepath import jobs
-from carepath.plans import audits_sql, extracts_sql, reports_sql
+from carepath.plans import audits_sql, extracts_sql, ledgers_sql, reports_sql
 from support import assert_same_rows, data_dir, duck
 
-SQL_MODULES = [extracts_sql, audits_sql, reports_sql]
+SQL_MODULES = [extracts_sql, audits_sql, reports_sql, ledgers_sql]
 
 
 def _pairs():
