@@ -40,6 +40,11 @@ def _completed(t: Tables) -> DataFrame:
     return prio.completed_encounters(t.encounters, t.clinic_groups, _tiers(t), t.rules)
 
 
+def _known_completed(t: Tables) -> DataFrame:
+    """Completed encounters of known accounts, without the row counts."""
+    return prio.known_accounts(prio.completed_encounters(t.encounters, t.clinic_groups, _tiers(t), t.rules, counts=False))
+
+
 def _staged_completed(t: Tables) -> DataFrame:
     """Completed encounters written once to the work area.
 
@@ -139,16 +144,15 @@ def overlapping_dept_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rows_by_encounter_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return au.rows_by_encounter_count(_prioritized(_tables(spark, source_dir)))
+    return au.rows_by_encounter_count(_known_completed(_tables(spark, source_dir)))
 
 
 def top_priority_encounter(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = _tables(spark, source_dir)
-    return au.top_priority_encounter(_staged_scores(t))
+    return au.top_priority_encounter(prio.with_scores(_known_completed(_tables(spark, source_dir))))
 
 
 def duplicate_payment_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return au.duplicate_payment_keys(_prioritized(_tables(spark, source_dir)))
+    return au.duplicate_payment_keys(_known_completed(_tables(spark, source_dir)))
 
 
 def combined_extract(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -39,9 +39,11 @@ def overlapping_dept_rules(clinic_groups: DataFrame, rules: Rules) -> DataFrame:
     return scored.filter(F.col("matches") >= 2)
 
 
-def rows_by_encounter_count(prioritized: DataFrame) -> DataFrame:
-    """Prioritized rows at each per-account encounter count."""
-    return prioritized.groupBy("n_encounters").agg(F.count(F.lit(1)).alias("rows"))
+def rows_by_encounter_count(completed: DataFrame) -> DataFrame:
+    """Completed rows of known accounts at each per-account encounter count."""
+    per_account = completed.groupBy("account_id").agg(
+        F.count("encounter_id").alias("n_encounters"), F.count(F.lit(1)).alias("rows"))
+    return per_account.groupBy("n_encounters").agg(F.sum("rows").alias("rows"))
 
 
 def top_priority_encounter(scored: DataFrame) -> DataFrame:
@@ -58,9 +60,9 @@ def top_priority_encounter(scored: DataFrame) -> DataFrame:
     return picked.select("account_id", *cols, F.col("score").alias("top_priority"))
 
 
-def duplicate_payment_keys(prioritized: DataFrame) -> DataFrame:
-    """(account, encounter) pairs on several prioritized rows."""
-    return (prioritized.groupBy("account_id", "encounter_id")
+def duplicate_payment_keys(completed: DataFrame) -> DataFrame:
+    """(account, encounter) pairs on several completed rows of known accounts."""
+    return (completed.groupBy("account_id", "encounter_id")
             .agg(F.count(F.lit(1)).alias("rows"))
             .filter(F.col("rows") > 1))
 
