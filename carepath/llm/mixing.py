@@ -15,7 +15,7 @@ row per source.
 
 Defined cases: a null source is a source of its own; null and empty texts have
 size 0 and are drawn like others, which adds no words; a source without any words
-is not taken; equal rows get the same draw; an empty table gives an empty mix; other columns
+is not taken; equal rows are drawn one by one; an empty table gives an empty mix; other columns
 pass through.
 """
 
@@ -29,8 +29,9 @@ from carepath.llm.staging import staged
 
 # Draws have DIGITS digits of DIGIT_BITS bits; the end of a source's sample is
 # found digit by digit, and refined with shorter documents in further passes.
+# The last digit only tells rows with equal values apart.
 DIGIT_BITS = 10
-DIGITS = 2
+DIGITS = 3
 PASSES = 3
 END = 1 << (DIGIT_BITS * DIGITS)
 WORD = r"[^\x20\x09-\x0D]+"
@@ -105,7 +106,7 @@ def _once_more(rows: DataFrame, sources: DataFrame) -> DataFrame:
     its target: ``takes`` lists ranges of draws with the largest size that counts.
 
     Documents are taken in the order of their draws until the next is too long for
-    what is missing; the following pass goes on from there with documents that fit.
+    what is missing; the following pass goes on after it with documents that fit.
     """
     state = sources.select(
         "source", F.lit(0).cast("long").alias("from"),
@@ -113,20 +114,26 @@ def _once_more(rows: DataFrame, sources: DataFrame) -> DataFrame:
         F.array().cast("array<struct<from:bigint,to:bigint,room:double>>").alias("takes"))
     for _ in range(PASSES):
         cut = _first_too_many(rows, state)
-        state = cut.select("source", F.col("to").alias("from"), (F.col("need") - F.col("words")).alias("need"),
+        state = cut.select("source", (F.col("to") + 1).alias("from"), (F.col("need") - F.col("words")).alias("need"),
                            F.array_append("takes", F.struct("from", "to", F.col("need").alias("room"))).alias("takes"))
     return state.select("source", "takes")
 
 
-def draw_of(columns: list[Column], seed: int) -> Column:
-    """A seeded draw from the values of a row, the same in every run."""
-    return F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(END))
+def _draw(seed: int) -> Column:
+    """A seeded draw from the values of a document, then from its place in the table.
+
+    The place changes with the table's partitions, so it only decides among rows
+    with equal values.  Draws must be staged before they are used twice.
+    """
+    values = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "source", "text"), F.lit(END >> DIGIT_BITS))
+    place = F.pmod(F.xxhash64(F.lit(seed), F.monotonically_increasing_id()), F.lit(1 << DIGIT_BITS))
+    return F.shiftleft(values, DIGIT_BITS) + place
 
 
-def document_sizes(docs: DataFrame, seed: int = 17) -> DataFrame:
-    """``doc_id``, ``source``, ``size`` and ``draw`` of all documents, read once."""
-    return staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                              draw_of([F.col("doc_id"), F.col("source")], seed).alias("draw")), "mix_sizes")
+def document_sizes(docs: DataFrame, seed: int = 17, keep: tuple[Column | str, ...] = ("doc_id",)) -> DataFrame:
+    """``source``, ``size`` and ``draw`` of all documents besides the columns to ``keep``, read once."""
+    return staged(docs.select(*keep, "source", word_count(F.col("text")).alias("size"), _draw(seed).alias("draw")),
+                  "mix_sizes")
 
 
 def plan_mix(sizes: DataFrame, cycle: list[float], share: float = 1.5, max_epochs: float = 2.0) -> DataFrame:
@@ -159,8 +166,7 @@ def take(sizes: DataFrame, plan: DataFrame) -> DataFrame:
 def mix_documents(docs: DataFrame, cycle: list[float], share: float = 1.5, max_epochs: float = 2.0,
                   seed: int = 17) -> DataFrame:
     """The mix itself: every document as often as it is taken, with its own columns."""
-    plan = plan_mix(document_sizes(docs, seed), cycle, share, max_epochs)
-    rows = docs.select(F.struct("*").alias("document"), "source", word_count(F.col("text")).alias("size"),
-                       draw_of([F.col("doc_id"), F.col("source")], seed).alias("draw"))
+    rows = document_sizes(docs, seed, (F.struct("*").alias("document"),))
+    plan = plan_mix(rows.select("source", "size", "draw"), cycle, share, max_epochs)
     return (take(rows, plan).withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("repeats"))))
             .select("document.*"))

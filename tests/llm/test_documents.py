@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from carepath.llm import language, mixing, near_dedup, pii, toxicity, url_rules
 
@@ -30,6 +31,21 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_documents(docs.limit(0), [1.0]).count() == 0
 
 
+@pytest.mark.parametrize("same_text", [False, True])
+def test_mix_meets_its_targets_with_many_rows_of_one_id(spark, same_text):
+    # A third of the rows of either source have no id, and the same text or texts of their own.
+    rows = [(None if i % 3 == 0 else i, "w " * 9 + ("x" if same_text and i % 3 == 0 else f"x{i}"), "ab"[i // 3 % 2], "extra")
+            for i in range(6000)]
+    docs = spark.createDataFrame(rows, DOCS)
+    for seed in range(2):
+        sizes = mixing.document_sizes(docs, seed)
+        taken = mixing.take(sizes, mixing.plan_mix(sizes, [5.0, 3.0], 1.3)).groupBy("source", "target").agg(
+            F.sum(F.col("repeats") * F.col("size")).alias("words")).collect()
+        assert len(taken) == 2 and all(abs(r["words"] - r["target"]) <= 10 for r in taken)
+    mixed = mixing.mix_documents(docs, [5.0, 3.0], 1.3)
+    assert abs(10 * mixed.count() - 1.3 * 60_000) <= 20
+
+
 def test_personal_data_spans_and_masking(spark):
     # All addresses, numbers and passwords here are made up for the test.
     text = "ü a@b.example, 4111 1111 1111 1111 or 4111 1111 1111 1112; 10.0.0.255 10.0.0.256 +1 (212) 555-0100 "
