@@ -75,6 +75,31 @@ def mod97(account: Column) -> Column:
     return F.length(plain).between(15, 34) & (rest == 1)
 
 
+# Characters of an IBAN by country: those of the registry and those in use without an entry.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _iban_pattern() -> str:
+    """IBANs of their country's length, in one piece or in groups of four.
+
+    Other countries may have any length, but end before an IBAN of these.
+    """
+    def rest(length: int) -> str:
+        fours, left = divmod(length - 4, 4)
+        return f"(?: ?[A-Z0-9]{{4}}){{{fours}}}" + (f" ?[A-Z0-9]{{{left}}}" if left else "")
+
+    known = "|".join(IBAN_LENGTHS.values()).replace(" ", "|")
+    by_length = "|".join(f"(?:{c.replace(' ', '|')})[0-9]{{2}}{rest(n)}" for n, c in IBAN_LENGTHS.items())
+    other = (rf"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?: ?(?!(?:{known})[0-9]{{2}})[A-Z0-9]{{4}}){{2,7}}"
+             r"(?: ?[A-Z0-9]{1,3})?")
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{by_length}|{other})\b"
+
+
 LOCAL = "A-Za-z0-9._%+-"
 BASE_KINDS = (
     Kind("email", rf"(?:\G|(?<![{LOCAL}]))[{LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
@@ -83,7 +108,7 @@ BASE_KINDS = (
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", _phone),
 )
 MORE_KINDS = (
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", r"\b[A-Z]{2}[0-9]{2}[ A-Z0-9]", mod97),
+    Kind("iban", _iban_pattern(), r"\b[A-Z]{2}[0-9]{2}[ A-Z0-9]", mod97),
     Kind("ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", r"[0-9]-[0-9]{2}-[0-9]", None, 0.3,
          r"(?i)\b(?:ssn|social security|tax id)\b"),
     Kind("secret", r"\b(?:[A-Z0-9]{16,128}|[a-f0-9]{16,128})\b", r"\b(?:[A-Z0-9]{16}|[a-f0-9]{16})", None, 0.3,
@@ -119,17 +144,24 @@ def _spans_of(docs: DataFrame, kind: Kind, number: int) -> DataFrame:
     docs = docs.withColumn("__lengths", lengths)
     docs = docs.withColumn("__ends", F.when(F.size("__hits") > 0, _positions(F.col("__lengths"))))
     ok = kind.confirm or (lambda match: F.lit(True))
+    # The end of each piece with its match; as many as CONTEXT of them always reach far enough back.
+    pieces = F.zip_with(F.slice("__between", F.lit(1), F.size("__hits")), "__hits",
+                        lambda a, b: F.right(F.concat(F.right(a, F.lit(CONTEXT)), b), F.lit(CONTEXT)))
+    docs = docs.withColumn("__pieces", F.when(F.size("__hits") > 0, pieces) if kind.context else F.lit(None))
 
     def span(match: Column, i: Column) -> Column:
         end = F.get("__ends", i)
-        near = F.right(F.get("__between", i), F.lit(CONTEXT))
-        score = F.lit(kind.score) + (F.when(near.rlike(kind.context), 0.5).otherwise(0.0) if kind.context else 0.0)
+        score = F.lit(kind.score)
+        if kind.context:
+            earlier = F.array_join(F.slice("__pieces", F.greatest(i - CONTEXT, F.lit(0)) + 1, F.least(i, F.lit(CONTEXT))), "")
+            near = F.right(F.concat(earlier, F.right(F.get("__between", i), F.lit(CONTEXT))), F.lit(CONTEXT))
+            score += F.when(near.rlike(kind.context), 0.5).otherwise(0.0)
         return F.when(ok(match), F.struct((end - F.length(match)).alias("start"), F.lit(number).alias("kind"),
                                           end.alias("end"), score.alias("score")))
 
     found = F.filter(F.transform("__hits", span), lambda s: s.isNotNull() & (s["score"] >= ACCEPTED))
     return (docs.withColumn(f"__spans{number}", F.coalesce(F.when(F.size("__hits") > 0, found).cast(SPANS), none))
-            .drop("__hits", "__between", "__lengths", "__ends"))
+            .drop("__hits", "__between", "__lengths", "__ends", "__pieces"))
 
 
 def find_spans(docs: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KINDS) -> DataFrame:

@@ -61,6 +61,18 @@ def test_personal_data_spans_and_masking(spark):
     assert masked[2] is None and masked[7] == "a" * 100_000 + "@"
 
 
+def test_personal_data_next_to_other_words_and_numbers(spark):
+    # Sample account numbers and made-up social security numbers.
+    texts = ["ES9121000418450200051332 BIC", "AT61 1904 3002 3457 3201 EUR", "XY12 DE89 3704 0044 0532 0130 00 A",
+             "SSN 123-45-6789, 987-65-4321", "SSN 123-45-6789, 987-65-4321, 987-65-4322 987-65-4323", "no 123-45-6789, 987-65-4321",
+             "GB82 WEST 1234 5698 7654 32, NO9386011117947 KID 12"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["s"] for r in pii.find_spans(docs).select("doc_id", pii.describe("spans").alias("s")).collect()}
+    assert found == {0: "iban:0:24", 1: "iban:0:24", 2: "iban:5:32", 3: "ssn:4:15,ssn:17:28",
+                     4: "ssn:4:15,ssn:17:28,ssn:30:41", 5: "", 6: "iban:0:27,iban:29:44"}
+    assert pii.mask_spans(docs).filter("doc_id = 3").first()["text"] == "SSN <SSN>, <SSN>"
+
+
 def test_longest_url_rule_decides(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("a.example.org", "/es/x", "allow"), ("com", "/de/", "block")]
     urls = ["http://EXAMPLE.org/es/1", "http://b.a.example.org/es/xy?q", "http://a.example.org/es/", "http://example.org", None, "no scheme",
