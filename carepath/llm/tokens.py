@@ -19,14 +19,14 @@ class Encoder(dict):
     Tokenizers never join what stands on both sides of a change from a
     non-space to a space, so a text's ids are those of its words, each with the
     space before it.  The library encodes a word when it is first met; the
-    mapping from words (without that space) to ids is this dictionary.
+    mapping from words (without that space) to ids is this dictionary.  The name
+    of a special token in a text gives that token's id, as by the library's default.
     """
 
     def __init__(self, tokenizer_file: str):
         super().__init__()
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()

@@ -15,7 +15,6 @@ TEXTS = [None, "", " ", "one two two, three.", "a  b\t c\n\n d ", "él niño it'
 
 def ids_of(path, text):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
 
 
@@ -27,10 +26,14 @@ def docs(spark):
 
 def test_words_give_the_ids_of_the_whole_text(word_tokenizer, byte_tokenizer):
     for path in (word_tokenizer, byte_tokenizer):
-        for text in TEXTS:
+        for text in [*TEXTS, "a <|endoftext|> b", "a  <|endoftext|>  b<|startoftext|>c\n <|endoftext|><|endoftext|> "]:
             assert encoder(path).encode(text) == ids_of(path, text)[:-1].tobytes()
 
 
+def test_names_of_special_tokens_give_their_ids(byte_tokenizer):
+    assert np.frombuffer(encoder(byte_tokenizer).encode("a <|endoftext|> b"), "<u4").tolist() == [64, 220, 50256, 275]
+
+
 def test_grammar_gives_back_every_stretch():
     random = np.random.default_rng(1)
     phrases = random.integers(0, 1000, (50, 10))
