@@ -8,8 +8,8 @@ curve fitted on texts kept apart from training turns that into a probability.
 
 Only labels of whole texts are known, so training takes the windows of a toxic
 text that the network finds worst so far, and those of a clean text as well.  It
-sees a bounded sample: up to ``sample`` texts of either label and TRAIN_WINDOWS
-windows of each.  Scoring covers every window of every text; each worker
+sees all windows of a bounded sample: about ``sample`` texts of either label, and
+fewer if they are long.  Scoring covers every window of every text; each worker
 remembers the vectors of the words it has met.
 
 Defined cases: a text that is null or has no words scores 0, as do all texts if
@@ -32,7 +32,7 @@ from carepath.llm import gru
 from carepath.llm.subwords import SPACE, _letters, codes, mixed
 
 WINDOW, STRIDE = 32, 16    # words
-TRAIN_WINDOWS = 12         # of a text in training
+TRAIN_CHARACTERS = 6e6     # of all sampled texts of a label together, on average
 BUCKETS = 1 << 15          # for runs of characters
 RUNS = (3, 4, 5)
 WIDTH, HIDDEN = 8, 8
@@ -175,14 +175,15 @@ def train(texts: list[list[str]], toxic: np.ndarray, epochs: int = 12, batch: in
     if len(set(toxic.tolist())) < 2:
         return ToxicityModel({}, {}, np.zeros((1, WIDTH)), np.zeros((1, WIDTH)))
     random = np.random.default_rng(seed)
-    windows = [w.split() for t in texts for w in t]
+    windows = [w for t in texts for w in t]
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    words = sorted({w for window in windows for w in window})
+    words = sorted({w for window in windows for w in window.split()})
     number = {w: i + 1 for i, w in enumerate(words)}
     ids = np.zeros((WINDOW, len(windows)), np.int64)
     for i, window in enumerate(windows):
-        ids[:len(window), i] = [number[w] for w in window]
-    often = Counter(w.strip(PUNCTUATION) for window in windows for w in window)
+        own = [number[w] for w in window.split()]
+        ids[:len(own), i] = own
+    often = Counter(w.strip(PUNCTUATION) for window in windows for w in window.split())
     vocabulary = {w: i + 1 for i, w in enumerate(sorted(w for w, n in often.items() if n >= SEEN_OFTEN))}
     of_word = np.array([0] + [vocabulary.get(w.strip(PUNCTUATION), 0) for w in words])
     buckets, owners = character_runs(words)
@@ -239,30 +240,29 @@ def train(texts: list[list[str]], toxic: np.ndarray, epochs: int = 12, batch: in
 
 
 def fit(labelled: DataFrame, sample: int = 1500, seed: int = 3) -> ToxicityModel:
-    """Train on up to ``sample`` texts of either value of ``toxic`` (0 or 1)."""
+    """Train on about ``sample`` whole texts of either value of ``toxic`` (0 or 1)."""
     labelled = labelled.filter("toxic in (0, 1)").withColumn("__draw", F.xxhash64(F.lit(seed), "text"))
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    sizes = labelled.groupBy("toxic").agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).collect()
     picked = F.lit(False)
-    for toxic, n in sizes.items():
-        picked = picked | ((F.col("toxic") == toxic) &
-                           (F.col("__draw") <= min(2 ** 63 - 1, int(sample / n * 2 ** 64) - 2 ** 63)))
+    for toxic, n, characters in sizes:
+        share = min(sample / n, TRAIN_CHARACTERS / max(1, characters))
+        picked = picked | ((F.col("toxic") == toxic) & (F.col("__draw") <= min(2 ** 63 - 1, int(share * 2 ** 64) - 2 ** 63)))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for toxic, text in zip(batch["toxic"], batch["text"], strict=True):
                 words = [w for part in split_words(text) for w in part]
-                starts = np.arange(0, max(1, len(words) - STRIDE), STRIDE)
-                starts = starts[np.unique(np.linspace(0, len(starts) - 1, TRAIN_WINDOWS).astype(int))]
                 if words:
-                    rows.append((toxic, [" ".join(w[:64] for w in words[s:s + WINDOW]) for s in starts]))
+                    starts = range(0, max(1, len(words) - STRIDE), STRIDE)
+                    rows.append((toxic, [" ".join(words[s:s + WINDOW]) for s in starts]))
             yield pd.DataFrame(rows, columns=["toxic", "windows"])
 
     rows = (labelled.filter(picked).select("toxic", "text").mapInPandas(cut, "toxic int, windows array<string>")
             .limit(4 * sample).toPandas())
-    rows = rows.iloc[np.argsort([f"{t}{' '.join(w)}" for t, w in zip(rows["toxic"], rows["windows"], strict=True)])]
-    rows = rows.iloc[np.random.default_rng(seed).permutation(len(rows))]
-    return train([list(w) for w in rows["windows"]], rows["toxic"].to_numpy(), seed=seed)
+    rows = sorted((t, list(w)) for t, w in zip(rows["toxic"], rows["windows"], strict=True))
+    rows = [rows[i] for i in np.random.default_rng(seed).permutation(len(rows))]
+    return train([w for _, w in rows], np.array([t for t, _ in rows]), seed=seed)
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -146,3 +146,10 @@ def test_toxic_words_are_found_anywhere():
     scores = model.scores([clean, clean + " zuggmosu, " + clean, None, ""])
     assert scores[0] < 0.5 < scores[1] and scores[2] == scores[3] == 0
     assert toxicity.train(texts[:1], np.array([1])).scores(["zugg"]).tolist() == [0]
+
+
+def test_training_sees_all_words_of_a_text(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "train", lambda texts, toxic, seed: dict(zip(toxic.tolist(), texts, strict=True)))
+    texts = [" ".join(f"w{i}" for i in range(2000)), "a" * 70 + "b c"]
+    seen = toxicity.fit(spark.createDataFrame(list(enumerate(texts)), "toxic int, text string"))
+    assert all({w for window in seen[i] for w in window.split()} == set(text.split()) for i, text in enumerate(texts))
