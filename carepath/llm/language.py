@@ -7,7 +7,7 @@ fitted so that the probability of the best language says how often it is right;
 a text whose probability is below ``reject_below`` is more likely wrong than
 right by default, and is rejected.
 
-Training sees a bounded sample: about ``sample`` labelled texts, evenly over
+Training sees a bounded sample: about ``sample`` different labelled texts, evenly over
 the languages, each as one vector of fixed size.  Prediction covers every whole
 text, in pieces, so that memory doesn't grow with the longest.
 
@@ -22,9 +22,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carepath.llm.sampling import sample_texts
 from carepath.llm.subwords import subword_counts
 
 BUCKETS = 4096
@@ -88,14 +89,10 @@ def train(averages: np.ndarray, labels: list[str], epochs: int = 40, rate: float
 
 
 def fit(labelled: DataFrame, sample: int = 3000, seed: int = 5) -> LanguageModel:
-    """Train on about ``sample`` rows with a ``lang``, evenly over the languages."""
-    labelled = labelled.filter("lang is not null").withColumn("__draw", F.xxhash64(F.lit(seed), "text"))
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    share = sample / max(1, len(sizes))
-    picked: Column = F.lit(False)
-    for lang, n in sizes.items():
-        below = min(2 ** 63 - 1, int(share / n * 2 ** 64) - 2 ** 63)
-        picked = picked | ((F.col("lang") == lang) & (F.col("__draw") <= below))
+    """Train on about ``sample`` different texts with a ``lang``, evenly over the languages."""
+    labelled = labelled.filter("lang is not null")
+    languages = labelled.select("lang").distinct().count()
+    picked = sample_texts(labelled, "lang", sample / max(1, languages), seed)
 
     def average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -104,8 +101,7 @@ def fit(labelled: DataFrame, sample: int = 3000, seed: int = 5) -> LanguageModel
                                 for lang, c in zip(batch["lang"], counts, strict=True) if c is not None and c.any()],
                                columns=["lang", "average"])
 
-    rows = (labelled.filter(picked).select("lang", "text").mapInPandas(average, "lang string, average binary")
-            .limit(2 * sample).toPandas().sort_values(["lang", "average"]))
+    rows = picked.mapInPandas(average, "lang string, average binary").toPandas().sort_values(["lang", "average"])
     averages = np.frombuffer(b"".join(rows["average"]), "float32").reshape(-1, BUCKETS)
     mixed = np.random.default_rng(seed).permutation(len(rows))
     return train(averages[mixed], rows["lang"].iloc[mixed].tolist(), seed=seed)

@@ -8,7 +8,7 @@ curve fitted on texts kept apart from training turns that into a probability.
 
 Only labels of whole texts are known, so training takes the windows of a toxic
 text that the network finds worst so far, and those of a clean text as well.  It
-sees all windows of a bounded sample: about ``sample`` texts of either label, and
+sees all windows of a bounded sample: about ``sample`` different texts of either label, and
 fewer if they are long.  Scoring covers every window of every text; each worker
 remembers the vectors of the words it has met.
 
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepath.llm import gru
+from carepath.llm.sampling import sample_texts
 from carepath.llm.subwords import SPACE, _letters, codes, mixed
 
 WINDOW, STRIDE = 32, 16    # words
@@ -240,13 +241,8 @@ def train(texts: list[list[str]], toxic: np.ndarray, epochs: int = 12, batch: in
 
 
 def fit(labelled: DataFrame, sample: int = 1500, seed: int = 3) -> ToxicityModel:
-    """Train on about ``sample`` whole texts of either value of ``toxic`` (0 or 1)."""
-    labelled = labelled.filter("toxic in (0, 1)").withColumn("__draw", F.xxhash64(F.lit(seed), "text"))
-    sizes = labelled.groupBy("toxic").agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).collect()
-    picked = F.lit(False)
-    for toxic, n, characters in sizes:
-        share = min(sample / n, TRAIN_CHARACTERS / max(1, characters))
-        picked = picked | ((F.col("toxic") == toxic) & (F.col("__draw") <= min(2 ** 63 - 1, int(share * 2 ** 64) - 2 ** 63)))
+    """Train on about ``sample`` different whole texts of either value of ``toxic`` (0 or 1)."""
+    picked = sample_texts(labelled.filter("toxic in (0, 1)"), "toxic", sample, seed, TRAIN_CHARACTERS)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -258,8 +254,7 @@ def fit(labelled: DataFrame, sample: int = 1500, seed: int = 3) -> ToxicityModel
                     rows.append((toxic, [" ".join(words[s:s + WINDOW]) for s in starts]))
             yield pd.DataFrame(rows, columns=["toxic", "windows"])
 
-    rows = (labelled.filter(picked).select("toxic", "text").mapInPandas(cut, "toxic int, windows array<string>")
-            .limit(4 * sample).toPandas())
+    rows = picked.mapInPandas(cut, "toxic int, windows array<string>").toPandas()
     rows = sorted((t, list(w)) for t, w in zip(rows["toxic"], rows["windows"], strict=True))
     rows = [rows[i] for i in np.random.default_rng(seed).permutation(len(rows))]
     return train([w for _, w in rows], np.array([t for t, _ in rows]), seed=seed)

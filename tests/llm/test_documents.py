@@ -153,3 +153,13 @@ def test_training_sees_all_words_of_a_text(spark, monkeypatch):
     texts = [" ".join(f"w{i}" for i in range(2000)), "a" * 70 + "b c"]
     seen = toxicity.fit(spark.createDataFrame(list(enumerate(texts)), "toxic int, text string"))
     assert all({w for window in seen[i] for w in window.split()} == set(text.split()) for i, text in enumerate(texts))
+
+
+def test_copies_of_a_text_are_learned_from_once(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "train", lambda texts, toxic, seed: (texts, toxic.tolist()))
+    monkeypatch.setattr(language, "train", lambda averages, labels, seed: (averages.tolist(), labels))
+    rows = [(i % 2, "ab"[i % 2], "copied" if i % 4 == 0 else f"text {i}") for i in range(800)]
+    docs = spark.createDataFrame(rows, "toxic int, lang string, text string").coalesce(1)
+    for seed in range(4):
+        for texts, labels in (toxicity.fit(docs, 200, seed), language.fit(docs, 400, seed)):
+            assert all(150 < labels.count(value) < 250 for value in set(labels)) and len(set(labels)) == 2
