@@ -102,9 +102,10 @@ def fit(labelled: DataFrame, sample: int = 3000, seed: int = 5) -> LanguageModel
                                columns=["lang", "average"])
 
     rows = picked.mapInPandas(average, "lang string, average binary").toPandas().sort_values(["lang", "average"])
-    averages = np.frombuffer(b"".join(rows["average"]), "float32").reshape(-1, BUCKETS)
-    mixed = np.random.default_rng(seed).permutation(len(rows))
-    return train(averages[mixed], rows["lang"].iloc[mixed].tolist(), seed=seed)
+    rows = rows.iloc[np.random.default_rng(seed).permutation(len(rows))]
+    averages, labels = np.frombuffer(b"".join(rows["average"]), "float32").reshape(-1, BUCKETS), rows["lang"].tolist()
+    del rows  # as large as the averages
+    return train(averages, labels, seed=seed)
 
 
 def identify(docs: DataFrame, model: LanguageModel, reject_below: float = 0.5) -> DataFrame:
