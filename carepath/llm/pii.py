@@ -4,7 +4,7 @@ Regular expressions propose spans.  A validator confirms those that carry a
 checksum: card numbers by Luhn's, bank account numbers (IBAN) by the remainder
 of 97.  Words shortly before a span raise its score, which some kinds need in
 order to count: a run of digits is a social security number only where the text
-says so, a random string a secret only after a word such as ``password``.
+says so, a string with digits a secret only after a word such as ``password``.
 
 Only DataFrame expressions are used, so every text is handled whole and in
 place, without a shuffle.  A text is first tested for the kind at all; only then
@@ -107,12 +107,14 @@ BASE_KINDS = (
     Kind("card", r"[0-9](?:[ -]?+[0-9])++", r"[0-9](?:[ -]?[0-9]){13}", _card),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", _phone),
 )
+_SECRET_WORDS = r"(?i)(?:password|passwd|token|secret|api[ _-]?key|access[ _-]?key)"
 MORE_KINDS = (
     Kind("iban", _iban_pattern(), r"\b[A-Z]{2}[0-9]{2}[ A-Z0-9]", mod97),
     Kind("ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", r"[0-9]-[0-9]{2}-[0-9]", None, 0.3,
          r"(?i)\b(?:ssn|social security|tax id)\b"),
-    Kind("secret", r"\b(?:[A-Z0-9]{16,128}|[a-f0-9]{16,128})\b", r"\b(?:[A-Z0-9]{16}|[a-f0-9]{16})", None, 0.3,
-         r"(?i)(?:password|passwd|token|secret|api[ _-]?key|access[ _-]?key)\W*$"),
+    Kind("access_key", r"\bA[KS]IA[A-Z0-9]{16}\b", r"A[KS]IA[A-Z0-9]"),
+    Kind("secret", r"(?<![\w+/-])(?:(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{12,}+|[A-Z]{16,}+\b)=*+", _SECRET_WORDS, None, 0.3,
+         rf"{_SECRET_WORDS}\W*$"),
 )
 KINDS = BASE_KINDS + MORE_KINDS
 

@@ -35,11 +35,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
                         (F.col("repeats") * F.col("size")).cast("long").alias("taken"))
 
 
+def _spans_of_kind(number: int) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == number)).cast("long")
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     base = F.filter("spans", lambda s: s["kind"] < len(pii.BASE_KINDS))
-    counts = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k.name}")
-              for i, k in enumerate(pii.BASE_KINDS)]
+    counts = [_spans_of_kind(i).alias(f"n_{kind.name}") for i, kind in enumerate(pii.BASE_KINDS)]
     found = pii.find_spans(_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", *counts, F.sha2(pii.describe(base), 256).alias("base_sha256"),
                         pii.describe(F.col("spans")).alias("spans"))
