@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.llm import embedding_dedup, language, mixing, near_dedup, packing, pii, token_store, topk, toxicity, url_rules
+from carepath.llm import decontamination, embedding_dedup, language, mixing, near_dedup, packing, pii, token_store, topk, toxicity, url_rules
 from carepath.llm.vectors import usable
 from carepath.session import new_run_dir
 
@@ -110,3 +110,11 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates of every document, and the one kept of each."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents").select("doc_id", "text")).drop("row")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document are copied from a benchmark, and from how many of its items."""
+    found = decontamination.find_passages(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
+    names = F.array_join(F.array_sort(F.transform("found.items", lambda item: item.cast("string"))), ",")
+    return found.select("doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
+                        F.sha2(names, 256).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"))
