@@ -38,22 +38,23 @@ SPAN = RUN ** LEVELS
 WAY = "top binary, ways array<array<struct<before:binary,after:binary>>>"
 
 CLIMB = """
-WITH RECURSIVE climb (row, leaf, subroot, proof, folded, parent, reached) AS (
-  SELECT row, leaf, CAST(NULL AS BINARY), {siblings}, {folded}, parent, leaf FROM (SELECT *, claimed AS own FROM {{leaves}})
+WITH RECURSIVE climb (row, leaf, subroot, root, proof, folded, parent) AS (
+  SELECT row, leaf, CAST(NULL AS BINARY), CAST(NULL AS BINARY), {siblings}, {folded}, parent
+  FROM (SELECT *, claimed AS own FROM {{leaves}})
   UNION ALL
-  SELECT row, leaf, subroot, concat(proof, {siblings}), {folded}, parent, reached
-  FROM (SELECT c.row, c.leaf, coalesce(c.subroot, n.subroot) AS subroot, c.proof, c.folded AS own, n.way, n.parent,
-               n.digest AS reached
+  SELECT row, leaf, subroot, root, concat(proof, {siblings}), {folded}, parent
+  FROM (SELECT c.row, c.leaf, coalesce(c.subroot, n.subroot) AS subroot, n.root, c.proof, c.folded AS own, n.way, n.parent
         FROM climb c JOIN {{nodes}} n ON c.parent = n.node)
 )
-SELECT row, leaf, subroot, reached AS root, proof, folded FROM climb WHERE parent IS NULL
+SELECT row, leaf, subroot, root, proof, folded FROM climb WHERE parent IS NULL
 """.format(siblings="aggregate(way, X'', (all, s) -> concat(all, s.before, s.after))",
            folded="aggregate(way, own, (d, s) -> unhex(sha2(lower(hex(concat(s.before, d, s.after))), 256)))")
 
 
 @dataclass
 class Manifest:
-    """``leaves``: row, leaf, claimed, way, parent; ``nodes``: node, digest, subroot, way, parent."""
+    """``leaves``: row, leaf, claimed, way, parent; ``nodes``: node, digest, way, parent,
+    ``subroot`` for nodes that are one, and ``root`` for those below the root, which have no parent."""
 
     leaves: DataFrame
     nodes: DataFrame
@@ -121,11 +122,13 @@ def build_manifest(rows: DataFrame) -> Manifest:
     (own, *above), subroots = _linked(numbered(leaves, "tree", ["order", "digest"]).drop("order"), "group")
     subroots = subroots.select(F.lit("").alias("all"), "tree", "digest", "item")
     top, root = _linked(numbered(subroots, "all", ["tree"]).select(F.col("all").alias("tree"), "at", "n", "digest", "item"), "all")
-    none = F.lit(None).cast("binary")
-    nodes = [level.withColumn("subroot", none) for level in above]
-    nodes += [level.withColumn("subroot", F.col("digest") if i == 0 else none) for i, level in enumerate(top)]
-    nodes.append(root.select("item", "digest", F.array().cast(top[0].schema["way"].dataType).alias("way"),
-                             F.lit(None).cast("string").alias("parent"), none.alias("subroot")))
+    none, highest = F.lit(None).cast("binary"), root.first()
+    nodes = [level.withColumns({"subroot": none, "root": none}) for level in above]
+    for i, level in enumerate(top):
+        last = i == len(top) - 1
+        nodes.append(level.withColumns({
+            "subroot": F.col("digest") if i == 0 else none, "root": F.lit(highest and bytes(highest["digest"])).cast("binary") if last else none,
+            "parent": F.lit(None).cast("string") if last else F.col("parent")}))
     every = nodes[0]
     for level in nodes[1:]:
         every = every.unionByName(level)
