@@ -3,14 +3,40 @@
 from __future__ import annotations
 
 import functools
+import json
 import re
 
 import numpy as np
+import regex
 
-REMEMBERED = 1_000_000   # words a worker keeps
+REMEMBERED = 200_000     # words a worker keeps, and as many pieces of words: about 60 MB
 LONGEST_REMEMBERED = 40  # characters
 SPACE_AFTER_SPACE = re.compile(r"\s ")
 WORD_START = re.compile(r"(?<=\S)(?= )")
+PLAIN = re.compile(r"[!-~¡-ÿ]+")  # characters that no normalizer changes but for their case
+# How a byte-level pre-tokenizer cuts text unless its file says otherwise.
+BYTE_LEVEL_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+@functools.cache
+def _byte_names() -> dict[int, int]:
+    """Byte-level vocabularies write a byte as its Latin-1 character if that is visible, else as one from 256 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: 256 + i for i, b in enumerate(hidden)}
+
+
+def _pieces_of(spec: dict) -> tuple[str, bool, str] | None:
+    """(pattern of pieces, whether case is dropped, what stands before a word) of the kinds of tokenizer known here."""
+    normal, cut = spec["normalizer"], spec["pre_tokenizer"]
+    if not normal and cut and cut["type"] == "ByteLevel" and cut["use_regex"] and not cut["add_prefix_space"]:
+        return BYTE_LEVEL_PIECES, False, " "
+    kinds = [[part["type"] for part in whole.get(name, ())] for whole, name in ((normal or {}, "normalizers"), (cut or {}, "pretokenizers"))]
+    if kinds == [["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]]:
+        split, level = cut["pretokenizers"]
+        if split["behavior"] == "Removed" and split["invert"] and not level["use_regex"] and not level["add_prefix_space"]:
+            return split["pattern"]["Regex"], True, ""
+    return None
 
 
 class Encoder(dict):
@@ -18,21 +44,51 @@ class Encoder(dict):
 
     Tokenizers never join what stands on both sides of a change from a
     non-space to a space, so a text's ids are those of its words, each with the
-    space before it.  The library encodes a word when it is first met; the
-    mapping from words (without that space) to ids is this dictionary.  The name
-    of a special token in a text gives that token's id, as by the library's default.
+    space before it.  This dictionary is the mapping from words (without that
+    space) to ids.  A word met first is cut into the pieces that the tokenizer
+    never joins either, such as letters and punctuation, which repeat far more often
+    than whole words; the library's model encodes each piece once.  Words of
+    unusual characters, and all those of other kinds of tokenizer, go through the whole library.
+    The name of a special token in a text gives that token's id, as by the library's default.
     """
 
     def __init__(self, tokenizer_file: str):
         super().__init__()
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        spec = json.loads(self._tokenizer.to_str())
+        self._special = re.compile("|".join(re.escape(token["content"]) for token in spec["added_tokens"]) or r"(?!)").search
+        pattern, self._lower, self._before = _pieces_of(spec) or (None, False, "")
+        self._cut = pattern and regex.compile(pattern).findall
+        self._model, self._pieces = self._tokenizer.model, {}
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
+    def _piece(self, piece: str) -> bytes:
+        ids = self._pieces.get(piece)
+        if ids is None:
+            named = piece.replace(" ", "Ġ") if piece.isascii() else piece.encode().decode("latin-1").translate(_byte_names())
+            ids = b"".join([token.id.to_bytes(4, "little") for token in self._model.tokenize(named)])
+            if len(piece) <= LONGEST_REMEMBERED and len(self._pieces) < REMEMBERED:
+                self._pieces[piece] = ids
+        return ids
+
+    def _word(self, word: str) -> bytes:
+        if not self._cut or not PLAIN.fullmatch(word):
+            return self._encode(" " + word)
+        own = word.lower() if self._lower else word
+        if own.isalpha():
+            return self._piece(self._before + own)
+        if self._special(word):
+            return self._encode(" " + word)
+        word = own
+        if word[-1] in ".,;:!?" and word[:-1].isalpha():
+            return self._piece(self._before + word[:-1]) + self._piece(word[-1])
+        return b"".join(map(self._piece, self._cut(self._before + word)))
+
     def __missing__(self, word: str) -> bytes:
-        ids = self._encode(" " + word)
+        ids = self._word(word)
         if len(word) <= LONGEST_REMEMBERED and len(self) < REMEMBERED:
             self[word] = ids
         return ids

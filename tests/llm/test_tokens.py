@@ -1,5 +1,6 @@
 """Token stores and packing, against the tokenizers library itself."""
 
+import random
 import zlib
 
 import numpy as np
@@ -76,3 +77,14 @@ def test_two_pieces_replace_the_shortest():
     plan = packing.plan_sequences({6: 1, 3: 1, 2: 2}, 10)
     first = sorted(length for length, _, sequence, _ in plan.tolist() if sequence == 0)
     assert first == [2, 2, 6]
+
+
+def test_random_texts_give_the_ids_of_the_library(word_tokenizer, byte_tokenizer):
+    draw = random.Random(6)
+    signs = [*"aAbBzZ019 .,'’!?-_<|>/\n\t\"éÉßñÿµªº²¼×÷İıŁŞΣς中あ \u0085­́​\U0001f600", " the", " THAT", "it's", "We'LL", "'S ", "  "]
+    for path in (word_tokenizer, byte_tokenizer):
+        library = Tokenizer.from_file(path)
+        for _ in range(3000):
+            text = "".join(draw.choices(signs, k=draw.randrange(1, 30)))
+            ids = library.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(encoder(path).encode(text), "<u4").tolist() == ids, repr(text)
