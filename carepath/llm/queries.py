@@ -101,7 +101,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic every document is, learned from four fifths of the labelled ones."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.filter(~held_out()).join(labels, "doc_id").select("text", "toxic"))
+    model = toxicity.fit_by_id(docs.filter(~held_out()), labels)
     return toxicity.score_texts(docs, model).select(
         "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

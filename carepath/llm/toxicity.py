@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepath.llm import gru
-from carepath.llm.sampling import sample_texts
+from carepath.llm.sampling import sample_by_id, sample_texts
 from carepath.llm.subwords import SPACE, _letters, codes, mixed
 
 WINDOW, STRIDE = 32, 16    # words
@@ -242,7 +242,15 @@ def train(texts: list[list[str]], toxic: np.ndarray, epochs: int = 12, batch: in
 
 def fit(labelled: DataFrame, sample: int = 1500, seed: int = 3) -> ToxicityModel:
     """Train on about ``sample`` different whole texts of either value of ``toxic`` (0 or 1)."""
-    picked = sample_texts(labelled.filter("toxic in (0, 1)"), "toxic", sample, seed, TRAIN_CHARACTERS)
+    return _fitted(sample_texts(labelled.filter("toxic in (0, 1)"), "toxic", sample, seed, TRAIN_CHARACTERS), seed)
+
+
+def fit_by_id(docs: DataFrame, labels: DataFrame, sample: int = 1500, seed: int = 3) -> ToxicityModel:
+    """The same for a table of ``doc_id`` and ``text`` and one of ``doc_id`` and ``toxic``."""
+    return _fitted(sample_by_id(docs, labels.filter("toxic in (0, 1)"), "toxic", sample, seed, TRAIN_CHARACTERS), seed)
+
+
+def _fitted(picked: DataFrame, seed: int) -> ToxicityModel:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

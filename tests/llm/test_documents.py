@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carepath.llm import language, mixing, near_dedup, pii, toxicity, url_rules
+from carepath.llm.sampling import sample_by_id, sample_texts
 
 DOCS = "doc_id long, text string, source string, size string"
 
@@ -163,3 +164,12 @@ def test_copies_of_a_text_are_learned_from_once(spark, monkeypatch):
     for seed in range(4):
         for texts, labels in (toxicity.fit(docs, 200, seed), language.fit(docs, 400, seed)):
             assert all(150 < labels.count(value) < 250 for value in set(labels)) and len(set(labels)) == 2
+
+
+def test_texts_and_labels_of_two_tables_give_the_same_sample(spark):
+    rows = [(i, f"text {i % 700}", i % 2) for i in range(1000)] + [(None, "lost", 1), (2000, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    for sample in (50, 10_000):
+        one = sample_texts(docs.filter("doc_id is not null"), "toxic", sample, 3)
+        other = sample_by_id(docs.drop("toxic"), docs.drop("text"), "toxic", sample, 3)
+        assert sorted(map(str, one.collect())) == sorted(map(str, other.collect()))
