@@ -17,10 +17,10 @@ from carepath.plans import analytics as an
 from carepath.plans import audits as au
 from carepath.plans import extracts as ex
 from carepath.plans import families as fam
-from carepath.plans import ingest, ledgers, loads
+from carepath.plans import history, ingest, ledgers, loads
 from carepath.plans import reports as rp
 from carepath.session import new_run_dir, work_dir
-from carepath.sources.sinks import export_csv, publish, read_csv, stage_table, write_text, write_version
+from carepath.sources.sinks import export_csv, publish, read_csv, stage_table, staging, write_table, write_text, write_version
 from carepath.sources.tables import Tables
 
 
@@ -93,10 +93,10 @@ def telehealth_modifier_lines(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def encounter_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The extract, also written as CSV files with a header to the work area."""
-    extract = _encounter_extract(_tables(spark, source_dir))
-    export_csv(extract, f"{new_run_dir(spark, 'encounter_extract')}/csv")
-    return extract
+    """The extract, written as CSV files with a header to the work area and read back."""
+    extract, path = _encounter_extract(_tables(spark, source_dir)), f"{new_run_dir(spark, 'encounter_extract')}/csv"
+    export_csv(extract, path)
+    return read_csv(spark, path, extract.schema)
 
 
 def visit_priority_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -395,7 +395,25 @@ def upsert_encounter_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrival_count_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return au.arrival_count_drift(t, ARRIVAL_DAY1, ARRIVAL_DAY2)
+    with staging(spark, "arrival_count_drift") as stage:
+        counts = history.arrival_count_drift(t.encounters, t.clinic_groups, t.fqhc_sites, t.rules, ARRIVAL_DAY1, ARRIVAL_DAY2, stage)
+        return write_table(counts, f"{new_run_dir(spark, 'arrival_counts')}/table")
+
+
+def encounter_extract_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every state of the encounter extract as rows arrived; ``history.extract_at`` gives any past day's."""
+    t = _tables(spark, source_dir)
+    return history.encounter_extract_history(t.encounters, t.charge_lines, t.clinic_groups, t.fqhc_sites, t.rules)
+
+
+def refresh_export_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the encounter extract by month as of the first day, then bring it to the second."""
+    root = f"{new_run_dir(spark, 'encounter_months')}/export"
+    with staging(spark, "refresh_export_months") as stage:
+        states = stage(encounter_extract_history(spark, source_dir), "history")
+        history.refresh_months(states, root, None, ARRIVAL_DAY1)
+        months = history.refresh_months(states, root, ARRIVAL_DAY1, ARRIVAL_DAY2)
+        return write_table(months, f"{new_run_dir(spark, 'refreshed_months')}/table")
 
 
 # The two daily cutoffs compared by default: the runs of consecutive days.

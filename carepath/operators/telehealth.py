@@ -54,6 +54,14 @@ def account_telehealth_flags(charge_lines: DataFrame, rules: Rules,
                  F.bool_or(proc).alias("by_procedure")))
 
 
+def telehealth_since(charge_lines: DataFrame, rules: Rules) -> DataFrame:
+    """When each account's first telehealth line of either kind arrived: ``modifier_since``, ``procedure_since``."""
+    mod, proc = modifier_test(rules), procedure_test(rules)
+    return (charge_lines.filter(F.col("account_id").isNotNull() & (mod | proc)).groupBy("account_id")
+            .agg(F.min(F.when(mod, F.col("loaded_at"))).alias("modifier_since"),
+                 F.min(F.when(proc, F.col("loaded_at"))).alias("procedure_since")))
+
+
 def attach_billing_flags(df: DataFrame, flags: DataFrame, key: str = "account_id",
                          modifier_name: str = "telehealth_modifier",
                          procedure_name: str = "telehealth_procedure") -> DataFrame:

@@ -209,40 +209,3 @@ def stage_counts(stages: dict[str, DataFrame], account_cols: dict[str, str] | No
                             F.count_distinct(acct).alias("accounts"))
                      .select(F.lit(name).alias("stage"), "rows", "accounts"))
     return reduce(DataFrame.unionByName, parts)
-
-
-def arrival_count_drift(tables, day1: str, day2: str) -> DataFrame:
-    """Stage sizes over rows that had arrived by each of two cutoffs.
-
-    ``tables`` gives the inputs; encounters and charge lines are cut at
-    ``loaded_at <= day``; lookups and rules are used whole.  Returns
-    (stage, rows_day1, rows_day2, added).
-    """
-    from carepath.operators.histograms import distinct_count_per_key
-    from carepath.operators.telehealth import account_telehealth_flags
-    from carepath.plans import extracts as ex
-
-    rules = tables.rules
-
-    def counts(day: str, label: str) -> DataFrame:
-        cut = F.lit(day).cast("timestamp_ntz")
-        enc = tables.encounters.filter(F.col("loaded_at") <= cut)
-        lines = tables.charge_lines.filter(F.col("loaded_at") <= cut)
-        extract = ex.encounter_extract(enc, tables.clinic_groups, tables.fqhc_sites,
-                                       account_telehealth_flags(lines, rules), rules)
-        completed = enc.filter(F.col("appt_status_code").isin(list(rules.completed_status))
-                               & F.col("account_id").isNotNull())
-        per_account = distinct_count_per_key(completed, "account_id", "encounter_id")
-        parts = [
-            ex.in_period_encounters(enc, rules).agg(F.count(F.lit(1)).alias(label))
-            .select(F.lit("in_period_encounters").alias("stage"), label),
-            extract.agg(F.count(F.lit(1)).alias(label))
-            .select(F.lit("encounter_extract").alias("stage"), label),
-            per_account.filter(F.col("c") >= 1).agg(F.count(F.lit(1)).alias(label))
-            .select(F.lit("encounters_per_account_accounts").alias("stage"), label),
-        ]
-        return reduce(DataFrame.unionByName, parts)
-
-    joined = counts(day1, "rows_day1").join(counts(day2, "rows_day2"), "stage")
-    return joined.select("stage", "rows_day1", "rows_day2",
-                         (F.col("rows_day2") - F.col("rows_day1")).alias("added"))

@@ -8,7 +8,7 @@ prioritized row, with parsed labels, calendar fields and billing flags.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepath.functions.calendar import (calendar_year, fiscal_month, fiscal_year,
@@ -41,6 +41,16 @@ def in_period_encounters(encounters: DataFrame, rules: Rules) -> DataFrame:
                                        rules.period_end))
 
 
+def encounter_extract_columns(rules: Rules, type_code: bool = False) -> list[str | Column]:
+    """The extract's columns in order, over rows that carry both billing flags."""
+    return ["account_id", "encounter_id", "admit_ts", "payor_id", "payor_name", "dept_id", "dept_name",
+            *["enc_type_code"] * type_code, "enc_type", "visit_type_id", "visit_type_name",
+            "site_name", "clinic_group", "service_line", *calendar_columns("admit_ts", rules), "appt_status_code", "appt_status",
+            yes_no(F.col("visit_type_id").isin(list(rules.telehealth_visit_types))).alias("telehealth_visit"),
+            "telehealth_modifier", "telehealth_procedure",
+            yes_no(F.col("enc_type_code").isin(list(rules.telehealth_enc_types)), None).alias("telehealth_encounter")]
+
+
 def encounter_extract(encounters: DataFrame, clinic_groups: DataFrame,
                       fqhc_sites: DataFrame, account_flags: DataFrame,
                       rules: Rules) -> DataFrame:
@@ -56,18 +66,7 @@ def encounter_extract(encounters: DataFrame, clinic_groups: DataFrame,
     rows = attach_department_lookups(rows, clinic_groups=clinic_groups,
                                      fqhc_sites=fqhc_sites)
     rows = rows.select(*ENCOUNTER_EXTRACT_KEYS).distinct()
-    rows = attach_billing_flags(rows, account_flags)
-    return rows.select(
-        "account_id", "encounter_id", "admit_ts", "payor_id", "payor_name",
-        "dept_id", "dept_name", "enc_type", "visit_type_id", "visit_type_name",
-        "site_name", "clinic_group", "service_line",
-        *calendar_columns("admit_ts", rules),
-        "appt_status_code", "appt_status",
-        yes_no(F.col("visit_type_id").isin(list(rules.telehealth_visit_types)))
-        .alias("telehealth_visit"),
-        "telehealth_modifier", "telehealth_procedure",
-        yes_no(F.col("enc_type_code").isin(list(rules.telehealth_enc_types)), None)
-        .alias("telehealth_encounter"))
+    return attach_billing_flags(rows, account_flags).select(*encounter_extract_columns(rules))
 
 
 def period_accounts(accounts: DataFrame, rules: Rules) -> DataFrame:

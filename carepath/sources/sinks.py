@@ -11,12 +11,16 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carepath.session import new_run_dir
+
 # CSV options that keep text exactly: quotes, commas, padding and newlines survive.
 CSV_WRITE = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
              "ignoreTrailingWhiteSpace": "false"}
@@ -84,6 +88,44 @@ def current_version(spark: SparkSession, root: str) -> str:
     return f"{root}/versions/{records.agg(F.max_by('version', 'written_ns')).first()[0]}"
 
 
+def write_partitions(df: DataFrame, root: str, by: str) -> None:
+    """Replace those partitions of the output ``root`` that ``df`` has rows for; the files of all others stay.
+
+    They are written whole as a new version, and a record per partition then names it.
+    """
+    version = uuid.uuid4().hex
+    path = f"{root}/versions/{version}"
+    df.hint("rebalance", by).write.mode("errorifexists").partitionBy(by).parquet(path)
+    written = df.sparkSession.read.parquet(path).select(F.col(by).cast("string").alias("part")).distinct()
+    records = written.select("part", F.lit(version).alias("version"), F.lit(time.time_ns()).alias("written_ns"))
+    records.coalesce(1).write.mode("append").parquet(f"{root}/current")
+
+
+def read_partitions(spark: SparkSession, root: str, by: str) -> DataFrame:
+    """The present rows of an output of :func:`write_partitions`, with the partition's column last."""
+    records = spark.read.schema(f"part string, {VERSION_RECORD}").parquet(f"{root}/current")
+    current = records.groupBy("part").agg(F.max_by("version", "written_ns").alias("version"))
+    parts = current.groupBy("version").agg(F.collect_list("part").alias("parts")).collect()
+    tables = [spark.read.parquet(f"{root}/versions/{r['version']}").filter(F.col(by).cast("string").isin(r["parts"])) for r in parts]
+    return reduce(DataFrame.unionByName, tables)
+
+
+@contextmanager
+def staging(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Intermediate tables that last as long as a ``with`` block.
+
+    The block gets a function that writes a DataFrame under a name and returns it
+    read back.  The folder is new, and goes with all tables at the end, also
+    after a failure; so what the block computes from them must be written elsewhere within it.
+    """
+    folder = new_run_dir(spark, name)
+    try:
+        yield lambda df, table: write_table(df, f"{folder}/{table}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def clean_text_files(spark: SparkSession, in_path: str, out_path: str) -> DataFrame:
     """Remove every quote from each line of text files into the new folder ``out_path``.
 
