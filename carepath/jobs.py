@@ -20,6 +20,7 @@ from carepath.plans import families as fam
 from carepath.plans import history, ingest, ledgers, loads
 from carepath.plans import reports as rp
 from carepath.session import new_run_dir, work_dir
+from carepath.sources.arranged import arrange_tables, table_sizes
 from carepath.sources.sinks import export_csv, publish, read_csv, stage_table, staging, write_table, write_text, write_version
 from carepath.sources.tables import Tables
 
@@ -87,6 +88,17 @@ def _payment_extract(t: Tables) -> DataFrame:
                               _flags(t), t.rules, best_scores=prio.best_scores(scored))
 
 
+def extracts_of(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """Both extracts (encounters, payments) over tables from anywhere, such as ``arrange_tables``."""
+    return _encounter_extract(tables), _payment_extract(tables)
+
+
+def arranged_table_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrange the large tables by month and account, and count their rows, accounts and months."""
+    run = new_run_dir(spark, "arranged")
+    return table_sizes(arrange_tables(_tables(spark, source_dir), run, run.rsplit("/", 1)[-1].replace("-", "_")))
+
+
 def telehealth_modifier_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return th.telehealth_modifier_lines(t.charge_lines, t.rules)

@@ -19,6 +19,7 @@ from carepath.operators.lookups import attach_department_lookups
 from carepath.operators.priority import attach_best_score
 from carepath.operators.telehealth import attach_billing_flags, yes_no
 from carepath.rules import Rules
+from carepath.sources.arranged import MONTH
 
 ENCOUNTER_EXTRACT_KEYS = [
     "account_id", "encounter_id", "admit_ts", "payor_id", "payor_name", "dept_id",
@@ -35,10 +36,17 @@ def calendar_columns(ts: str, rules: Rules) -> list:
             fiscal_month(c, rules.fiscal_start_month).alias("fiscal_month")]
 
 
+def admitted_in_period(df: DataFrame, rules: Rules) -> DataFrame:
+    """Rows admitted in the reporting period; a table kept by admission month is read for its months only."""
+    rows = df.filter(in_period(F.col("admit_ts"), rules.period_start, rules.period_end))
+    if MONTH in df.columns:
+        rows = rows.filter(F.col(MONTH).between(rules.period_start.replace(day=1), rules.period_end.replace(day=1)))
+    return rows.drop(MONTH)
+
+
 def in_period_encounters(encounters: DataFrame, rules: Rules) -> DataFrame:
     """Encounter rows admitted in the reporting period, any status."""
-    return encounters.filter(in_period(F.col("admit_ts"), rules.period_start,
-                                       rules.period_end))
+    return admitted_in_period(encounters, rules)
 
 
 def encounter_extract_columns(rules: Rules, type_code: bool = False) -> list[str | Column]:
@@ -72,9 +80,8 @@ def encounter_extract(encounters: DataFrame, clinic_groups: DataFrame,
 def period_accounts(accounts: DataFrame, rules: Rules) -> DataFrame:
     """Account headers of valid patients admitted in the period; all columns."""
     valid = sorted({v.rstrip(" ").upper() for v in rules.valid_patient})
-    return accounts.filter(
+    return admitted_in_period(accounts, rules).filter(
         F.col("account_id").isNotNull()
-        & in_period(F.col("admit_ts"), rules.period_start, rules.period_end)
         & normalized(F.col("is_valid_patient")).isin(valid))
 
 
@@ -131,10 +138,15 @@ def payment_extract(period: DataFrame, prioritized: DataFrame, account_flags: Da
         (period["account_id"] == enc["enc_account_id"])
         & (period["primary_encounter_id"] == enc["encounter_id"]),
         "left")
+    # A matched encounter has the header's account, so all joins can use that one key.
+    of_encounter = []
     if best_scores is not None:
-        joined = attach_best_score(joined, best_scores, key="enc_account_id")
-    flag_key = "account_id" if flags_from_header else "enc_account_id"
-    joined = attach_billing_flags(joined, account_flags, key=flag_key)
+        joined = attach_best_score(joined, best_scores)
+        of_encounter.append("top_priority")
+    joined = attach_billing_flags(joined, account_flags)
+    if not flags_from_header:
+        of_encounter += ["telehealth_modifier", "telehealth_procedure"]
+    joined = joined.withColumns({c: F.when(F.col("enc_account_id").isNotNull(), F.col(c)) for c in of_encounter})
     labels = []
     for i in range(1, 5):
         labels += [braced_id(F.col(f"payor{i}"), strict_labels).alias(f"payor{i}_id"),

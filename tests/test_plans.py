@@ -9,6 +9,7 @@ import io
 import pytest
 
 from carepath import jobs
+from carepath.sources.tables import Tables
 from support import data_dir
 
 PLAIN_JOBS = [
@@ -36,7 +37,7 @@ def test_no_python_and_no_cartesian(spark, name):
 
 
 def test_extract_filters_and_columns_reach_the_scan(spark):
-    text = plan_text(jobs.encounter_extract(spark, data_dir("sf0.001")))
+    text = plan_text(jobs.extracts_of(Tables(spark, data_dir("sf0.001")))[0])
     scan = [block for block in text.split("\n\n") if "encounters.parquet" in block][0]
     assert "GreaterThanOrEqual(admit_ts" in scan and "LessThanOrEqual(admit_ts" in scan
     assert "IsNotNull(visit_type_id)" in scan
