@@ -459,7 +459,9 @@ def approx_top_visit_types(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def review_sample_by_clinic_group(spark: SparkSession, source_dir: str) -> DataFrame:
-    return an.review_sample_by_clinic_group(_payment_extract(_tables(spark, source_dir)))
+    with staging(spark, "review_sample") as stage:
+        rows = stage(_payment_extract(_tables(spark, source_dir)).select("account_id", "primary_encounter_id", "clinic_group"), "rows")
+        return write_table(an.review_sample_by_clinic_group(rows), f"{new_run_dir(spark, 'drawn_sample')}/table")
 
 
 def bad_debt_risk(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,14 +127,40 @@ def staging(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame, str
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def write_text_files(lines: DataFrame, path: str, names: list[str]) -> None:
+    """Write ``value`` to the new folder ``path``, one text file per ``file`` in ``names``, in the order of ``at``.
+
+    One task writes a file line by line.  A name without lines gives an empty file.
+    """
+    parts = f"{path}/_parts"
+    (lines.repartition("file").sortWithinPartitions("file", "at").select("file", "value")
+     .write.mode("errorifexists").partitionBy("file").text(parts))
+    hadoop = lines.sparkSession._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(path).getFileSystem(lines.sparkSession._jsc.hadoopConfiguration())
+    written = {unquote(d.getPath().getName().removeprefix("file=")): d.getPath() for d in fs.listStatus(hadoop.Path(parts)) if d.isDirectory()}
+    for name in names:
+        if name in written:
+            part, = [f.getPath() for f in fs.listStatus(written[name]) if f.getPath().getName().startswith("part-")]
+            fs.rename(part, hadoop.Path(hadoop.Path(path), name))
+        else:
+            fs.create(hadoop.Path(hadoop.Path(path), name)).close()
+    fs.delete(hadoop.Path(parts), True)
+
+
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """``value`` of every line of text files, with its ``file`` and ``at``, which orders the lines of a file."""
+    at = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return spark.read.text(path).select("value", name.alias("file"), at.alias("at"))
+
+
 def clean_text_files(spark: SparkSession, in_path: str, out_path: str) -> DataFrame:
-    """Remove every quote from each line of text files into the new folder ``out_path``.
+    """Remove every quote from text files: the new folder ``out_path`` gets a file of the same name for each.
 
-    Lines are read and cleaned in parallel, file by file; the line order
-    of a single-file input is not promised in the output folder.
+    Returns the cleaned lines as ``read_text_files`` finds them.  With :func:`publish`, a
+    run takes the place of the one before.
     """
     from carepath.functions.text import strip_quotes
-    lines = spark.read.text(in_path)
-    cleaned = lines.select(strip_quotes(F.col("value")).alias("value"))
-    write_text(cleaned, out_path)
-    return spark.read.text(out_path)
+    lines = read_text_files(spark, in_path).withColumn("value", strip_quotes(F.col("value")))
+    write_text_files(lines, out_path, [unquote(f.rsplit("/", 1)[-1]) for f in lines.inputFiles()])
+    return read_text_files(spark, out_path)

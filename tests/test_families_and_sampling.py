@@ -196,3 +196,11 @@ def test_top_visit_types_thresholds(spark):
             assert abs(got[key] - n) <= 0.001 * total
         if n < 0.005 * total:
             assert key not in got
+
+
+def test_equal_rows_are_drawn_one_by_one(spark):
+    df = spark.createDataFrame([(i // 10, "a") for i in range(400)], "id int, g string")
+    picked = [[r["id"] for r in stratified_sample(df, "g", 20, seed=seed).collect()] for seed in range(8)]
+    assert all(len(ids) == 20 for ids in picked)
+    # Ten copies each: drawn together, 20 rows would have two different ids.
+    assert all(len(set(ids)) >= 8 for ids in picked)

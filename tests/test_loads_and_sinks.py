@@ -188,3 +188,21 @@ def test_lookup_csv_reader(spark):
     path = _fresh(spark, "lookup")
     export_csv(groups, path)
     assert _rows(read_lookup_csv(spark, path, "clinic_groups")) == _rows(groups)
+
+
+def test_every_text_file_is_cleaned_into_its_own(spark, tmp_path):
+    from carepath.sources.sinks import clean_text_files, current_version, publish
+    # Made-up typed list lines for the test.
+    files = {"a list.txt": "'1',\"2\"\n\n  3 '\n", "b.txt": "".join(f"'{i}'\n" for i in range(5000)), "empty.txt": ""}
+    (tmp_path / "in").mkdir()
+    for name, text in files.items():
+        (tmp_path / "in" / name).write_text(text)
+    (tmp_path / "less").mkdir()
+    (tmp_path / "less" / "b.txt").write_text("'b'\n")
+    root = _fresh(spark, "cleaned")
+    for source, expected in (("in", files), ("less", {"b.txt": "b\n"})):
+        publish(spark, root, lambda path, source=source: clean_text_files(spark, str(tmp_path / source), path))
+        import pathlib
+        found = pathlib.Path(current_version(spark, root).removeprefix("file:"))
+        assert {p.name: p.read_text() for p in found.iterdir() if not p.name.startswith((".", "_"))} == {
+            name: text.replace("'", "").replace('"', "") for name, text in expected.items()}
