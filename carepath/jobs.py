@@ -9,6 +9,8 @@ return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carepath.operators import priority as prio
@@ -172,8 +174,15 @@ def combined_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     return au.combined_extract(_encounter_extract(t), ex.period_accounts(t.accounts, t.rules))
 
 
+def _payment_report(spark: SparkSession, source_dir: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A report that reads the payment extract several times, from one staged copy."""
+    with staging(spark, "payment_report") as stage:
+        payments = stage(_payment_extract(_tables(spark, source_dir)), "payments")
+        return write_table(report(payments), f"{new_run_dir(spark, 'report')}/table")
+
+
 def payment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return au.payment_summary(_payment_extract(_tables(spark, source_dir)))
+    return _payment_report(spark, source_dir, au.payment_summary)
 
 
 def encounter_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -241,11 +250,20 @@ def visit_tier_mix_by_clinic_group(spark: SparkSession, source_dir: str) -> Data
 
 
 def revenue_by_payor_fiscal_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.revenue_by_payor_fiscal_year(_payment_extract(_tables(spark, source_dir)))
+    return _payment_report(spark, source_dir, rp.revenue_by_payor_fiscal_year)
 
 
 def payor_revenue_by_service_line(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.payor_revenue_by_service_line(_payment_extract(_tables(spark, source_dir)))
+    return _payment_report(spark, source_dir, rp.payor_revenue_by_service_line)
+
+
+def dashboard_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The drill-down as CSV for the dashboard, read back."""
+    t, path = _tables(spark, source_dir), f"{new_run_dir(spark, 'dashboard_drilldown')}/csv"
+    with staging(spark, "drilldown") as stage:
+        counts = rp.dashboard_drilldown(t.encounters, t.clinic_groups, t.accounts, t.rules, stage)
+        export_csv(counts, path)
+        return read_csv(spark, path, counts.schema)
 
 
 def collection_rate_by_fin_class(spark: SparkSession, source_dir: str) -> DataFrame:

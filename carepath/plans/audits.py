@@ -68,8 +68,18 @@ def duplicate_payment_keys(completed: DataFrame) -> DataFrame:
 
 
 def one_row_per_account(payment: DataFrame) -> DataFrame:
-    """The payment row of each account that comes first in row-key order."""
-    return first_row_per_key(payment, "account_id", ROW_ORDER)
+    """The payment row of each account that comes first in row-key order.
+
+    The nine key columns choose; whole rows are compared only for the few accounts with
+    several headers, whose rows tie on them.  ``payment`` is read more than once, so keep it staged.
+    """
+    key = F.struct(*ROW_ORDER)
+    best = payment.groupBy("account_id").agg(F.min(key).alias("__best"))
+    first = payment.withColumn("__key", key).join(best.withColumnRenamed("account_id", "__account"), (
+        F.col("account_id") == F.col("__account")) & (F.col("__key") == F.col("__best"))).select(*payment.columns)
+    several = first.groupBy("account_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("account_id")
+    tied = first_row_per_key(first.join(several, "account_id", "left_semi"), "account_id", ROW_ORDER)
+    return first.join(several, "account_id", "left_anti").unionByName(tied)
 
 
 def combined_extract(encounter_rows: DataFrame, period: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ from many tasks' partial results instead of landing whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -370,3 +373,32 @@ def unmatched_period_accounts(payment: DataFrame, encounters: DataFrame) -> Data
               .when(F.col("__same").isNull(), "other_account")
               .otherwise("not_prioritized"))
     return j.select("account_id", "primary_encounter_id", reason.alias("reason"))
+
+
+DRILLDOWN = ["fiscal_year", "service_line", "clinic_group", "dept_id"]
+
+
+def dashboard_drilldown(encounters: DataFrame, clinic_groups: DataFrame, accounts: DataFrame, rules: Rules,
+                        stage: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Distinct completed encounters, accounts and patients at every level from everything down to a department.
+
+    Each thing counted becomes a row of its own per level.  Repeats of it go in one grouping,
+    which tasks begin before the shuffle, and a second one counts; so the top level, which holds
+    everything, is spread over all tasks too.
+    """
+    groups = clinic_groups.select("dept_id", "clinic_group", F.upper(F.rtrim("service_line")).alias("service_line")).distinct()
+    visits = (encounters.filter(F.col("appt_status_code").isin(list(rules.completed_status)))
+              .filter("encounter_id is not null and admit_ts is not null")
+              .select(fiscal_year(F.col("admit_ts"), rules.fiscal_start_month).alias("fiscal_year"), "dept_id", "encounter_id", "account_id")
+              .distinct().join(groups, "dept_id", "left"))
+    visits = stage(visits, "visits")
+    of_account = visits.filter("account_id is not null").select(*DRILLDOWN, "account_id").distinct()
+    patients = accounts.filter("account_id is not null and patient_mrn is not null").select("account_id", "patient_mrn").distinct()
+    counted = {"encounters": visits.select(*DRILLDOWN, F.col("encounter_id").cast("string").alias("thing")),
+               "accounts": of_account.select(*DRILLDOWN, F.col("account_id").cast("string").alias("thing")),
+               "patients": of_account.join(patients, "account_id").select(*DRILLDOWN, F.col("patient_mrn").alias("thing"))}
+    things = reduce(DataFrame.unionByName, [df.distinct().withColumn("kind", F.lit(kind)) for kind, df in counted.items()])
+    levels = F.explode(F.sequence(F.lit(0), F.lit(len(DRILLDOWN)))).alias("level")
+    per_level = things.select(levels, "*").withColumns({c: F.when(F.col("level") > i, F.col(c)) for i, c in enumerate(DRILLDOWN)})
+    distinct = per_level.groupBy("level", *DRILLDOWN, "kind", "thing").agg(F.lit(1))
+    return distinct.groupBy("level", *DRILLDOWN).agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in counted])

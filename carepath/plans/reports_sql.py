@@ -275,3 +275,18 @@ SELECT """ + _FY.format(ts="admit_ts") + """ AS fiscal_year, count(*) AS visits,
        CAST(count(*) FILTER (WHERE days_since_previous <= 30) AS DOUBLE) / count(*) AS share
 FROM d GROUP BY ALL
 """
+
+DASHBOARD_DRILLDOWN_SQL = """
+WITH v AS (
+    SELECT year(e.admit_ts) + (month(e.admit_ts) >= 7)::INT AS fiscal_year, upper(rtrim(g.service_line, ' ')) AS service_line,
+           g.clinic_group, e.dept_id, e.encounter_id, e.account_id, a.patient_mrn
+    FROM encounters e LEFT JOIN clinic_groups g ON e.dept_id = g.dept_id LEFT JOIN accounts a ON e.account_id = a.account_id
+    WHERE e.appt_status_code = '2' AND e.encounter_id IS NOT NULL AND e.admit_ts IS NOT NULL
+)
+SELECT CASE grouping(fiscal_year, service_line, clinic_group, dept_id)
+            WHEN 15 THEN 0 WHEN 7 THEN 1 WHEN 3 THEN 2 WHEN 1 THEN 3 ELSE 4 END AS level,
+       CAST(fiscal_year AS INTEGER) AS fiscal_year, service_line, clinic_group, dept_id, count(DISTINCT encounter_id) AS encounters,
+       count(DISTINCT account_id) AS accounts, count(DISTINCT patient_mrn) AS patients
+FROM v GROUP BY GROUPING SETS ((), (fiscal_year), (fiscal_year, service_line), (fiscal_year, service_line, clinic_group),
+                               (fiscal_year, service_line, clinic_group, dept_id))
+"""
