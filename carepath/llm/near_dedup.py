@@ -44,6 +44,7 @@ BANDS, BAND_REGISTERS = 32, 6
 BLOCK_DOCS = 256             # documents compared with as many others in one task
 BLOCK_SHINGLES = 400_000
 COLUMNS = 8192               # shingles multiplied at a time
+SIGNED_TOGETHER = 1000       # documents whose signatures a worker holds at a time
 TIME_UNIT = float(1 << 32)   # times are whole numbers, so that sums are the same in any order
 
 SIGNED = "node long, doc_id long, same binary, size long, bands array<long>, elements binary"
@@ -97,7 +98,7 @@ def signature(hashes: np.ndarray, counts: np.ndarray, registers: int = BANDS * B
 
 
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in (part[i:i + SIGNED_TOGETHER] for part in batches for i in range(0, len(part), SIGNED_TOGETHER)):
         rows = []
         for node, doc_id, text in zip(batch["node"], batch["doc_id"], batch["text"], strict=True):
             hashes, counts = shingles(text)
