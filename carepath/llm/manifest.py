@@ -50,6 +50,14 @@ SELECT row, leaf, subroot, root, proof, folded FROM climb WHERE parent IS NULL
 """.format(siblings="aggregate(way, X'', (all, s) -> concat(all, s.before, s.after))",
            folded="aggregate(way, own, (d, s) -> unhex(sha2(lower(hex(concat(s.before, d, s.after))), 256)))")
 
+CLIMB_SETTINGS = {
+    # The climb returns a row per leaf and step.
+    "spark.sql.cteRecursionRowLimit": "-1",
+    # Spark deals rows out anew after each step.  In their present order, neighbours with
+    # most siblings in common stay close, which compression makes use of.
+    "spark.sql.execution.sortBeforeRepartition": "false",
+}
+
 
 @dataclass
 class Manifest:
@@ -123,12 +131,18 @@ def build_manifest(rows: DataFrame) -> Manifest:
     subroots = subroots.select(F.lit("").alias("all"), "tree", "digest", "item")
     top, root = _linked(numbered(subroots, "all", ["tree"]).select(F.col("all").alias("tree"), "at", "n", "digest", "item"), "all")
     none, highest = F.lit(None).cast("binary"), root.first()
-    nodes = [level.withColumns({"subroot": none, "root": none}) for level in above]
+    nodes = []
     for i, level in enumerate(top):
         last = i == len(top) - 1
         nodes.append(level.withColumns({
             "subroot": F.col("digest") if i == 0 else none, "root": F.lit(highest and bytes(highest["digest"])).cast("binary") if last else none,
             "parent": F.lit(None).cast("string") if last else F.col("parent")}))
+    if above:
+        # The rows below the subroots go on past them, which saves the climb a round over all leaves.
+        past = nodes[0].select(F.col("item").alias("parent"), F.col("way").alias("on"), F.col("parent").alias("next"), "subroot", "root")
+        nodes.append(above.pop().join(past, "parent").select(
+            "item", "digest", F.concat("way", "on").alias("way"), F.col("next").alias("parent"), "subroot", "root"))
+    nodes += [level.withColumns({"subroot": none, "root": none}) for level in above]
     every = nodes[0]
     for level in nodes[1:]:
         every = every.unionByName(level)
@@ -140,10 +154,11 @@ def check_rows(manifest: Manifest) -> DataFrame:
     """``row``, ``leaf``, ``subroot``, ``root``, ``proof`` (all siblings on the way, joined) and
     ``folded``, the root that follows from the claimed digest, for every leaf."""
     spark = manifest.leaves.sparkSession
-    limit = "spark.sql.cteRecursionRowLimit"
-    before = spark.conf.get(limit)
-    spark.conf.set(limit, "-1")  # the climb returns a row per leaf and level
+    before = {name: spark.conf.get(name) for name in CLIMB_SETTINGS}
+    for name, value in CLIMB_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         return staged(spark.sql(CLIMB, leaves=manifest.leaves, nodes=manifest.nodes), "manifest_checked")
     finally:
-        spark.conf.set(limit, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
