@@ -36,7 +36,7 @@ class ArrangedTables(Tables):
         return self.spark.table(f"{self.prefix}_{name}") if name in LARGE else super()._read(name)
 
 
-def arrange_tables(tables: Tables, root: str, prefix: str, buckets: int = 32) -> ArrangedTables:
+def arrange_tables(tables: Tables, root: str, prefix: str, buckets: int = 8) -> ArrangedTables:
     """Write the large tables below the new folder ``root`` as catalog tables ``<prefix>_<name>``.
 
     Choose ``buckets`` so that one account group of the largest table has a few hundred MB.
