@@ -41,9 +41,14 @@ def month_start(ts: Column) -> Column:
     return F.trunc(F.to_date(ts), "month")
 
 
+def moment(at: dt.datetime) -> Column:
+    """A point in time as a time-zone-free timestamp."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def day_start(day: dt.date) -> Column:
     """Midnight at the start of ``day`` as a time-zone-free timestamp."""
-    return F.lit(day.isoformat() + " 00:00:00").cast("timestamp_ntz")
+    return moment(dt.datetime(day.year, day.month, day.day))
 
 
 def in_period(ts: Column, start: dt.date, end: dt.date,

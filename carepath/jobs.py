@@ -417,10 +417,10 @@ def clinic_group_history(spark: SparkSession, source_dir: str) -> DataFrame:
         t.clinic_groups, t.clinic_group_updates, output_root(spark, "clinic_group_history"))
 
 
-def upsert_encounter_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+def upsert_encounter_batches(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Bring the curated encounters in ``root`` up to date; without it, a new table is filled."""
     t = _tables(spark, source_dir)
-    return loads.upsert_encounter_batches(t.encounters, _out(spark, "upsert_encounter_batches"),
-                                          unit="year")
+    return loads.upsert_encounter_batches(t.encounters, root or _out(spark, "upsert_encounter_batches"), months=12)
 
 
 def arrival_count_drift(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,150 +1,52 @@
-"""Incremental merge of arriving rows into a curated Parquet table.
+"""Tables that grow batch by batch and hold every row once.
 
-A :class:`MergeStore` keeps rows unique on key columns.  Each numbered
-batch adds only rows whose key is not stored yet.  Every attempt at a batch
-appends its rows under its own ``attempt`` partition, and a progress record
-naming the batch and the attempt is written after them, so:
-
-* a restart resumes after the last batch with a progress record;
-* a batch retried after a failure writes a new attempt; the failed one is
-  never read, and nothing already written is replaced or removed;
-* a committed batch offered again changes nothing.
-
-Readers see committed attempts only.  The store lives in a folder under the
-session's shared work area, so any executor can read it after a restart.
+A batch adds only rows that the table lacks.  One that is offered again after a
+stop, whether it was written whole, in part or not at all, therefore adds just
+what is missing; nothing written is replaced, and readers need only the table.
 """
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
-class MergeStore:
-    def __init__(self, spark: SparkSession, root: str, keys: list[str],
-                 earliest: str | None = None, prune: tuple[str, object] | None = None):
-        """``keys`` identify a row; ``earliest`` names a column of which the
-        smallest value is kept among repeats within a batch; ``prune`` is an
-        optional (name, Column) partition derived from the keys, which lets
-        the anti-join skip partitions a batch cannot touch."""
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = keys
-        self.earliest = earliest
-        self.prune = prune
-        self.data_path = f"{self.root}/data"
-        self.progress_path = f"{self.root}/_progress"
-
-    # -- progress ----------------------------------------------------------
-    @staticmethod
-    def new_attempt() -> str:
-        """A fresh attempt token (never parsed as a number)."""
-        return "t" + uuid.uuid4().hex
-
-    def commits(self) -> dict[int, str]:
-        """Committed batch ids and the attempt that committed each (one small
-        record per batch, so this grows with batches, not rows)."""
-        try:
-            rows = (self.spark.read.parquet(self.progress_path)
-                    .select("batch_id", "attempt").collect())
-        except AnalysisException:
-            return {}
-        return {int(r["batch_id"]): r["attempt"] for r in rows}
-
-    def committed(self) -> set[int]:
-        return set(self.commits())
-
-    def committed_attempts(self) -> list[str]:
-        return sorted(self.commits().values())
-
-    def _commit(self, batch_id: int, attempt: str) -> None:
-        record = self.spark.createDataFrame([(1,)], "n int")
-        (record.coalesce(1).write.mode("errorifexists")
-         .parquet(f"{self.progress_path}/batch_id={int(batch_id)}/attempt={attempt}"))
-
-    # -- data --------------------------------------------------------------
-    def table(self, attempts: list[str] | None = None) -> DataFrame | None:
-        attempts = self.committed_attempts() if attempts is None else attempts
-        if not attempts:
-            return None
-        try:
-            data = self.spark.read.parquet(self.data_path)
-        except AnalysisException:
-            return None
-        return data.filter(F.col("attempt").isin(attempts))
-
-    def merge(self, batch_id: int, rows: DataFrame, attempt: str | None = None) -> bool:
-        """Merge one batch; returns False when it was committed already.
-
-        ``attempt`` lets a caller write side outputs of the batch under the
-        same token, so they become visible together with the batch.
-        """
-        commits = self.commits()
-        if batch_id in commits:
-            return False
-        attempt = attempt or self.new_attempt()
-        if self.earliest:
-            rows = rows.groupBy(*self.keys).agg(F.min(self.earliest).alias(self.earliest))
-        else:
-            rows = rows.dropDuplicates(self.keys)
-        if self.prune:
-            rows = rows.withColumn(self.prune[0], self.prune[1])
-        stored = self.table(sorted(commits.values()))
-        if stored is not None:
-            match_cols = self.keys + ([self.prune[0]] if self.prune else [])
-            s = stored.select(*[F.col(k).alias(f"__s_{k}") for k in match_cols])
-            cond = None
-            if self.prune:
-                # Only the partitions that the batch touches are read.
-                touched = [r[0] for r in rows.select(self.prune[0]).distinct().collect()]
-                s = s.filter(F.col(f"__s_{self.prune[0]}").isin(touched))
-            for k in match_cols:
-                term = rows[k].eqNullSafe(s[f"__s_{k}"])
-                cond = term if cond is None else cond & term
-            rows = rows.join(s, cond, "left_anti")
-        out = (rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-               .withColumn("attempt", F.lit(attempt)))
-        parts = ([self.prune[0]] if self.prune else []) + ["batch_id", "attempt"]
-        if self.prune:
-            out = out.hint("rebalance", self.prune[0])  # few files per partition, large ones split
-        out.write.mode("append").partitionBy(*parts).parquet(self.data_path)
-        self._commit(batch_id, attempt)
-        return True
-
-    def rows(self, columns: list[str]) -> DataFrame:
-        """Committed rows with the given columns (empty when nothing is stored)."""
-        stored = self.table()
-        if stored is None:
-            return self.spark.createDataFrame([], _empty_schema(self.spark, columns))
-        return stored.select(*columns)
-
-
-def _empty_schema(spark: SparkSession, columns: list[str]):
-    from pyspark.sql import types as T
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+def read_grown(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The rows of a growing table; none before its first batch."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def batch_bounds(df: DataFrame, ts: str, unit: str = "quarter") -> list[tuple]:
-    """Consecutive [start, end) arrival windows covering ``ts``.
+def append_new_rows(rows: DataFrame, path: str, keys: list[str], part: str) -> None:
+    """Append the rows whose ``keys`` (null equals null) the table lacks; ``rows`` hold no key twice.
 
-    Only the minimum and maximum are read (one aggregate row); the windows
-    are calendar ``unit``s between them.
+    ``part`` names the column, derived from the keys, that partitions the table.
+    Only partitions that the batch has rows for are compared.
     """
-    import datetime as dt
-    row = df.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")).collect()[0]
-    if row["lo"] is None:
+    touched = [r[0] for r in rows.select(part).distinct().collect()]
+    stored = read_grown(rows.sparkSession, path, rows.schema).filter(F.col(part).isin(touched)).select(
+        *[F.col(k).alias(f"__{k}") for k in (part, *keys)])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in (part, *keys)])
+    # Rebalanced, a partition gets few files, and a large one is still written by several tasks.
+    (rows.join(stored, same, "left_anti").hint("rebalance", part)
+     .write.mode("append").partitionBy(part).parquet(path))
+
+
+def arrival_windows(rows: DataFrame, months: int) -> list[tuple[dt.datetime, dt.datetime]]:
+    """Consecutive [start, end) spans of so many calendar months that cover ``loaded_at``."""
+    first, last = rows.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    if first is None:
         return []
-    months = {"month": 1, "quarter": 3, "year": 12}[unit]
-    lo, hi = row["lo"], row["hi"]
-    start_month = ((lo.month - 1) // months) * months + 1
-    cur = dt.datetime(lo.year, start_month, 1)
-    bounds = []
-    while cur <= hi:
-        m = cur.month - 1 + months
-        nxt = dt.datetime(cur.year + m // 12, m % 12 + 1, 1)
-        bounds.append((cur, nxt))
-        cur = nxt
-    return bounds
+    start = first.year * 12 + (first.month - 1) // months * months
+    edges = [dt.datetime(m // 12, m % 12 + 1, 1) for m in range(start, last.year * 12 + last.month + months, months)]
+    return list(zip(edges, edges[1:]))

@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.functions.calendar import month_start
+from carepath.functions.calendar import moment, month_start
 from carepath.plans import ingest
-from carepath.plans.incremental import MergeStore, batch_bounds
+from carepath.plans.incremental import append_new_rows, arrival_windows, read_grown
 from carepath.sources.schemas import ENCOUNTER_ROW_KEY, ENCOUNTERS
 from carepath.sources.sinks import write_table, write_version
 
@@ -61,37 +61,39 @@ def write_clinic_group_history(clinic_groups: DataFrame, updates: DataFrame,
     return write_version(ingest.clinic_group_history(clinic_groups, updates), root)
 
 
-def encounter_store(spark: SparkSession, root: str) -> MergeStore:
-    """Curated encounters unique on their 13 identifying columns.
+def usable_encounters(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("encounter_id").isNotNull() & F.col("admit_ts").isNotNull())
+
 
-    Rows with equal keys share the admission time, so the admission month
-    partitions the store and bounds the anti-join of each batch.
+def merge_encounters(rows: DataFrame, path: str) -> None:
+    """Add a batch of arriving encounters to the curated table at ``path``.
+
+    The table is unique on the 13 columns other than the arrival time and keeps
+    the earliest arrival.  Equal rows share their admission month, which partitions it.
     """
-    return MergeStore(spark, root, ENCOUNTER_ROW_KEY, earliest="loaded_at",
-                      prune=("admit_month", month_start(F.col("admit_ts"))))
+    batch = usable_encounters(rows).groupBy(*ENCOUNTER_ROW_KEY).agg(F.min("loaded_at").alias("loaded_at"))
+    append_new_rows(batch.withColumn("admit_month", month_start(F.col("admit_ts"))), path,
+                    ENCOUNTER_ROW_KEY, "admit_month")
 
 
-def usable_encounters(rows: DataFrame) -> DataFrame:
-    return rows.filter(F.col("encounter_id").isNotNull() & F.col("admit_ts").isNotNull())
+def merged_encounters(spark: SparkSession, path: str) -> DataFrame:
+    """All encounters that :func:`merge_encounters` has added so far."""
+    return read_grown(spark, path, ENCOUNTERS).select(*ENCOUNTER_COLUMNS)
 
 
-def upsert_encounter_batches(encounters: DataFrame, root: str, unit: str = "quarter"
-                             ) -> DataFrame:
-    """Merge encounter rows batch by batch in arrival order; resumable.
+def upsert_encounter_batches(encounters: DataFrame, root: str, months: int = 3) -> DataFrame:
+    """Merge encounter rows in batches of so many months of arrival; resumable.
 
-    Loading goes on from the latest arrival time stored in ``root``, that time
-    included: rows of it that are stored already change nothing, and those that
-    arrived since are added, wherever the last run stopped.
+    After each batch its latest arrival time is added to ``root/reached``.  The next
+    run goes on from there, that time included: rows of it that are stored
+    already change nothing, and those that have arrived since are added.
     """
-    store = encounter_store(encounters.sparkSession, root)
-    done, stored = store.committed(), store.table()
-    if stored is not None and (latest := stored.agg(F.max("loaded_at")).first()[0]) is not None:
-        encounters = encounters.filter(F.col("loaded_at") >= F.lit(latest.isoformat(sep=" ")).cast("timestamp_ntz"))
-    number = max(done, default=-1)
-    for lo, hi in batch_bounds(encounters, "loaded_at", unit):
-        lo_c = F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz")
-        hi_c = F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")
-        batch = encounters.filter((F.col("loaded_at") >= lo_c) & (F.col("loaded_at") < hi_c))
-        number += 1
-        store.merge(number, usable_encounters(batch))
-    return store.rows(ENCOUNTER_COLUMNS)
+    spark = encounters.sparkSession
+    reached = read_grown(spark, f"{root}/reached", "loaded_at timestamp_ntz").agg(F.max("loaded_at")).first()[0]
+    if reached is not None:
+        encounters = encounters.filter(F.col("loaded_at") >= moment(reached))
+    for start, end in arrival_windows(encounters, months):
+        batch = encounters.filter((F.col("loaded_at") >= moment(start)) & (F.col("loaded_at") < moment(end)))
+        merge_encounters(batch, f"{root}/curated")
+        batch.agg(F.max("loaded_at").alias("loaded_at")).write.mode("append").parquet(f"{root}/reached")
+    return merged_encounters(spark, f"{root}/curated")

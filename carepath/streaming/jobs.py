@@ -1,25 +1,15 @@
-"""Streaming counters and the streaming encounter de-duplication.
-
-Input is a landing folder that receives Parquet files in arrival order
-(``loaded_at``); :func:`arrival_stream` reads it as a stream, a fixed number
-of files per micro-batch.  Each job keeps its progress in a checkpoint
-folder, so a restart resumes after the last committed micro-batch.
-
-Two kinds of state are used:
-
-* a plain streaming aggregation (state store) where the result is an
-  idempotent aggregate such as ``min`` or ``bool_or``;
-* a :class:`MergeStore` written from ``foreachBatch`` where a result needs
-  distinct counts across batches, which streaming aggregation cannot chain.
-  Its writes are keyed by the micro-batch id, so a replayed micro-batch
-  changes nothing.
-
-Per-batch side outputs are appended under the batch id and an attempt
-token shared with the store's commit, and read only for committed
-attempts; no output folder is ever replaced or removed.
-
-Results are read back with the ``*_result`` functions; none of them drops
-late rows.
+"""Counters over arriving rows, and the de-duplication of arriving encounters.
+
+Input is a landing folder that receives Parquet files as rows arrive;
+:func:`arrival_stream` reads it, a fixed number of files per micro-batch.  Each
+job takes a stream and the folder of its output, processes everything that has
+landed since its last run and returns its result over all rows so far.  The
+stream's checkpoint, kept in that folder, lets a job go on where it stopped.
+
+Counts of distinct values need all earlier rows, whenever a copy arrives, so the
+counters append the few columns they need with the Parquet sink, which keeps the
+rows of every micro-batch exactly once, and remove copies when they read.  No late
+row is dropped.
 """
 
 from __future__ import annotations
@@ -27,14 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from carepath.functions.calendar import month_start
 from carepath.operators.telehealth import modifier_test, procedure_test
-from carepath.plans.incremental import MergeStore
-from carepath.plans.loads import ENCOUNTER_COLUMNS, encounter_store, usable_encounters
+from carepath.plans.incremental import read_grown
+from carepath.plans.loads import merge_encounters, merged_encounters
 from carepath.rules import Rules
-from carepath.sources.schemas import ENCOUNTERS as _ENCOUNTER_SCHEMA
 
 
 def arrival_stream(spark: SparkSession, folder: str, schema: T.StructType,
@@ -46,181 +34,77 @@ def arrival_stream(spark: SparkSession, folder: str, schema: T.StructType,
             .parquet(folder))
 
 
-def _run(writer, checkpoint: str) -> None:
+def _run(writer, out_dir: str) -> None:
     """Run a stream over everything available now, then stop."""
-    query = (writer.option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int, attempt: str) -> None:
-    """Append one micro-batch's rows under its batch id and attempt."""
-    (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-     .withColumn("attempt", F.lit(attempt))
-     .write.mode("append").partitionBy("batch_id", "attempt").parquet(path))
-
+    writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema + ", batch_id long, attempt string")
 
+def _kept(rows: DataFrame, out_dir: str, *partitions: str) -> DataFrame:
+    """Append a stream to the table ``out_dir/rows`` and return all rows so far."""
+    path = f"{out_dir}/rows"
+    _run(rows.writeStream.format("parquet").option("path", path).partitionBy(*partitions), out_dir)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-# -- telehealth accounts ----------------------------------------------------
 
-def telehealth_accounts_stream(lines: DataFrame, rules: Rules, out_dir: str) -> None:
-    """Running set of accounts with telehealth charge lines.
+def telehealth_accounts(lines: DataFrame, rules: Rules, out_dir: str) -> DataFrame:
+    """Accounts with telehealth charge lines.
 
-    A streaming aggregation keeps, per account, whether any line passed
-    each test and the earliest arrival of a passing line; after every
-    micro-batch the added or changed accounts are published to
-    ``out_dir/changes``.  A replayed micro-batch publishes the same rows
-    again, which the reader's latest-state pick absorbs.
+    The stream's state holds, per account, whether any line passed each test and
+    the earliest arrival of a passing line.  Every micro-batch publishes the
+    added and changed accounts to ``out_dir/changes``; the latest change counts, so
+    one that is published twice after a stop does no harm.
     """
     mod, proc = modifier_test(rules), procedure_test(rules)
-    flagged = (lines.filter(F.col("account_id").isNotNull() & (mod | proc))
-               .groupBy("account_id")
-               .agg(F.bool_or(mod).alias("by_modifier"), F.bool_or(proc).alias("by_procedure"),
-                    F.min("loaded_at").alias("first_seen_at")))
+    accounts = (lines.filter(F.col("account_id").isNotNull() & (mod | proc))
+                .groupBy("account_id")
+                .agg(F.bool_or(mod).alias("by_modifier"), F.bool_or(proc).alias("by_procedure"),
+                     F.min("loaded_at").alias("first_seen_at")))
     changes = f"{out_dir}/changes"
-    writer = (flagged.writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: _write_batch(df, changes, bid,
-                                                         MergeStore.new_attempt())))
-    _run(writer, f"{out_dir}/checkpoint")
+    _run(accounts.writeStream.outputMode("update").foreachBatch(
+        lambda rows, batch: rows.withColumn("batch", F.lit(batch).cast("long")).write.mode("append").parquet(changes)), out_dir)
+    published = read_grown(lines.sparkSession, changes, T.StructType([*accounts.schema, T.StructField("batch", T.LongType())]))
+    return published.groupBy("account_id").agg(
+        *[F.max_by(c, "batch").alias(c) for c in ("by_modifier", "by_procedure", "first_seen_at")])
 
 
-def telehealth_accounts_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest published state of every account."""
-    changes = _read_or_empty(spark, f"{out_dir}/changes",
-                             "account_id long, by_modifier boolean, by_procedure boolean, "
-                             "first_seen_at timestamp_ntz")
-    latest = changes.groupBy("account_id").agg(
-        F.max(F.struct("batch_id", "by_modifier", "by_procedure", "first_seen_at")).alias("m"))
-    return latest.select("account_id", "m.by_modifier", "m.by_procedure", "m.first_seen_at")
+def deduplicated_encounters(encounters: DataFrame, out_dir: str) -> DataFrame:
+    """Every arriving encounter row once, with its earliest arrival, appended to ``out_dir/curated``."""
+    curated = f"{out_dir}/curated"
+    _run(encounters.writeStream.foreachBatch(lambda rows, _: merge_encounters(rows, curated)), out_dir)
+    return merged_encounters(encounters.sparkSession, curated)
 
 
-# -- encounter de-duplication ----------------------------------------------
-
-def encounter_dedup_stream(encounters: DataFrame, out_dir: str) -> None:
-    """Append each new encounter row once (earliest arrival) to a curated table."""
-    store = encounter_store(encounters.sparkSession, f"{out_dir}/curated")
-    writer = encounters.writeStream.foreachBatch(
-        lambda df, bid: store.merge(bid, usable_encounters(df)))
-    _run(writer, f"{out_dir}/checkpoint")
+def _completed(rows: DataFrame, rules: Rules) -> DataFrame:
+    return rows.filter(F.col("appt_status_code").isin(list(rules.completed_status)) & F.col("encounter_id").isNotNull())
 
 
-def encounter_dedup_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return encounter_store(spark, f"{out_dir}/curated").rows(ENCOUNTER_COLUMNS)
+def account_encounter_counts(encounters: DataFrame, rules: Rules, out_dir: str) -> DataFrame:
+    """Distinct completed encounters per account and its latest arrival."""
+    rows = _completed(encounters, rules).filter(F.col("account_id").isNotNull())
+    return _kept(rows.select("account_id", "encounter_id", "loaded_at"), out_dir).groupBy("account_id").agg(
+        F.count_distinct("encounter_id").alias("encounters"), F.max("loaded_at").alias("last_loaded_at"))
 
 
-# -- distinct completed encounters per account ------------------------------
+def _late(since: str, days: int):
+    return F.col("loaded_at") > F.col(since).cast("timestamp_ntz") + F.make_dt_interval(F.lit(days))
 
-def _completed(rows: DataFrame, rules: Rules) -> DataFrame:
-    return rows.filter(F.col("appt_status_code").isin(list(rules.completed_status)))
 
-
-def account_encounter_counts_stream(encounters: DataFrame, rules: Rules, out_dir: str) -> None:
-    """Distinct completed encounters per account and its latest arrival."""
-    spark = encounters.sparkSession
-    pairs = MergeStore(spark, f"{out_dir}/pairs", ["account_id", "encounter_id"],
-                       prune=("bucket", F.pmod(F.xxhash64("account_id"), F.lit(64))))
-    latest_path = f"{out_dir}/latest"
-
-    def process(df: DataFrame, bid: int) -> None:
-        rows = _completed(df, rules).filter(F.col("account_id").isNotNull()
-                                            & F.col("encounter_id").isNotNull())
-        if bid in pairs.committed():
-            return
-        attempt = MergeStore.new_attempt()
-        _write_batch(rows.groupBy("account_id").agg(F.max("loaded_at").alias("last_loaded_at")),
-                     latest_path, bid, attempt)
-        pairs.merge(bid, rows.select("account_id", "encounter_id"), attempt)
-
-    _run(encounters.writeStream.foreachBatch(process), f"{out_dir}/checkpoint")
-
-
-def account_encounter_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    pairs = MergeStore(spark, f"{out_dir}/pairs", ["account_id", "encounter_id"])
-    attempts = pairs.committed_attempts()
-    counts = pairs.rows(["account_id", "encounter_id"]).groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("encounters"))
-    latest = (_read_or_empty(spark, f"{out_dir}/latest",
-                             "account_id long, last_loaded_at timestamp_ntz")
-              .filter(F.col("attempt").isin(attempts))
-              .groupBy("account_id").agg(F.max("last_loaded_at").alias("last_loaded_at")))
-    return counts.join(latest, "account_id").select("account_id", "encounters", "last_loaded_at")
-
-
-# -- monthly volume with late rows ------------------------------------------
-
-def monthly_volume_stream(encounters: DataFrame, rules: Rules, out_dir: str,
-                          late_after_days: int = 30) -> None:
-    """Distinct on-time completed encounters per department and month.
+def monthly_volume(encounters: DataFrame, rules: Rules, out_dir: str, late_after_days: int = 30) -> DataFrame:
+    """Distinct on-time completed encounters per department and month, and late rows.
 
     A row is on time when it arrives within ``late_after_days`` of the
-    admission; later rows are kept in a side table and counted there.
+    admission.  Late rows are kept whole in a part of the table of their own,
+    ``out_dir/rows/late=true``.
     """
-    spark = encounters.sparkSession
-    keys = MergeStore(spark, f"{out_dir}/on_time", ["dept_id", "month", "encounter_id"])
-    late_path = f"{out_dir}/late_rows"
-
-    def process(df: DataFrame, bid: int) -> None:
-        if bid in keys.committed():
-            return
-        rows = (_completed(df, rules)
-                .filter(F.col("encounter_id").isNotNull() & F.col("admit_ts").isNotNull())
-                .withColumn("month", month_start(F.col("admit_ts"))))
-        late = F.col("loaded_at") > F.col("admit_ts") + F.expr(
-            f"INTERVAL {int(late_after_days)} DAYS")
-        attempt = MergeStore.new_attempt()
-        _write_batch(rows.filter(late), late_path, bid, attempt)
-        keys.merge(bid, rows.filter(~late).select("dept_id", "month", "encounter_id"), attempt)
-
-    _run(encounters.writeStream.foreachBatch(process), f"{out_dir}/checkpoint")
-
-
-def monthly_volume_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    keys = MergeStore(spark, f"{out_dir}/on_time", ["dept_id", "month", "encounter_id"])
-    attempts = keys.committed_attempts()
-    on_time = (keys.rows(["dept_id", "month", "encounter_id"])
-               .groupBy("dept_id", "month").agg(F.count(F.lit(1)).alias("encounters")))
-    late_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                            for f in _ENCOUNTER_SCHEMA.fields) + ", month date"
-    late = (_read_or_empty(spark, f"{out_dir}/late_rows", late_schema)
-            .filter(F.col("attempt").isin(attempts))
-            .groupBy("dept_id", "month").agg(F.count(F.lit(1)).alias("late_rows")))
-    joined = on_time.join(late, ["dept_id", "month"], "full")
-    return joined.select(
-        "dept_id", F.col("month").cast("date").alias("month"),
-        F.coalesce("encounters", F.lit(0)).cast("bigint").alias("encounters"),
-        F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"))
-
-
-# -- daily charges -----------------------------------------------------------
-
-def daily_charges_stream(lines: DataFrame, out_dir: str, late_after_days: int = 30) -> None:
-    """Each transaction once, with its service date, amount and lateness."""
-    spark = lines.sparkSession
-    txs = MergeStore(spark, f"{out_dir}/transactions", ["tx_id"],
-                     prune=("bucket", F.pmod(F.xxhash64("tx_id"), F.lit(64))))
-
-    def process(df: DataFrame, bid: int) -> None:
-        late = F.col("loaded_at") > F.col("service_date").cast("timestamp_ntz") + F.expr(
-            f"INTERVAL {int(late_after_days)} DAYS")
-        txs.merge(bid, df.select("tx_id", "service_date", "charge_amount",
-                                 late.alias("late")))
-
-    _run(lines.writeStream.foreachBatch(process), f"{out_dir}/checkpoint")
-
-
-def daily_charges_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    txs = MergeStore(spark, f"{out_dir}/transactions", ["tx_id"])
-    rows = txs.rows(["tx_id", "service_date", "charge_amount", "late"])
-    return rows.groupBy("service_date").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("charge_amount").alias("amount"),
-        F.count(F.when(F.col("late"), F.lit(1))).alias("late_lines"))
-
+    rows = _completed(encounters, rules).filter(F.col("admit_ts").isNotNull()).withColumns(
+        {"month": month_start(F.col("admit_ts")), "late": _late("admit_ts", late_after_days)})
+    return _kept(rows, out_dir, "late").groupBy("dept_id", "month").agg(
+        F.count_distinct(F.when(~F.col("late"), F.col("encounter_id"))).alias("encounters"),
+        F.count_if("late").alias("late_rows"))
+
+
+def daily_charges(lines: DataFrame, out_dir: str, late_after_days: int = 30) -> DataFrame:
+    """Lines, amount and late lines per service date, each transaction counted once."""
+    rows = lines.select("tx_id", "service_date", "charge_amount", _late("service_date", late_after_days).alias("late"))
+    return _kept(rows, out_dir).dropDuplicates(["tx_id"]).groupBy("service_date").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("charge_amount").alias("amount"), F.count_if("late").alias("late_lines"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carepath import jobs
 from carepath.plans import ingest, loads
-from carepath.plans.incremental import MergeStore
+from carepath.plans.incremental import append_new_rows, arrival_windows, read_grown
 from carepath.session import work_dir
 from carepath.sources.schemas import CLINIC_GROUP_UPDATES, CLINIC_GROUPS, ENCOUNTERS
 from carepath.sources.sinks import CSV_READ, export_csv, read_csv
@@ -67,15 +67,13 @@ def test_upsert_resumes_and_matches_one_shot_load(spark):
     t = jobs._tables(spark, folder)
     root = _fresh(spark, "upsert")
     cut = F.lit("2021-01-01 00:00:00").cast("timestamp_ntz")
-    # A first run that stops half way, then a full run that resumes.
-    loads.upsert_encounter_batches(t.encounters.filter(F.col("loaded_at") < cut), root, "year")
-    before = MergeStore(spark, f"{root}", []).committed()
-    result = loads.upsert_encounter_batches(t.encounters, root, "year")
-    after = MergeStore(spark, f"{root}", []).committed()
-    assert before < after
+    # A first run that stops half way, then the job itself, which resumes.
+    first = loads.upsert_encounter_batches(t.encounters.filter(F.col("loaded_at") < cut), root, 12).count()
+    result = jobs.upsert_encounter_batches(spark, folder, root)
     want = ingest.curate_encounters(t.encounters).curated
+    assert 0 < first < result.count()
     assert _rows(result) == _rows(want.select(*result.columns))
-    again = loads.upsert_encounter_batches(t.encounters, root, "year")
+    again = jobs.upsert_encounter_batches(spark, folder, root)
     assert _rows(again) == _rows(result)
 
 
@@ -83,8 +81,8 @@ def test_upsert_loses_nothing_after_a_stop_within_a_window(spark):
     t = jobs._tables(spark, data_dir("sf0.001"))
     root = _fresh(spark, "upsert")
     cut = F.lit("2022-03-15 00:00:00").cast("timestamp_ntz")
-    loads.upsert_encounter_batches(t.encounters.filter(F.col("loaded_at") < cut), root, "year")
-    result = loads.upsert_encounter_batches(t.encounters, root, "year")
+    loads.upsert_encounter_batches(t.encounters.filter(F.col("loaded_at") < cut), root, 12)
+    result = loads.upsert_encounter_batches(t.encounters, root, 12)
     want = ingest.curate_encounters(t.encounters).curated
     assert _rows(result) == _rows(want.select(*result.columns))
 
@@ -96,30 +94,27 @@ def test_repeated_corrections_fail(spark):
         ingest.check_corrections(updates)
 
 
-def test_merge_store_skips_committed_batch(spark):
-    root = _fresh(spark, "store")
-    store = MergeStore(spark, root, ["k"])
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
-    assert store.merge(0, df) is True
-    assert store.merge(0, df) is False
-    assert store.merge(1, df.union(spark.createDataFrame([(3, "c")], "k long, v string")))
-    assert sorted(r["k"] for r in store.rows(["k"]).collect()) == [1, 2, 3]
-
-
-def test_merge_store_ignores_an_uncommitted_attempt(spark):
-    root = _fresh(spark, "store")
-    store = MergeStore(spark, root, ["k"])
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
-    # An attempt that wrote its rows but stopped before its progress record.
-    (df.withColumn("batch_id", F.lit(0).cast("long")).withColumn("attempt", F.lit("tfailed"))
-     .write.mode("append").partitionBy("batch_id", "attempt").parquet(store.data_path))
-    assert store.committed() == set()
-    assert store.rows(["k"]).count() == 0
-    assert store.merge(0, df) is True
-    assert sorted(r["k"] for r in store.rows(["k"]).collect()) == [1, 2]
-    # The failed attempt's files are still there, never read and never removed.
-    raw = spark.read.parquet(store.data_path)
-    assert raw.filter(F.col("attempt") == "tfailed").count() == 2
+def test_a_batch_offered_again_adds_only_what_is_missing(spark):
+    path = _fresh(spark, "grown")
+    schema = "k long, v string, part int"
+    rows = [(1, "a", 0), (None, "b", 0), (2, None, 1)]
+    # The first attempt at the batch stopped when part of it was written.
+    append_new_rows(spark.createDataFrame(rows[:1], schema), path, ["k", "v"], "part")
+    for _ in range(2):
+        append_new_rows(spark.createDataFrame(rows, schema), path, ["k", "v"], "part")
+        assert _rows(read_grown(spark, path, schema)) == sorted(rows, key=repr)
+
+
+def test_arrival_windows_cover_every_month(spark):
+    def windows(*days, months=3):
+        rows = spark.createDataFrame([(dt.datetime.fromisoformat(d),) for d in days], "loaded_at timestamp_ntz")
+        return [(str(a.date()), str(b.date())) for a, b in arrival_windows(rows, months)]
+
+    assert windows() == []
+    assert windows("2021-12-31") == [("2021-10-01", "2022-01-01")]
+    assert windows("2021-11-30", "2022-04-01") == [
+        ("2021-10-01", "2022-01-01"), ("2022-01-01", "2022-04-01"), ("2022-04-01", "2022-07-01")]
+    assert windows("2021-12-01", "2022-01-01", months=12) == [("2021-01-01", "2022-01-01"), ("2022-01-01", "2023-01-01")]
 
 
 def test_ingest_encounters_quarantines_and_dedupes(spark):
