@@ -6,12 +6,12 @@ above them, until one is left.  These subroots, in the order of their groups, ar
 hashed in the same way up to the root, one digest that stands for all rows.
 
 The manifest is stored as node rows that name their parent.  A stored row spans
-``LEVELS`` levels of the tree: it keeps what stands before and after it on its
+``levels`` levels of the tree: it keeps what stands before and after it on its
 way up to the parent.  A recursive query climbs from every leaf to the root,
 appends these siblings and folds the digest that a copy of the row has into
-them.  The copy is genuine if that gives the root.  With 256 nodes below each
-parent, the climb takes three joins for sixteen million rows, five for a
-trillion, and all but the first level of the stored rows are few.
+them.  The copy is genuine if that gives the root.  Every step of the climb passes
+on all leaves with their siblings so far, so few steps matter: with 4,096 nodes below
+each parent, a group of sixteen million rows takes one join and one of 68 billion two.
 
 Digests are SHA-256 over the hexadecimal text of the digests below.
 
@@ -23,17 +23,19 @@ has that leaf for subroot; an empty table has no nodes and no root.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.llm.ordering import numbered
 from carepath.llm.staging import staged
 
 RUN = 2       # nodes hashed together
-LEVELS = 8    # levels between a stored row and its parent
-SPAN = RUN ** LEVELS
+LEVELS = 12   # levels between a stored row and its parent
+BATCH = 16    # parents whose levels a Python worker holds at a time, each a few MB
 
 WAY = "top binary, ways array<array<struct<before:binary,after:binary>>>"
 
@@ -80,13 +82,25 @@ def as_text(digest: str | Column) -> Column:
     return F.lower(F.hex(digest))
 
 
-def _climbed(digests: list[bytes], n: int) -> tuple[bytes, list[list[tuple[bytes, bytes]]]]:
-    """The node above up to SPAN neighbours, and what each of them meets on the way there.
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def _climbed(digests: list[bytes], n: int, levels: int) -> tuple[bytes, list[list[tuple[bytes, bytes]]]]:
+    """The node ``levels`` levels above neighbours, and what each of them meets on the way there.
 
     ``n`` is the number of nodes on their level of the whole tree, which ends where one is left.
     """
     ways, width = [[] for _ in digests], 1
-    for _ in range(LEVELS):
+    for _ in range(levels):
         if n == 1:
             break
         for i, way in enumerate(ways):
@@ -98,38 +112,40 @@ def _climbed(digests: list[bytes], n: int) -> tuple[bytes, list[list[tuple[bytes
     return digests[0], ways
 
 
-def _linked(nodes: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+def _linked(nodes: DataFrame, name: str, levels: int) -> tuple[DataFrame, DataFrame]:
     """(all rows with their way and parent, the top of each tree).
 
     ``nodes`` has tree, at, n, digest and item, which is whatever the rows carry along.
     """
-    climbed, linked, level = F.udf(_climbed, WAY, useArrow=True), [], 0
+    climbed, linked, level, span = F.udf(_climbed, WAY, useArrow=True), [], 0, RUN ** levels
     while True:
         level += 1
         members = F.array_sort(F.collect_list(F.struct("at", "digest", "item")))
-        blocks = nodes.groupBy("tree", "n", F.floor(F.col("at") / SPAN).alias("block")).agg(members.alias("members"))
-        blocks = staged(blocks.withColumn("up", climbed("members.digest", "n"))
-                        .withColumn("parent", F.concat_ws("/", F.lit(name), F.lit(level), "block", "tree")), "manifest_level")
+        blocks = nodes.groupBy("tree", "n", F.floor(F.col("at") / span).alias("block")).agg(members.alias("members"))
+        blocks = (blocks.withColumn("up", climbed("members.digest", "n", F.lit(levels)))
+                  .withColumn("parent", F.concat_ws("/", F.lit(name), F.lit(level), "block", "tree")))
+        with _settings(nodes.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(BATCH)}):
+            blocks = staged(blocks, "manifest_level")
         each = F.explode(F.arrays_zip(F.col("members"), F.col("up.ways").alias("way")))
         linked.append(blocks.select("parent", each.alias("own"))
                       .select("own.members.item", "own.members.digest", "own.way", "parent"))
-        tops = blocks.select("tree", F.col("block").alias("at"), F.ceil(F.col("n") / SPAN).alias("n"),
+        tops = blocks.select("tree", F.col("block").alias("at"), F.ceil(F.col("n") / span).alias("n"),
                              F.col("up.top").alias("digest"), F.col("parent").alias("item"))
         if not tops.filter("n > 1").limit(1).count():
             return linked, tops
         nodes = tops
 
 
-def build_manifest(rows: DataFrame) -> Manifest:
+def build_manifest(rows: DataFrame, levels: int = LEVELS) -> Manifest:
     """The manifest of rows with ``group``, ``order``, ``leaf`` (a digest), ``claimed``
     (the digest of a copy to be checked, or ``leaf`` again) and ``row`` (what names them)."""
     # A tree's name sorts like its group, null first, and is never null.
     tree = F.coalesce(F.concat(F.lit("="), F.col("group").cast("string")), F.lit(""))
     leaves = staged(rows.select(tree.alias("tree"), "order", F.col("leaf").alias("digest"),
                                 F.struct("row", "claimed").alias("item")), "manifest_leaves")
-    (own, *above), subroots = _linked(numbered(leaves, "tree", ["order", "digest"]).drop("order"), "group")
+    (own, *above), subroots = _linked(numbered(leaves, "tree", ["order", "digest"]).drop("order"), "group", levels)
     subroots = subroots.select(F.lit("").alias("all"), "tree", "digest", "item")
-    top, root = _linked(numbered(subroots, "all", ["tree"]).select(F.col("all").alias("tree"), "at", "n", "digest", "item"), "all")
+    top, root = _linked(numbered(subroots, "all", ["tree"]).select(F.col("all").alias("tree"), "at", "n", "digest", "item"), "all", levels)
     none, highest = F.lit(None).cast("binary"), root.first()
     nodes = []
     for i, level in enumerate(top):
@@ -154,11 +170,5 @@ def check_rows(manifest: Manifest) -> DataFrame:
     """``row``, ``leaf``, ``subroot``, ``root``, ``proof`` (all siblings on the way, joined) and
     ``folded``, the root that follows from the claimed digest, for every leaf."""
     spark = manifest.leaves.sparkSession
-    before = {name: spark.conf.get(name) for name in CLIMB_SETTINGS}
-    for name, value in CLIMB_SETTINGS.items():
-        spark.conf.set(name, value)
-    try:
+    with _settings(spark, CLIMB_SETTINGS):
         return staged(spark.sql(CLIMB, leaves=manifest.leaves, nodes=manifest.nodes), "manifest_checked")
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -20,8 +20,8 @@ def root_of(digests):
     return digests[0]
 
 
-@pytest.mark.parametrize("sizes", [(1,), (2, 1, 3), (300, 5, 17, 1, 256)])
-def test_manifest_proves_genuine_rows_only(spark, sizes):
+@pytest.mark.parametrize(("sizes", "levels"), [((1,), 12), ((2, 1, 3), 12), ((300, 5, 17, 1, 256), 8), ((300, 5, 17, 1, 256), 3)])
+def test_manifest_proves_genuine_rows_only(spark, sizes, levels):
     groups = [None, "", "é", "b", "a"][:len(sizes)]
     rows = [(i * 1000 + k, g, f"text {i} {k}", "extra") for i, (g, n) in enumerate(zip(groups, sizes, strict=True)) for k in range(n)]
     rows += [rows[0], (None, groups[0], None, "extra"), (None, groups[0], None, "extra")]
@@ -29,7 +29,7 @@ def test_manifest_proves_genuine_rows_only(spark, sizes):
     leaf = manifest.row_digest(F.col("id"), F.col("text"))
     copied = F.when(F.col("id") % 10 == 3, manifest.row_digest(F.col("id"), F.lit("altered"))).otherwise(leaf)
     built = manifest.build_manifest(docs.select(F.col("id").alias("row"), F.col("lang").alias("group"), F.col("id").alias("order"),
-                                                leaf.alias("leaf"), copied.alias("claimed")))
+                                                leaf.alias("leaf"), copied.alias("claimed")), levels)
     found = manifest.check_rows(built).collect()
 
     def plain(row):
