@@ -81,11 +81,15 @@ def _encounter_extract(t: Tables) -> DataFrame:
                                 _flags(t), t.rules)
 
 
+def _period_scores(t: Tables, period: DataFrame) -> DataFrame:
+    """Scored rows of the period's accounts; scores never cross accounts, so no others are needed."""
+    encounters = t.encounters.join(period.select("account_id"), "account_id", "left_semi")
+    return prio.row_scores(prio.completed_encounters(encounters, t.clinic_groups, _tiers(t), t.rules, counts=False))
+
+
 def _payment_extract(t: Tables) -> DataFrame:
-    """Scores never cross accounts, so only the period's accounts are scored."""
     period = ex.period_accounts(t.accounts, t.rules)
-    encounters = t.encounters.join(period.select("account_id"), "account_id", "left_semi")
-    scored = prio.row_scores(prio.completed_encounters(encounters, t.clinic_groups, _tiers(t), t.rules, counts=False))
+    scored = _period_scores(t, period)
     return ex.payment_extract(period, scored,
                               _flags(t), t.rules, best_scores=prio.best_scores(scored))
 
@@ -342,7 +346,8 @@ def reconcile_account_charges(spark: SparkSession, source_dir: str) -> DataFrame
 
 def reimbursement_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return ledgers.reimbursement_schedule(ex.period_accounts(t.accounts, t.rules), top_priority_encounter(spark, source_dir))
+    period = ex.period_accounts(t.accounts, t.rules)
+    return ledgers.reimbursement_schedule(period, au.top_priority_encounter(_period_scores(t, period)))
 
 
 def volume_by_group_at_admission(spark: SparkSession, source_dir: str) -> DataFrame:
