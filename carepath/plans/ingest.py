@@ -1,6 +1,6 @@
 """Curated loads of the raw tables: declared schemas, quarantine, reports.
 
-Each load returns an :class:`IngestResult` with the curated table, the
+Each load gives an :class:`IngestResult` with the curated table, the
 quarantined rows (with a reason) and a one-row-per-check validation report.
 Nothing is trimmed, re-cased or mapped: curation only removes repeats and
 unusable rows, so every usable input row is represented exactly once.
@@ -9,9 +9,8 @@ unusable rows, so every usable input row is represented exactly once.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepath.functions.modifiers import modifier_parts
@@ -25,62 +24,29 @@ class IngestResult:
     report: DataFrame
 
 
-def _report(checks: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Stack one-row counts into (check, rows)."""
-    parts = [df.select(F.lit(name).alias("check"), F.col("rows").cast("bigint"))
-             for name, df in checks]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
-def curate_encounters(encounters: DataFrame) -> IngestResult:
-    """Quarantine rows lacking encounter or admission time; one row per
-    13-column combination with its earliest arrival."""
-    usable = F.col("encounter_id").isNotNull() & F.col("admit_ts").isNotNull()
-    quarantine = encounters.filter(~usable).withColumn(
-        "reason", F.when(F.col("encounter_id").isNull(), "missing_encounter_id")
-        .otherwise("missing_admit_ts"))
-    curated = (encounters.filter(usable)
-               .groupBy(*ENCOUNTER_ROW_KEY).agg(F.min("loaded_at").alias("loaded_at")))
-    report = _report([("rows_read", _count(encounters)),
-                      ("rows_quarantined", _count(quarantine)),
-                      ("rows_written", _count(curated))])
-    return IngestResult(curated, quarantine, report)
-
-
-def curate_charge_lines(charge_lines: DataFrame) -> IngestResult:
-    """One row per transaction; odd values are counted, not removed."""
-    curated = charge_lines.dropDuplicates(["tx_id"])
-    report = _report([
-        ("rows_read", _count(charge_lines)),
-        ("rows_written", _count(curated)),
-        ("null_account_id", _count(curated.filter(F.col("account_id").isNull()))),
-        ("null_hcpcs_code", _count(curated.filter(F.col("hcpcs_code").isNull()))),
-        ("over_four_modifiers",
-         _count(curated.filter(F.size(modifier_parts(F.col("modifiers"))) > 4))),
-    ])
-    return IngestResult(curated, None, report)
-
-
-def curate_accounts(accounts: DataFrame) -> IngestResult:
-    """Quarantine headers without an account; identical rows once."""
-    quarantine = accounts.filter(F.col("account_id").isNull()).withColumn(
-        "reason", F.lit("missing_account_id"))
-    curated = accounts.filter(F.col("account_id").isNotNull()).distinct()
-    repeated = (curated.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))
-                .filter(F.col("n") > 1))
-    unbalanced = curated.filter(
-        (F.col("total_charges") + F.col("total_payments") + F.col("total_adjustments"))
-        != F.col("balance"))
-    report = _report([("rows_read", _count(accounts)),
-                      ("rows_quarantined", _count(quarantine)),
-                      ("rows_written", _count(curated)),
-                      ("accounts_on_several_rows", _count(repeated)),
-                      ("unbalanced_rows", _count(unbalanced))])
-    return IngestResult(curated, quarantine, report)
+def _quarantined(rows: DataFrame, needed: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """(usable rows, rows where a needed column is null with the ``reason`` of the first such column)."""
+    reason = F.coalesce(*[F.when(F.col(c).isNull(), why) for c, why in needed.items()])
+    return rows.filter(reason.isNull()), rows.filter(reason.isNotNull()).withColumn("reason", reason)
+
+
+def curate_encounters(encounters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per 13-column combination with its earliest arrival, and the rows
+    lacking encounter or admission time."""
+    usable, quarantine = _quarantined(encounters, {"encounter_id": "missing_encounter_id", "admit_ts": "missing_admit_ts"})
+    return usable.groupBy(*ENCOUNTER_ROW_KEY).agg(F.min("loaded_at").alias("loaded_at")), quarantine
+
+
+def charge_line_checks() -> dict[str, Column]:
+    """Odd values that are counted, not removed."""
+    return {"null_account_id": F.col("account_id").isNull(), "null_hcpcs_code": F.col("hcpcs_code").isNull(),
+            "over_four_modifiers": F.size(modifier_parts(F.col("modifiers"))) > 4}
+
+
+def curate_accounts(accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Identical headers once, and those without an account."""
+    usable, quarantine = _quarantined(accounts, {"account_id": "missing_account_id"})
+    return usable.distinct(), quarantine
 
 
 def repeated_account_ids(curated_accounts: DataFrame) -> DataFrame:

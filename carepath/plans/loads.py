@@ -3,7 +3,7 @@ the incremental encounter merge."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.functions.calendar import moment, month_start
@@ -15,29 +15,46 @@ from carepath.sources.sinks import write_table, write_version
 ENCOUNTER_COLUMNS = [f.name for f in ENCOUNTERS.fields]
 
 
+def _counted(rows: DataFrame, path: str, checks: dict[str, Column] | None = None) -> tuple[DataFrame, dict[str, int]]:
+    """Write a table; its ``rows``, and those that meet each check, are counted on the way."""
+    seen = Observation()
+    counts = [F.count_if(test).alias(name) for name, test in (checks or {}).items()]
+    table = write_table(rows.observe(seen, F.count(F.lit(1)).alias("rows"), *counts), path)
+    return table, seen.get
+
+
+def _report(spark: SparkSession, counts: dict[str, int], out_dir: str) -> DataFrame:
+    return write_table(spark.createDataFrame(list(counts.items()), "check string, rows long").coalesce(1), f"{out_dir}/report")
+
+
 def load_encounters(encounters: DataFrame, out_dir: str) -> ingest.IngestResult:
     """Write curated encounters, quarantine and report under ``out_dir``."""
-    res = ingest.curate_encounters(encounters)
-    curated = write_table(res.curated.select(*ENCOUNTER_COLUMNS), f"{out_dir}/curated")
-    quarantine = write_table(res.quarantine, f"{out_dir}/quarantine")
-    report = write_table(res.report, f"{out_dir}/report")
+    rows, unusable = ingest.curate_encounters(encounters)
+    curated, written = _counted(rows.select(*ENCOUNTER_COLUMNS), f"{out_dir}/curated")
+    quarantine, held = _counted(unusable, f"{out_dir}/quarantine")
+    report = _report(encounters.sparkSession, {
+        "rows_read": encounters.count(), "rows_quarantined": held["rows"], "rows_written": written["rows"]}, out_dir)
     return ingest.IngestResult(curated, quarantine, report)
 
 
 def load_charge_lines(charge_lines: DataFrame, out_dir: str) -> ingest.IngestResult:
-    res = ingest.curate_charge_lines(charge_lines)
-    curated = write_table(res.curated, f"{out_dir}/curated")
-    report = write_table(res.report, f"{out_dir}/report")
+    """Write each transaction once, and a report of odd values."""
+    curated, written = _counted(charge_lines.dropDuplicates(["tx_id"]), f"{out_dir}/curated", ingest.charge_line_checks())
+    report = _report(charge_lines.sparkSession, {
+        "rows_read": charge_lines.count(), "rows_written": written.pop("rows"), **written}, out_dir)
     return ingest.IngestResult(curated, None, report)
 
 
 def load_accounts(accounts: DataFrame, out_dir: str) -> ingest.IngestResult:
-    res = ingest.curate_accounts(accounts)
-    curated = write_table(res.curated, f"{out_dir}/curated")
-    quarantine = write_table(res.quarantine, f"{out_dir}/quarantine")
-    write_table(ingest.repeated_account_ids(curated), f"{out_dir}/repeated_account_ids")
-    write_table(ingest.unbalanced_accounts(curated), f"{out_dir}/unbalanced")
-    report = write_table(res.report, f"{out_dir}/report")
+    """Write curated headers, quarantine, both lists of accounts to look at, and a report."""
+    rows, unusable = ingest.curate_accounts(accounts)
+    curated, written = _counted(rows, f"{out_dir}/curated")
+    quarantine, held = _counted(unusable, f"{out_dir}/quarantine")
+    _, repeated = _counted(ingest.repeated_account_ids(curated), f"{out_dir}/repeated_account_ids")
+    _, unbalanced = _counted(ingest.unbalanced_accounts(curated), f"{out_dir}/unbalanced")
+    report = _report(accounts.sparkSession, {
+        "rows_read": accounts.count(), "rows_quarantined": held["rows"], "rows_written": written["rows"],
+        "accounts_on_several_rows": repeated["rows"], "unbalanced_rows": unbalanced["rows"]}, out_dir)
     return ingest.IngestResult(curated, quarantine, report)
 
 

@@ -12,7 +12,7 @@ from carepath import jobs
 from carepath.plans import ingest, loads
 from carepath.plans.incremental import append_new_rows, arrival_windows, read_grown
 from carepath.session import work_dir
-from carepath.sources.schemas import CLINIC_GROUP_UPDATES, CLINIC_GROUPS, ENCOUNTERS
+from carepath.sources.schemas import ACCOUNTS, CHARGE_LINES, CLINIC_GROUP_UPDATES, CLINIC_GROUPS, ENCOUNTERS
 from carepath.sources.sinks import CSV_READ, export_csv, read_csv
 from support import data_dir
 
@@ -70,7 +70,7 @@ def test_upsert_resumes_and_matches_one_shot_load(spark):
     # A first run that stops half way, then the job itself, which resumes.
     first = loads.upsert_encounter_batches(t.encounters.filter(F.col("loaded_at") < cut), root, 12).count()
     result = jobs.upsert_encounter_batches(spark, folder, root)
-    want = ingest.curate_encounters(t.encounters).curated
+    want, _ = ingest.curate_encounters(t.encounters)
     assert 0 < first < result.count()
     assert _rows(result) == _rows(want.select(*result.columns))
     again = jobs.upsert_encounter_batches(spark, folder, root)
@@ -83,7 +83,7 @@ def test_upsert_loses_nothing_after_a_stop_within_a_window(spark):
     cut = F.lit("2022-03-15 00:00:00").cast("timestamp_ntz")
     loads.upsert_encounter_batches(t.encounters.filter(F.col("loaded_at") < cut), root, 12)
     result = loads.upsert_encounter_batches(t.encounters, root, 12)
-    want = ingest.curate_encounters(t.encounters).curated
+    want, _ = ingest.curate_encounters(t.encounters)
     assert _rows(result) == _rows(want.select(*result.columns))
 
 
@@ -123,7 +123,7 @@ def test_ingest_encounters_quarantines_and_dedupes(spark):
     rows = [base + (dt.datetime(2021, 1, 3),), base + (dt.datetime(2021, 1, 2),),
             base + (dt.datetime(2021, 1, 2),),
             (1, None) + base[2:] + (t0,), (1, 11, None) + base[3:] + (t0,)]
-    res = ingest.curate_encounters(spark.createDataFrame(rows, ENCOUNTERS))
+    res = loads.load_encounters(spark.createDataFrame(rows, ENCOUNTERS), _fresh(spark, "ingest"))
     cur = res.curated.collect()
     assert len(cur) == 1 and cur[0]["loaded_at"] == dt.datetime(2021, 1, 2)
     assert sorted(r["reason"] for r in res.quarantine.collect()) == [
@@ -132,6 +132,23 @@ def test_ingest_encounters_quarantines_and_dedupes(spark):
     assert report == {"rows_read": 5, "rows_quarantined": 2, "rows_written": 1}
 
 
+def test_ingest_charge_lines_counts_odd_values(spark):
+    def line(tx, account, code, modifiers):
+        values = dict(tx_id=tx, account_id=account, hcpcs_code=code, modifiers=modifiers)
+        return tuple(values.get(f.name) for f in CHARGE_LINES.fields)
+
+    rows = [line(1, 1, "A", "95,1,2,3,4"), line(1, 1, "A", "95,1,2,3,4"), line(2, None, None, None), line(3, 1, None, "95")]
+    res = loads.load_charge_lines(spark.createDataFrame(rows, CHARGE_LINES), _fresh(spark, "ingest"))
+    assert sorted(r["tx_id"] for r in res.curated.collect()) == [1, 2, 3]
+    assert dict(map(tuple, res.report.collect())) == {
+        "rows_read": 4, "rows_written": 3, "null_account_id": 1, "null_hcpcs_code": 2, "over_four_modifiers": 1}
+
+
+def test_ingest_accounts_without_rows(spark):
+    res = loads.load_accounts(spark.createDataFrame([], ACCOUNTS), _fresh(spark, "ingest"))
+    assert {r["rows"] for r in res.report.collect()} == {0}
+
+
 def test_csv_round_trip_keeps_text_exactly(spark):
     # Made-up values with commas, quotes, padding and a newline.
     values = [("a,b", ' "q" ', "line1\nline2"), ("  pad", "", None)]
