@@ -1,10 +1,27 @@
-"""Key-level helpers: attaching per-key values and first rows."""
+"""Key-level helpers: dealing rows out, attaching per-key values and first rows."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 250_000  # wide rows of these tables take about 100 MB in a task
+
+
+def tasks_for(rows: int, per_task: int = ROWS_PER_TASK) -> int:
+    return max(1, math.ceil(rows / per_task))
+
+
+def deal_out(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Bring rows with equal ``keys`` together, for a grouping by these or more columns.
+
+    ``rows`` is about how many there are.  Larger tables get more tasks, so what
+    a task holds at a time doesn't grow with them, whatever the session's number of shuffle partitions.
+    """
+    return df.repartition(tasks_for(rows), *keys)
+
 
 def attach_per_key(df: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
     """Left-join values computed once per ``key`` back to ``df``.
