@@ -18,10 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepath.functions.calendar import month_start
+from carepath.operators.keys import tasks_for
 from carepath.sources.tables import Tables
 
 MONTH = "admit_month"
 LARGE = ("encounters", "accounts", "charge_lines")
+LEAST_BUCKETS = 8
+ROWS_PER_BUCKET = 500_000  # more buckets would mean many small files, as each has one per month
 CO_LOCATED = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
@@ -36,18 +39,22 @@ class ArrangedTables(Tables):
         return self.spark.table(f"{self.prefix}_{name}") if name in LARGE else super()._read(name)
 
 
-def arrange_tables(tables: Tables, root: str, prefix: str, buckets: int = 8) -> ArrangedTables:
+def arrange_tables(tables: Tables, root: str, prefix: str, buckets: int | None = None) -> ArrangedTables:
     """Write the large tables below the new folder ``root`` as catalog tables ``<prefix>_<name>``.
 
-    Choose ``buckets`` so that one account group of the largest table has a few hundred MB.
+    Without ``buckets``, there are so many account groups that one of the largest table has about
+    ``ROWS_PER_BUCKET`` rows, and ``LEAST_BUCKETS`` at least.
     """
+    if buckets is None:
+        buckets = max(LEAST_BUCKETS, tasks_for(max(getattr(tables, name).count() for name in LARGE), ROWS_PER_BUCKET))
     for name in LARGE:
         rows = getattr(tables, name)
         monthly = "admit_ts" in rows.columns
         if monthly:
             rows = rows.withColumn(MONTH, month_start(F.col("admit_ts")))
-        # One task writes a bucket's files, rather than every task a file for every bucket.
-        writer = (rows.repartition(buckets, "account_id").write.mode("errorifexists").format("parquet")
+        # One task writes a bucket's files, rather than every task a file for every bucket.  Rows without
+        # an account are one bucket however many they are, so all tasks share them.
+        writer = (rows.repartition(buckets, F.coalesce("account_id", F.xxhash64(*rows.columns))).write.mode("errorifexists").format("parquet")
                   .option("path", f"{root}/{name}").bucketBy(buckets, "account_id").sortBy("account_id"))
         (writer.partitionBy(MONTH) if monthly else writer).saveAsTable(f"{prefix}_{name}")
     return ArrangedTables(tables, prefix)

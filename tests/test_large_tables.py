@@ -35,3 +35,12 @@ def test_equal_rows_of_a_batch_are_added_once(spark):
         append_new_rows(spark.createDataFrame(rows, schema), path, ["k", "v"], "part")
     got = sorted(map(tuple, read_grown(spark, path, schema).select("k", "v", "part", "at").collect()), key=repr)
     assert got == [(1, None, 0, 4), (2, "a", 0, 1), (3, "b", 1, 7)]
+
+
+def test_larger_tables_are_arranged_in_more_account_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(arranged, "ROWS_PER_BUCKET", 200)
+    tables = Tables(spark, data_dir("sf0.001"))
+    arranged.arrange_tables(tables, str(tmp_path / "tables"), "more_groups")
+    details = {r["col_name"]: r["data_type"] for r in spark.sql("describe extended more_groups_encounters").collect()}
+    largest = max(getattr(tables, name).count() for name in arranged.LARGE)
+    assert int(details["Num Buckets"]) == -(-largest // 200) > arranged.LEAST_BUCKETS
