@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepath.functions.calendar import in_period, month_start
+from carepath.operators.keys import deal_out
 from carepath.operators.lookups import attach_department_lookups
 from carepath.operators.telehealth import telehealth_since
 from carepath.plans.extracts import ENCOUNTER_EXTRACT_KEYS, encounter_extract_columns, in_period_encounters
@@ -81,7 +82,7 @@ def arrival_count_drift(encounters: DataFrame, clinic_groups: DataFrame, fqhc_si
     """
     days = {"rows_day1": moment(day1), "rows_day2": moment(day2)}
     source = [c for c in ENCOUNTER_EXTRACT_KEYS if c in encounters.columns]
-    rows = encounters.groupBy(*source).agg(F.min("loaded_at").alias("first"), *[
+    rows = deal_out(encounters, encounters.count(), *source).groupBy(*source).agg(F.min("loaded_at").alias("first"), *[
         F.count_if(F.col("loaded_at") <= day).alias(name) for name, day in days.items()])
     rows = stage(rows, "first_arrivals")
     period = rows.filter(in_period(F.col("admit_ts"), rules.period_start, rules.period_end))

@@ -29,6 +29,18 @@ def _encounters(spark, rows):
     return spark.range(rows).select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in ENCOUNTERS.fields]).cache()
 
 
+def test_first_arrivals_of_large_tables_are_found_by_more_tasks(spark, one_partition):
+    staged = []
+
+    def stage(df, name):
+        staged.append(df.rdd.getNumPartitions())
+        return df
+
+    history.arrival_count_drift(_encounters(spark, 600_000), spark.createDataFrame([], CLINIC_GROUPS),
+                                spark.createDataFrame([], FQHC_SITES), Rules(), "2022-01-01", "2022-01-03", stage)
+    assert staged == [3]
+
+
 def test_equal_rows_of_a_batch_are_added_once(spark):
     path, schema = f"{new_run_dir(spark, 'grown')}/table", "k long, v string, part int, at int"
     for rows in ([(1, None, 0, 5), (1, None, 0, 4), (2, "a", 0, 1)], [(1, None, 0, 3), (3, "b", 1, 7)]):
