@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepath.functions.modifiers import modifier_parts
+from carepath.operators.keys import deal_out
 from carepath.sources.schemas import ENCOUNTER_ROW_KEY
 
 
@@ -43,7 +44,7 @@ def curate_encounters(encounters: DataFrame) -> IngestResult:
     quarantine = encounters.filter(~usable).withColumn(
         "reason", F.when(F.col("encounter_id").isNull(), "missing_encounter_id")
         .otherwise("missing_admit_ts"))
-    curated = (encounters.filter(usable)
+    curated = (deal_out(encounters.filter(usable), encounters.count(), *ENCOUNTER_ROW_KEY)
                .groupBy(*ENCOUNTER_ROW_KEY).agg(F.min("loaded_at").alias("loaded_at")))
     report = _report([("rows_read", _count(encounters)),
                       ("rows_quarantined", _count(quarantine)),

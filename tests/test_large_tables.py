@@ -29,6 +29,11 @@ def _encounters(spark, rows):
     return spark.range(rows).select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in ENCOUNTERS.fields]).cache()
 
 
+def test_large_encounter_tables_are_curated_by_more_tasks(spark, one_partition):
+    curated = ingest.curate_encounters(_encounters(spark, 600_000)).curated
+    assert curated.rdd.getNumPartitions() == 3 and curated.count() == 600_000
+
+
 def test_first_arrivals_of_large_tables_are_found_by_more_tasks(spark, one_partition):
     staged = []
 
