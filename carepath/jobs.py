@@ -488,7 +488,8 @@ def review_sample_by_clinic_group(spark: SparkSession, source_dir: str) -> DataF
 
 
 def bad_debt_risk(spark: SparkSession, source_dir: str) -> DataFrame:
-    return an.bad_debt_risk(_tables(spark, source_dir).accounts)
+    with staging(spark, "bad_debt_risk") as stage:
+        return write_table(an.bad_debt_risk(_tables(spark, source_dir).accounts, stage), f"{new_run_dir(spark, 'account_risks')}/table")
 
 
 def revenue_projection(spark: SparkSession, source_dir: str) -> DataFrame:

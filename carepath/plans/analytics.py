@@ -3,6 +3,8 @@ revenue projection."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -110,16 +112,17 @@ def account_features(accounts: DataFrame) -> DataFrame:
     return feats.join(label, "account_id")
 
 
-def bad_debt_risk(accounts: DataFrame) -> DataFrame:
+def bad_debt_risk(accounts: DataFrame, stage: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Logistic-regression probability of bad debt for every account.
 
+    ``stage`` keeps the model's inputs, which every step of the fit and the scoring read.
+
     Categorical inputs are one-hot encoded with an intercept and no
     regularisation, so the mean predicted risk of each financial class
     equals its observed bad-debt rate at convergence.
     """
-    data = account_features(accounts)
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
-                for c in CATEGORICAL]
+    data = stage(account_features(accounts), "features")
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                             outputCols=[f"{c}_oh" for c in CATEGORICAL], dropLast=True)
     numeric = ["log_charges", "paid_share", "adjusted_share", "length_of_stay", "on_hold",
@@ -128,7 +131,7 @@ def bad_debt_risk(accounts: DataFrame) -> DataFrame:
                                 outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0,
                             maxIter=200, tol=1e-9, standardization=True)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(data)
+    model = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(data)
     scored = model.transform(data)
     return scored.select("account_id", vector_to_array("probability")[1].alias("risk"))
 

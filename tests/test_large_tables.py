@@ -61,3 +61,16 @@ def test_larger_tables_are_arranged_in_more_account_groups(spark, tmp_path, monk
     details = {r["col_name"]: r["data_type"] for r in spark.sql("describe extended more_groups_encounters").collect()}
     largest = max(getattr(tables, name).count() for name in arranged.LARGE)
     assert int(details["Num Buckets"]) == -(-largest // 200) > arranged.LEAST_BUCKETS
+
+
+def test_model_inputs_are_computed_once(spark):
+    staged = []
+
+    def stage(df, name):
+        staged.append(name)
+        return df.cache()
+
+    accounts = Tables(spark, data_dir("sf0.001")).accounts
+    risks = analytics.bad_debt_risk(accounts, stage)
+    assert staged == ["features"]
+    assert risks.count() == accounts.select("account_id").na.drop().distinct().count()
