@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from carepath.functions.calendar import fiscal_year, month_start
 from carepath.functions.labels import braced_id, label_name
-from carepath.operators.keys import attach_per_key
+from carepath.operators.keys import attach_per_key, deal_out
 from carepath.operators.sequence import previous_within_key
 from carepath.functions.modifiers import has_slot_token
 from carepath.plans.audits import one_row_per_account, payment_summary
@@ -382,9 +382,9 @@ def dashboard_drilldown(encounters: DataFrame, clinic_groups: DataFrame, account
                         stage: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Distinct completed encounters, accounts and patients at every level from everything down to a department.
 
-    Each thing counted becomes a row of its own per level.  Repeats of it go in one grouping,
-    which tasks begin before the shuffle, and a second one counts; so the top level, which holds
-    everything, is spread over all tasks too.
+    Each thing counted becomes a row of its own per level.  All rows of a thing are brought to one
+    task first, which makes the levels and drops repeats, and a second grouping counts; so rows are moved
+    once rather than once per level, and the top level, which holds everything, is spread over all tasks too.
     """
     groups = clinic_groups.select("dept_id", "clinic_group", F.upper(F.rtrim("service_line")).alias("service_line")).distinct()
     visits = (encounters.filter(F.col("appt_status_code").isin(list(rules.completed_status)))
@@ -397,7 +397,8 @@ def dashboard_drilldown(encounters: DataFrame, clinic_groups: DataFrame, account
     counted = {"encounters": visits.select(*DRILLDOWN, F.col("encounter_id").cast("string").alias("thing")),
                "accounts": of_account.select(*DRILLDOWN, F.col("account_id").cast("string").alias("thing")),
                "patients": of_account.join(patients, "account_id").select(*DRILLDOWN, F.col("patient_mrn").alias("thing"))}
-    things = reduce(DataFrame.unionByName, [df.distinct().withColumn("kind", F.lit(kind)) for kind, df in counted.items()])
+    things = reduce(DataFrame.unionByName, [df.withColumn("kind", F.lit(kind)) for kind, df in counted.items()])
+    things = deal_out(things, len(counted) * visits.count(), "kind", "thing")
     levels = F.explode(F.sequence(F.lit(0), F.lit(len(DRILLDOWN)))).alias("level")
     per_level = things.select(levels, "*").withColumns({c: F.when(F.col("level") > i, F.col(c)) for i, c in enumerate(DRILLDOWN)})
     distinct = per_level.groupBy("level", *DRILLDOWN, "kind", "thing").agg(F.lit(1))

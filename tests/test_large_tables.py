@@ -74,3 +74,10 @@ def test_model_inputs_are_computed_once(spark):
     risks = analytics.bad_debt_risk(accounts, stage)
     assert staged == ["features"]
     assert risks.count() == accounts.select("account_id").na.drop().distinct().count()
+
+
+def test_things_are_moved_before_they_are_repeated_per_level(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    counts = reports.dashboard_drilldown(t.encounters, t.clinic_groups, t.accounts, t.rules, lambda df, name: df)
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("RepartitionByExpression [kind")
