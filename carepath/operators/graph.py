@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a loop state and cut its lineage (reliable checkpoint)."""
     from carepath.session import work_dir
     work_dir(df.sparkSession)
@@ -45,7 +45,7 @@ def jump_to_ends(links: DataFrame) -> tuple[DataFrame, DataFrame]:
             "src",
             F.coalesce("__n_dst", "dst").alias("dst"),
             (F.col("depth") + F.coalesce("__n_depth", F.lit(0))).alias("depth"))
-        state = _cut(stepped)
+        state = cut_lineage(stepped)
         open_rows = state.join(srcs, state["dst"] == srcs["__s"], "left_semi").count()
         if open_rows == 0 or open_rows == remaining:
             break
@@ -71,7 +71,7 @@ def resolve_cycles(links: DataFrame) -> DataFrame:
     for _ in range(rounds):
         nxt = state.select(F.col("src").alias("__n_src"), F.col("dst").alias("__n_dst"),
                            F.col("low").alias("__n_low"))
-        state = _cut(state.join(nxt, state["dst"] == nxt["__n_src"]).select(
+        state = cut_lineage(state.join(nxt, state["dst"] == nxt["__n_src"]).select(
             "src", F.col("__n_dst").alias("dst"), F.least("low", "__n_low").alias("low")))
     # After at least n steps every pointer sits on a cycle, and every cycle
     # account is some pointer's target; a cycle account's window covers its
@@ -93,9 +93,9 @@ def resolve_cycles(links: DataFrame) -> DataFrame:
 
 def chain_roots(links: DataFrame) -> DataFrame:
     """(src, root, depth, cycle) for every source of a single-link graph."""
-    links = _cut(links)
+    links = cut_lineage(links)
     ends, stuck = jump_to_ends(links)
-    cycles = resolve_cycles(_cut(stuck))
+    cycles = resolve_cycles(cut_lineage(stuck))
     return (ends.withColumn("cycle", F.lit(False))
             .unionByName(cycles.withColumn("cycle", F.lit(True))))
 
@@ -111,8 +111,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     both = (edges.select("a", "b")
             .unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
             .filter(F.col("a") != F.col("b")).distinct())
-    both = _cut(both)
-    labels = _cut(nodes.select("id", F.col("id").alias("label")))
+    both = cut_lineage(both)
+    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
     while True:
         offers = both.join(labels, both["b"] == labels["id"]).select(
             F.col("a").alias("id"), F.col("label"))
@@ -120,7 +120,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         hop = proposed.select(F.col("id").alias("__h"), F.col("label").alias("__hl"))
         jumped = proposed.join(hop, proposed["label"] == hop["__h"], "left").select(
             "id", F.least("label", F.coalesce("__hl", "label")).alias("label"))
-        jumped = _cut(jumped)
+        jumped = cut_lineage(jumped)
         changed = (jumped.join(labels.select(F.col("id").alias("__o"),
                                              F.col("label").alias("__ol")),
                                F.col("id") == F.col("__o"))

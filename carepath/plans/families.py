@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepath.operators.graph import chain_roots, connected_components
+from carepath.operators.graph import chain_roots, connected_components, cut_lineage
 
 
 def mother_links(accounts: DataFrame) -> DataFrame:
@@ -27,20 +27,24 @@ def mother_account_roots(accounts: DataFrame) -> DataFrame:
 def patient_account_groups(accounts: DataFrame) -> DataFrame:
     """Accounts joined by a shared record number or a mother link.
 
-    A record number links each of its accounts to the smallest one (a star,
-    not all pairs), which gives the same groups with one edge per account.
+    The smallest account of each record number stands for all of them, and an account goes by
+    the smallest one that stands for it.  So only links between these remain to be followed: mother
+    links, and those of accounts with several record numbers.
     """
-    nodes = accounts.filter(F.col("account_id").isNotNull()).select(
-        F.col("account_id").alias("id")).distinct()
-    by_mrn = accounts.filter(F.col("account_id").isNotNull() & F.col("patient_mrn").isNotNull())
-    hub = by_mrn.groupBy("patient_mrn").agg(F.min("account_id").alias("hub"))
-    mrn_edges = by_mrn.join(hub, "patient_mrn").select(
-        F.col("account_id").alias("a"), F.col("hub").alias("b"))
-    mothers = accounts.filter(F.col("account_id").isNotNull()
-                              & F.col("mother_account_id").isNotNull()).select(
-        F.col("account_id").alias("a"), F.col("mother_account_id").alias("b"))
-    mothers = mothers.join(nodes, mothers["b"] == nodes["id"], "left_semi")
-    groups = connected_components(nodes, mrn_edges.unionByName(mothers))
-    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return groups.join(sizes, "component").select(
-        F.col("node").alias("account_id"), F.col("component").alias("group_id"), "group_size")
+    known = accounts.filter(F.col("account_id").isNotNull())
+    numbered = known.filter(F.col("patient_mrn").isNotNull()).select("patient_mrn", "account_id")
+    first = numbered.groupBy("patient_mrn").agg(F.min("account_id").alias("first"))
+    stands = numbered.join(first, "patient_mrn").select("account_id", "first").unionByName(
+        known.filter(F.col("patient_mrn").isNull()).select("account_id", F.col("account_id").alias("first")))
+    names = cut_lineage(stands.groupBy("account_id").agg(F.array_sort(F.collect_set("first")).alias("names")))
+    name_of = names.select("account_id", F.col("names")[0].alias("name"))
+    several = names.filter(F.size("names") > 1).select(F.col("names")[0].alias("a"), F.explode("names").alias("b"))
+    mothers = known.filter(F.col("mother_account_id").isNotNull()).select("account_id", "mother_account_id").distinct()
+    mothers = (mothers.join(name_of.withColumnRenamed("name", "a"), "account_id")
+               .join(name_of.select(F.col("account_id").alias("mother_account_id"), F.col("name").alias("b")), "mother_account_id"))
+    edges = cut_lineage(several.unionByName(mothers.select("a", "b")).filter(F.col("a") != F.col("b")).distinct())
+    joined = connected_components(edges.select(F.explode(F.array("a", "b")).alias("id")).distinct(), edges)
+    groups = name_of.join(joined, name_of["name"] == joined["node"], "left").select(
+        "account_id", F.coalesce("component", "name").alias("group_id"))
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group_id").select("account_id", "group_id", "group_size")

@@ -81,3 +81,19 @@ def test_things_are_moved_before_they_are_repeated_per_level(spark):
     counts = reports.dashboard_drilldown(t.encounters, t.clinic_groups, t.accounts, t.rules, lambda df, name: df)
     plan = counts._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate explode") < plan.index("RepartitionByExpression [kind")
+
+
+def test_only_links_between_patients_are_followed(spark, monkeypatch):
+    followed, components = [], families.connected_components
+    monkeypatch.setattr(families, "connected_components", lambda nodes, edges: followed.append(edges.count()) or components(nodes, edges))
+
+    def groups(*rows):
+        values = [dict(account_id=a, patient_mrn=mrn, mother_account_id=mother) for a, mrn, mother in rows]
+        table = spark.createDataFrame([tuple(v.get(f.name) for f in ACCOUNTS.fields) for v in values], ACCOUNTS)
+        return sorted(map(tuple, families.patient_account_groups(table).collect()))
+
+    assert groups((1, "A", None), (2, "A", None), (3, None, None)) == [(1, 1, 2), (2, 1, 2), (3, 3, 1)]
+    # 5 and 7 share B, 7 and 4 share C, and 9 is a daughter of 5; 8 names a mother that is no account.
+    rows = [(5, "B", None), (7, "B", None), (7, "C", None), (4, "C", None), (9, None, 5), (8, "D", 99), (None, "B", 8)]
+    assert groups(*rows) == [(4, 4, 4), (5, 4, 4), (7, 4, 4), (8, 8, 1), (9, 4, 4)]
+    assert followed[0] == 0
