@@ -71,9 +71,8 @@ def merge_encounters(rows: DataFrame, path: str) -> None:
     The table is unique on the 13 columns other than the arrival time and keeps
     the earliest arrival.  Equal rows share their admission month, which partitions it.
     """
-    batch = usable_encounters(rows).groupBy(*ENCOUNTER_ROW_KEY).agg(F.min("loaded_at").alias("loaded_at"))
-    append_new_rows(batch.withColumn("admit_month", month_start(F.col("admit_ts"))), path,
-                    ENCOUNTER_ROW_KEY, "admit_month")
+    batch = usable_encounters(rows).withColumn("admit_month", month_start(F.col("admit_ts")))
+    append_new_rows(batch, path, ENCOUNTER_ROW_KEY, "admit_month")
 
 
 def merged_encounters(spark: SparkSession, path: str) -> DataFrame:
