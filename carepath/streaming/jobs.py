@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepath.functions.calendar import month_start
+from carepath.operators.keys import deal_out
 from carepath.operators.telehealth import modifier_test, procedure_test
 from carepath.plans.incremental import read_grown
 from carepath.plans.loads import merge_encounters, merged_encounters
@@ -39,11 +40,12 @@ def _run(writer, out_dir: str) -> None:
     writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
 
 
-def _kept(rows: DataFrame, out_dir: str, *partitions: str) -> DataFrame:
-    """Append a stream to the table ``out_dir/rows`` and return all rows so far."""
+def _kept(rows: DataFrame, out_dir: str, keys: list[str], *partitions: str) -> DataFrame:
+    """Append a stream to the table ``out_dir/rows`` and return all rows so far, dealt out by ``keys``."""
     path = f"{out_dir}/rows"
     _run(rows.writeStream.format("parquet").option("path", path).partitionBy(*partitions), out_dir)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    kept = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return deal_out(kept, kept.count(), *keys)
 
 
 def telehealth_accounts(lines: DataFrame, rules: Rules, out_dir: str) -> DataFrame:
@@ -81,7 +83,7 @@ def _completed(rows: DataFrame, rules: Rules) -> DataFrame:
 def account_encounter_counts(encounters: DataFrame, rules: Rules, out_dir: str) -> DataFrame:
     """Distinct completed encounters per account and its latest arrival."""
     rows = _completed(encounters, rules).filter(F.col("account_id").isNotNull())
-    return _kept(rows.select("account_id", "encounter_id", "loaded_at"), out_dir).groupBy("account_id").agg(
+    return _kept(rows.select("account_id", "encounter_id", "loaded_at"), out_dir, ["account_id"]).groupBy("account_id").agg(
         F.count_distinct("encounter_id").alias("encounters"), F.max("loaded_at").alias("last_loaded_at"))
 
 
@@ -98,7 +100,7 @@ def monthly_volume(encounters: DataFrame, rules: Rules, out_dir: str, late_after
     """
     rows = _completed(encounters, rules).filter(F.col("admit_ts").isNotNull()).withColumns(
         {"month": month_start(F.col("admit_ts")), "late": _late("admit_ts", late_after_days)})
-    return _kept(rows, out_dir, "late").groupBy("dept_id", "month").agg(
+    return _kept(rows, out_dir, ["dept_id", "month", "encounter_id"], "late").groupBy("dept_id", "month").agg(
         F.count_distinct(F.when(~F.col("late"), F.col("encounter_id"))).alias("encounters"),
         F.count_if("late").alias("late_rows"))
 
@@ -106,5 +108,5 @@ def monthly_volume(encounters: DataFrame, rules: Rules, out_dir: str, late_after
 def daily_charges(lines: DataFrame, out_dir: str, late_after_days: int = 30) -> DataFrame:
     """Lines, amount and late lines per service date, each transaction counted once."""
     rows = lines.select("tx_id", "service_date", "charge_amount", _late("service_date", late_after_days).alias("late"))
-    return _kept(rows, out_dir).dropDuplicates(["tx_id"]).groupBy("service_date").agg(
+    return _kept(rows, out_dir, ["tx_id"]).dropDuplicates(["tx_id"]).groupBy("service_date").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("charge_amount").alias("amount"), F.count_if("late").alias("late_lines"))

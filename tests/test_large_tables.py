@@ -12,6 +12,7 @@ from carepath.session import new_run_dir
 from carepath.sources import arranged
 from carepath.sources.schemas import ACCOUNTS, CLINIC_GROUPS, ENCOUNTERS, FQHC_SITES
 from carepath.sources.tables import Tables
+from carepath.streaming import jobs
 from support import data_dir
 
 
@@ -46,6 +47,19 @@ def test_first_arrivals_of_large_tables_are_found_by_more_tasks(spark, one_parti
     assert staged == [3]
 
 
+def _arrived(spark, rows):
+    """A stream of completed encounters, and the folder for a job's output."""
+    run = new_run_dir(spark, "arrived")
+    _encounters(spark, rows).withColumn("appt_status_code", F.lit("2")).write.parquet(f"{run}/landing")
+    return jobs.arrival_stream(spark, f"{run}/landing", ENCOUNTERS, files_per_batch=100), f"{run}/out"
+
+
+def test_encounters_of_many_accounts_are_counted_by_more_tasks(spark, one_partition):
+    stream, out = _arrived(spark, 600_000)
+    counts = jobs.account_encounter_counts(stream, Rules(), out)
+    assert counts.rdd.getNumPartitions() == 3 and counts.count() == 600_000
+
+
 def test_equal_rows_of_a_batch_are_added_once(spark):
     path, schema = f"{new_run_dir(spark, 'grown')}/table", "k long, v string, part int, at int"
     for rows in ([(1, None, 0, 5), (1, None, 0, 4), (2, "a", 0, 1)], [(1, None, 0, 3), (3, "b", 1, 7)]):
