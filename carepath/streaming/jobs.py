@@ -96,13 +96,18 @@ def monthly_volume(encounters: DataFrame, rules: Rules, out_dir: str, late_after
 
     A row is on time when it arrives within ``late_after_days`` of the
     admission.  Late rows are kept whole in a part of the table of their own,
-    ``out_dir/rows/late=true``.
+    ``out_dir/rows/late=true``; other rows keep only what is counted.
     """
+    counted = ["dept_id", "month", "encounter_id"]
     rows = _completed(encounters, rules).filter(F.col("admit_ts").isNotNull()).withColumns(
         {"month": month_start(F.col("admit_ts")), "late": _late("admit_ts", late_after_days)})
-    return _kept(rows, out_dir, ["dept_id", "month", "encounter_id"], "late").groupBy("dept_id", "month").agg(
-        F.count_distinct(F.when(~F.col("late"), F.col("encounter_id"))).alias("encounters"),
-        F.count_if("late").alias("late_rows"))
+    # Tasks sort their rows by part before they write them, so short rows save memory.
+    rows = rows.withColumns({c: F.when(F.col("late"), F.col(c)) for c in rows.columns if c not in (*counted, "late")})
+    # A month of a large department has too many encounters for one task, so these are told apart first.
+    per_encounter = _kept(rows, out_dir, counted, "late").groupBy(*counted).agg(
+        F.bool_or(~F.col("late")).alias("on_time"), F.count_if("late").alias("late_rows"))
+    return per_encounter.groupBy("dept_id", "month").agg(
+        F.count_if("on_time").alias("encounters"), F.sum("late_rows").alias("late_rows"))
 
 
 def daily_charges(lines: DataFrame, out_dir: str, late_after_days: int = 30) -> DataFrame:

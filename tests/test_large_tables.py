@@ -1,6 +1,7 @@
 """Work is dealt out by the size of the tables, not by the session's number of shuffle partitions."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,14 @@ def test_encounters_of_many_accounts_are_counted_by_more_tasks(spark, one_partit
     assert counts.rdd.getNumPartitions() == 3 and counts.count() == 600_000
 
 
+def test_encounters_of_one_large_month_are_counted_by_more_tasks(spark, one_partition):
+    stream, out = _arrived(spark, 600_000)
+    volume = jobs.monthly_volume(stream, Rules(), out)
+    assert [tuple(r) for r in volume.collect()] == [(None, dt.date(2022, 1, 1), 600_000, 0)]
+    plan = volume._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(dept_id#\d+, month#\d+, encounter_id#\d+L, 3\)", plan)
+
+
 def test_equal_rows_of_a_batch_are_added_once(spark):
     path, schema = f"{new_run_dir(spark, 'grown')}/table", "k long, v string, part int, at int"
     for rows in ([(1, None, 0, 5), (1, None, 0, 4), (2, "a", 0, 1)], [(1, None, 0, 3), (3, "b", 1, 7)]):

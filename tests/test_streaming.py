@@ -6,6 +6,8 @@ import datetime as dt
 import uuid
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from carepath.rules import Rules
 from carepath.session import work_dir
 from carepath.sources.schemas import CHARGE_LINES, ENCOUNTERS
@@ -63,6 +65,16 @@ def test_late_rows_are_counted_apart(spark):
     assert volume == [[("7", january, 2, 0)], [("7", january, 2, 2)]]
 
 
+def test_only_late_rows_are_kept_whole(spark):
+    root, whole = f"{work_dir(spark)}/tests/late-{uuid.uuid4().hex}", [f.name for f in ENCOUNTERS.fields]
+    spark.createDataFrame([_encounter(1, 10, 1, 3), _encounter(1, 13, 2, 40)], ENCOUNTERS).write.parquet(f"{root}/landing")
+    jobs.monthly_volume(jobs.arrival_stream(spark, f"{root}/landing", ENCOUNTERS, 100), Rules(), f"{root}/out")
+    kept = {late: [tuple(r) for r in spark.read.parquet(f"{root}/out/rows").filter(F.col("late") == late).select(whole).collect()]
+            for late in (True, False)}
+    on_time = {"encounter_id": 10, "dept_id": "7"}
+    assert kept == {True: [_encounter(1, 13, 2, 40)], False: [tuple(on_time.get(c) for c in whole)]}
+
+
 def test_a_transaction_is_charged_once(spark):
     files = [[_line(1, 1, "5.00", 2), _line(2, 1, "-1.50", 40)], [_line(1, 1, "5.00", 2), _line(3, 2, "2.00", 3)]]
     charges = _after_each_file(spark, CHARGE_LINES, files, jobs.daily_charges)
