@@ -49,16 +49,20 @@ def _frequent_pairs(pairs: np.ndarray) -> np.ndarray:
 
 def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
     """(first rule symbol, rules as pairs of symbols, compressed symbols)."""
-    symbols = ids.astype(np.uint64)
+    symbols = ids.astype(np.uint32)
     first = following = int(ids.max()) + 1 if len(ids) else 0
     rules = [np.empty((0, 2), np.uint32)]
     while len(symbols) > 1:
-        pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
+        # Short pairs are sorted in half the time.
+        kind, bits = (np.uint32, 16) if following <= 1 << 16 else (np.uint64, 32)
+        symbols, bits = symbols.astype(kind, copy=False), kind(bits)
+        pairs = symbols[:-1] << bits | symbols[1:]
         frequent = _frequent_pairs(pairs)
         if not len(frequent):
             break
         starts = np.zeros(following, bool)
-        starts[frequent >> np.uint64(32)] = True
+        left, right = frequent >> bits, frequent & ((kind(1) << bits) - kind(1))
+        starts[left] = True
         at = np.flatnonzero(starts[symbols[:-1]])
         rule = np.minimum(np.searchsorted(frequent, pairs[at]), len(frequent) - 1)
         found = frequent[rule] == pairs[at]
@@ -67,11 +71,11 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
         row = np.concatenate(([True], np.diff(at) != 1))
         since = np.arange(len(at)) - np.flatnonzero(row)[np.cumsum(row) - 1]
         at, rule = at[since % 2 == 0], rule[since % 2 == 0]
-        symbols[at] = (following + rule).astype(np.uint64)
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
+        symbols[at] = following + rule
         symbols = symbols[kept]
-        rules.append(np.stack([frequent >> np.uint64(32), frequent & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
+        rules.append(np.stack([left, right], 1).astype(np.uint32))
         following += len(frequent)
     return first, np.concatenate(rules), symbols.astype(np.uint32)
 

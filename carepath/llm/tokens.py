@@ -26,6 +26,14 @@ def _byte_names() -> dict[int, int]:
     return {b: 256 + i for i, b in enumerate(hidden)}
 
 
+def _is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 def _pieces_of(spec: dict) -> tuple[str, bool, str] | None:
     """(pattern of pieces, whether case is dropped, what stands before a word) of the kinds of tokenizer known here."""
     normal, cut = spec["normalizer"], spec["pre_tokenizer"]
@@ -34,6 +42,9 @@ def _pieces_of(spec: dict) -> tuple[str, bool, str] | None:
     kinds = [[part["type"] for part in whole.get(name, ())] for whole, name in ((normal or {}, "normalizers"), (cut or {}, "pretokenizers"))]
     if kinds == [["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]]:
         split, level = cut["pretokenizers"]
+        spaces = normal["normalizers"][1]
+        if (spaces["pattern"], spaces["content"]) != ({"Regex": r"\s+"}, " "):
+            return None
         if split["behavior"] == "Removed" and split["invert"] and not level["use_regex"] and not level["add_prefix_space"]:
             return split["pattern"]["Regex"], True, ""
     return None
@@ -49,6 +60,8 @@ class Encoder(dict):
     never joins either, such as letters and punctuation, which repeat far more often
     than whole words; the library's model encodes each piece once.  Words of
     unusual characters, and all those of other kinds of tokenizer, go through the whole library.
+    Where case and the kind of white space make no difference, texts of Latin-1 characters are brought
+    to lower case and single lines first, so that fewer different words are met.
     The name of a special token in a text gives that token's id, as by the library's default.
     """
 
@@ -57,10 +70,13 @@ class Encoder(dict):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         spec = json.loads(self._tokenizer.to_str())
+        self._names = [token["content"].lower() for token in spec["added_tokens"]]
         self._special = re.compile("|".join(re.escape(token["content"]) for token in spec["added_tokens"]) or r"(?!)").search
         pattern, self._lower, self._before = _pieces_of(spec) or (None, False, "")
         self._cut = pattern and regex.compile(pattern).findall
-        self._model, self._pieces = self._tokenizer.model, {}
+        self._model = self._tokenizer.model
+        # Without a space before it, a piece is a word like others, and one mapping has the room of two.
+        self._pieces, self._room = ({}, REMEMBERED) if self._before or not self._cut else (self, 2 * REMEMBERED)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -70,7 +86,7 @@ class Encoder(dict):
         if ids is None:
             named = piece.replace(" ", "Ġ") if piece.isascii() else piece.encode().decode("latin-1").translate(_byte_names())
             ids = b"".join([token.id.to_bytes(4, "little") for token in self._model.tokenize(named)])
-            if len(piece) <= LONGEST_REMEMBERED and len(self._pieces) < REMEMBERED:
+            if len(piece) <= LONGEST_REMEMBERED and len(self._pieces) < self._room:
                 self._pieces[piece] = ids
         return ids
 
@@ -89,7 +105,7 @@ class Encoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = self._word(word)
-        if len(word) <= LONGEST_REMEMBERED and len(self) < REMEMBERED:
+        if len(word) <= LONGEST_REMEMBERED and len(self) < self._room:
             self[word] = ids
         return ids
 
@@ -97,6 +113,10 @@ class Encoder(dict):
         """The ids of a whole text; none for null."""
         if not text:
             return b""
+        if self._lower and _is_latin(text):
+            own = text.lower()
+            if not any(name in own for name in self._names):
+                return b"".join(map(self.__getitem__, own.replace("\n", " ").split(" ")))
         if SPACE_AFTER_SPACE.search(text):
             first, *rest = WORD_START.split(text)
             rest = [word[1:] for word in rest]

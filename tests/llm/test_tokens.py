@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from carepath.llm import packing, token_store
-from carepath.llm.tokens import encoder
+from carepath.llm.tokens import Encoder, encoder
 
 TEXTS = [None, "", " ", "one two two, three.", "a  b\t c\n\n d ", "él niño it's 12 34!", "x" * 5000, "same words " * 900,
          "<|endoftext|> is text", "one two two, three.", "trailing  "]
@@ -31,6 +31,12 @@ def test_words_give_the_ids_of_the_whole_text(word_tokenizer, byte_tokenizer):
             assert encoder(path).encode(text) == ids_of(path, text)[:-1].tobytes()
 
 
+def test_case_and_line_ends_make_no_new_words(word_tokenizer):
+    words = Encoder(word_tokenizer)
+    assert words.encode("one two\nTWO One\ntwo") == ids_of(word_tokenizer, "one two two one two")[:-1].tobytes()
+    assert set(words) == {"one", "two"}
+
+
 def test_names_of_special_tokens_give_their_ids(byte_tokenizer):
     assert np.frombuffer(encoder(byte_tokenizer).encode("a <|endoftext|> b"), "<u4").tolist() == [64, 220, 50256, 275]
 
