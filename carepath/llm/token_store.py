@@ -34,6 +34,7 @@ from carepath.sources.sinks import write_table
 SHARD_IDS = 1 << 19  # ids in a shard, unless one document has more
 LEAST_PAIRS = 12     # a rule must save more than it costs
 STEP_DOWN = 8        # each pass replaces pairs down to this fraction of the top count
+SLOT_BITS = 18       # of the hashes by which pairs find their rules
 
 SHARDS = ("part int, before long, n_ids long, doc_ids array<bigint>, sizes array<bigint>, "
           "first_rule long, rules binary, expands binary, symbols binary")
@@ -41,10 +42,18 @@ SHARDS = ("part int, before long, n_ids long, doc_ids array<bigint>, sizes array
 
 def _frequent_pairs(pairs: np.ndarray) -> np.ndarray:
     """The distinct pairs, sorted, that occur about as often as the top one."""
-    ordered = np.sort(pairs)
-    starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
-    counts = np.diff(np.append(starts, len(ordered)))
-    return ordered[starts[counts >= max(LEAST_PAIRS, counts.max() // STEP_DOWN)]]
+    ordered, more = np.sort(pairs), LEAST_PAIRS - 1
+    # A pair that stands again so many places on occurs often enough; such places are few.
+    again = np.concatenate(([False], ordered[more:] == ordered[:-more], [False]))
+    starts, ends = np.flatnonzero(again[1:] != again[:-1]).reshape(-1, 2).T
+    counts = ends - starts + more
+    return ordered[starts[counts >= counts.max(initial=0) // STEP_DOWN]]
+
+
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    """A short hash of each pair."""
+    kind, bits = pairs.dtype.type, 8 * pairs.itemsize
+    return (pairs * kind(0x9E3779B97F4A7C15 >> 64 - bits) >> kind(bits - SLOT_BITS)).astype(np.intp)
 
 
 def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
@@ -60,17 +69,22 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
         frequent = _frequent_pairs(pairs)
         if not len(frequent):
             break
-        starts = np.zeros(following, bool)
         left, right = frequent >> bits, frequent & ((kind(1) << bits) - kind(1))
-        starts[left] = True
-        at = np.flatnonzero(starts[symbols[:-1]])
-        rule = np.minimum(np.searchsorted(frequent, pairs[at]), len(frequent) - 1)
-        found = frequent[rule] == pairs[at]
+        # A slot names one rule; pairs that share the slot of another search for theirs.
+        slots, own_slots = _slots(pairs), _slots(frequent)
+        taken, rule_of = np.zeros(1 << SLOT_BITS, bool), np.zeros(1 << SLOT_BITS, np.int64)
+        taken[own_slots], rule_of[own_slots] = True, np.arange(len(frequent))
+        at = np.flatnonzero(taken.take(slots, mode="wrap"))  # faster than with a check of bounds
+        wanted, rule = pairs[at], rule_of[slots[at]]
+        other = np.flatnonzero(frequent[rule] != wanted)
+        rule[other] = np.minimum(np.searchsorted(frequent, wanted[other]), len(frequent) - 1)
+        found = frequent[rule] == wanted
         at, rule = at[found], rule[found]
         # Of pairs that overlap in a row, every second is replaced.
-        row = np.concatenate(([True], np.diff(at) != 1))
-        since = np.arange(len(at)) - np.flatnonzero(row)[np.cumsum(row) - 1]
-        at, rule = at[since % 2 == 0], rule[since % 2 == 0]
+        place = np.arange(len(at))
+        begins = np.concatenate(([True], at[1:] - at[:-1] != 1))
+        chosen = (place - np.maximum.accumulate(np.where(begins, place, 0))) & 1 == 0
+        at, rule = at[chosen], rule[chosen]
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
         symbols[at] = following + rule
@@ -90,8 +104,7 @@ def expansion_lengths(first: int, rules: np.ndarray) -> np.ndarray:
     return lengths
 
 
-def expand(first: int, rules: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """The ids that symbols stand for."""
+def _expand_each(first: int, rules: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     while (compound := symbols >= first).any():
         at = np.cumsum(compound) - compound + np.arange(len(symbols))
         out = np.empty(len(symbols) + compound.sum(), np.uint32)
@@ -102,6 +115,19 @@ def expand(first: int, rules: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return symbols
 
 
+def expand(first: int, rules: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The ids that symbols stand for.  Symbols that repeat are expanded once and copied."""
+    used = np.zeros(first + len(rules), bool)
+    used[symbols] = True
+    different = np.flatnonzero(used)
+    lengths = np.concatenate((np.ones(first, np.int64), expansion_lengths(first, rules)))
+    starts = np.zeros(len(used), np.int64)
+    starts[different] = np.cumsum(lengths[different]) - lengths[different]
+    own = lengths[symbols]
+    shift = starts[symbols] - np.cumsum(own) + own
+    return _expand_each(first, rules, different.astype(np.uint32))[np.repeat(shift, own) + np.arange(own.sum())]
+
+
 def _width(top: int) -> str:
     return "<u2" if top < 1 << 16 else "<u4"
 
@@ -143,11 +169,12 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) ->
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
         part, end = TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes()
-        encode_text = encoder(tokenizer_file).encode
+        encode_all = encoder(tokenizer_file).encode_all
         before, held, docs = 0, 0, []
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                docs.append((doc_id, encode_text(text.as_py()) + end))
+            texts = (text.as_py() for text in batch["text"])
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode_all(texts), strict=True):
+                docs.append((doc_id, ids + end))
                 held += len(docs[-1][1]) // 4
                 if held >= SHARD_IDS:
                     yield pa.RecordBatch.from_pylist([_shard(part, before, docs)], schema)

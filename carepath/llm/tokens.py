@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import codecs
 import functools
 import json
 import re
+import string
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 REMEMBERED = 200_000     # words a worker keeps, and as many pieces of words: about 60 MB
 LONGEST_REMEMBERED = 40  # characters
+TOGETHER = 1 << 23       # characters of texts whose words are looked up at once
 SPACE_AFTER_SPACE = re.compile(r"\s ")
 WORD_START = re.compile(r"(?<=\S)(?= )")
 PLAIN = re.compile(r"[!-~¡-ÿ]+")  # characters that no normalizer changes but for their case
@@ -18,12 +25,14 @@ PLAIN = re.compile(r"[!-~¡-ÿ]+")  # characters that no normalizer changes but
 BYTE_LEVEL_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-@functools.cache
-def _byte_names() -> dict[int, int]:
+def _byte_names() -> str:
     """Byte-level vocabularies write a byte as its Latin-1 character if that is visible, else as one from 256 on."""
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     hidden = [b for b in range(256) if b not in visible]
-    return {b: 256 + i for i, b in enumerate(hidden)}
+    return "".join(chr(b if b in visible else 256 + hidden.index(b)) for b in range(256))
+
+
+BYTE_NAMES = _byte_names()
 
 
 def _is_latin(text: str) -> bool:
@@ -75,17 +84,22 @@ class Encoder(dict):
         pattern, self._lower, self._before = _pieces_of(spec) or (None, False, "")
         self._cut = pattern and regex.compile(pattern).findall
         self._model = self._tokenizer.model
+        # Marks that end a word are a piece of their own, whatever their number.
+        self._marks = string.punctuation if self._cut and self._cut("a" + string.punctuation) == ["a", string.punctuation] else ""
         # Without a space before it, a piece is a word like others, and one mapping has the room of two.
         self._pieces, self._room = ({}, REMEMBERED) if self._before or not self._cut else (self, 2 * REMEMBERED)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
+    def _model_ids(self, piece: str) -> bytes:
+        named = piece if piece.isascii() and piece.isalpha() else codecs.charmap_decode(piece.encode(), "strict", BYTE_NAMES)[0]
+        return array("I", [token.id for token in self._model.tokenize(named)]).tobytes()
+
     def _piece(self, piece: str) -> bytes:
         ids = self._pieces.get(piece)
         if ids is None:
-            named = piece.replace(" ", "Ġ") if piece.isascii() else piece.encode().decode("latin-1").translate(_byte_names())
-            ids = b"".join([token.id.to_bytes(4, "little") for token in self._model.tokenize(named)])
+            ids = self._model_ids(piece)
             if len(piece) <= LONGEST_REMEMBERED and len(self._pieces) < self._room:
                 self._pieces[piece] = ids
         return ids
@@ -98,10 +112,10 @@ class Encoder(dict):
             return self._piece(self._before + own)
         if self._special(word):
             return self._encode(" " + word)
-        word = own
-        if word[-1] in ".,;:!?" and word[:-1].isalpha():
-            return self._piece(self._before + word[:-1]) + self._piece(word[-1])
-        return b"".join(map(self._piece, self._cut(self._before + word)))
+        letters = own.rstrip(self._marks)
+        if letters.isalpha():
+            return self._piece(self._before + letters) + self._piece(own[len(letters):])
+        return b"".join(map(self._piece, self._cut(self._before + own)))
 
     def __missing__(self, word: str) -> bytes:
         ids = self._word(word)
@@ -109,14 +123,20 @@ class Encoder(dict):
             self[word] = ids
         return ids
 
+    def _line(self, text: str | None) -> str | None:
+        """The text in lower case and on one line, if its ids are those of its words then."""
+        if text and self._lower and _is_latin(text):
+            own = text.lower()
+            if not any(name in own for name in self._names):
+                return own.replace("\n", " ")
+        return None
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; none for null."""
         if not text:
             return b""
-        if self._lower and _is_latin(text):
-            own = text.lower()
-            if not any(name in own for name in self._names):
-                return b"".join(map(self.__getitem__, own.replace("\n", " ").split(" ")))
+        if (line := self._line(text)) is not None:
+            return b"".join(map(self.__getitem__, line.split(" ")))
         if SPACE_AFTER_SPACE.search(text):
             first, *rest = WORD_START.split(text)
             rest = [word[1:] for word in rest]
@@ -124,6 +144,28 @@ class Encoder(dict):
             first, *rest = text.split(" ")
         return self._encode(first) + b"".join(map(self.__getitem__, rest))
 
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text, as by ``encode``; a word that repeats in texts nearby is looked up once."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text)
+            size += len(text or "")
+            if size >= TOGETHER:
+                yield from self._encode_together(held)
+                held, size = [], 0
+        yield from self._encode_together(held)
+
+    def _encode_together(self, texts: list[str | None]) -> Iterator[bytes]:
+        lines = pa.array(map(self._line, texts), pa.large_string())
+        words = pc.split_pattern(lines, " ")
+        coded = words.flatten().dictionary_encode()
+        different = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(map(self.__getitem__, different), pa.large_binary()).take(coded.indices)
+        _, ends, joined = ids.buffers()
+        bounds = np.frombuffer(ends, np.int64)[words.offsets] if len(ids) else np.zeros(len(texts) + 1, np.int64)
+        for text, in_line, start, end in zip(texts, lines.is_valid().to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            yield joined[start:end].to_pybytes() if in_line else self.encode(text)
+
 
 @functools.cache
 def encoder(tokenizer_file: str) -> Encoder:

@@ -37,6 +37,28 @@ def test_case_and_line_ends_make_no_new_words(word_tokenizer):
     assert set(words) == {"one", "two"}
 
 
+def test_texts_together_give_the_ids_of_each(word_tokenizer, byte_tokenizer):
+    texts = [*TEXTS, "a <|endoftext|> b", "end***, END!?\nend's (end)"]
+    for path in (word_tokenizer, byte_tokenizer):
+        each = [ids_of(path, text)[:-1].tobytes() for text in texts]
+        assert list(Encoder(path).encode_all(texts)) == each
+        assert [list(Encoder(path).encode_all([text])) for text in texts[:5]] == [[ids] for ids in each[:5]]
+    assert list(encoder(word_tokenizer).encode_all([])) == []
+
+
+def test_a_word_of_several_texts_is_looked_up_once(word_tokenizer):
+    class Counting(Encoder):
+        met = []
+
+        def _word(self, word):
+            self.met.append(word)
+            return super()._word(word)
+
+    long = "ab" * 30  # too long to be remembered
+    list(Counting(word_tokenizer).encode_all([f"{long} one", f"two {long}", long.upper()]))
+    assert sorted(Counting.met) == [long, "one", "two"]
+
+
 def test_names_of_special_tokens_give_their_ids(byte_tokenizer):
     assert np.frombuffer(encoder(byte_tokenizer).encode("a <|endoftext|> b"), "<u4").tolist() == [64, 220, 50256, 275]
 
@@ -53,6 +75,15 @@ def test_grammar_gives_back_every_stretch():
         assert (shard.ids(start, stop) == ids[start:stop]).all()
 
 
+def test_grammar_of_few_and_of_large_ids():
+    random = np.random.default_rng(2)
+    for ids in ([], [7], [0] * 11, [0] * 13, [5] * 10_001, [1, 2, 1] * 500, random.integers(0, 2, 5000), random.integers(65_500, 65_600, 50_000)):
+        ids = np.array(ids, np.uint32)
+        first, rules, symbols = token_store.compress(ids)
+        assert (token_store.expand(first, rules, symbols) == ids).all()
+        assert len(rules) == 0 or len(symbols) < len(ids)
+
+
 def test_store_round_trip(docs, word_tokenizer, tmp_path):
     store = token_store.write_store(docs, str(tmp_path / "store"), word_tokenizer, 2)
     rows = sorted(token_store.read_documents(store).collect(), key=lambda r: r["start"])
