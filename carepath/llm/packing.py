@@ -42,11 +42,12 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
         part, end = TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes()
-        encode_text, seen = encoder(tokenizer_file).encode, np.zeros(capacity + 1, np.int64)
+        encode_all, seen = encoder(tokenizer_file).encode_all, np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = encode_text(text.as_py()) + end
+            texts = (text.as_py() for text in batch["text"])
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode_all(texts), strict=True):
+                ids += end
                 n, start = len(ids) // 4, 0
                 for piece in range(-(-n // capacity)):
                     stop = n - (-(-n // capacity) - piece - 1) * capacity

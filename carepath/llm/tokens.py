@@ -71,6 +71,8 @@ class Encoder(dict):
     unusual characters, and all those of other kinds of tokenizer, go through the whole library.
     Where case and the kind of white space make no difference, texts of Latin-1 characters are brought
     to lower case and single lines first, so that fewer different words are met.
+    Byte-level tokenizers tell line breaks from spaces, but join neither with what stands before it; for
+    them a word that begins a line is one with the line break, and no space, before it.
     The name of a special token in a text gives that token's id, as by the library's default.
     """
 
@@ -80,10 +82,15 @@ class Encoder(dict):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         spec = json.loads(self._tokenizer.to_str())
         self._names = [token["content"].lower() for token in spec["added_tokens"]]
-        self._special = re.compile("|".join(re.escape(token["content"]) for token in spec["added_tokens"]) or r"(?!)").search
+        special = "|".join(re.escape(token["content"]) for token in spec["added_tokens"]) or r"(?!)"
+        self._special = re.compile(special).search
         pattern, self._lower, self._before = _pieces_of(spec) or (None, False, "")
         self._cut = pattern and regex.compile(pattern).findall
         self._model = self._tokenizer.model
+        # Byte-level tokenizers keep white space together, but for the last before a word.
+        self._break = self._encode("\n") if self._before else b""
+        self._spaces_together = re.compile(rf"\s\s(?:\s|\Z|{special})").search
+        self._word_starts = re.compile(rf"(?=[ \n](?!{special})\S)").split
         # Marks that end a word are a piece of their own, whatever their number.
         self._marks = string.punctuation if self._cut and self._cut("a" + string.punctuation) == ["a", string.punctuation] else ""
         # Without a space before it, a piece is a word like others, and one mapping has the room of two.
@@ -93,7 +100,7 @@ class Encoder(dict):
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _model_ids(self, piece: str) -> bytes:
-        named = piece if piece.isascii() and piece.isalpha() else codecs.charmap_decode(piece.encode(), "strict", BYTE_NAMES)[0]
+        named = piece.replace(" ", BYTE_NAMES[32]) if piece.isascii() else codecs.charmap_decode(piece.encode(), "strict", BYTE_NAMES)[0]
         return array("I", [token.id for token in self._model.tokenize(named)]).tobytes()
 
     def _piece(self, piece: str) -> bytes:
@@ -105,17 +112,23 @@ class Encoder(dict):
         return ids
 
     def _word(self, word: str) -> bytes:
+        if self._break and word.startswith("\n"):
+            return self._break + self._ids(word[1:], "", "")
+        return self._ids(word, " ", self._before)
+
+    def _ids(self, word: str, space: str, before: str) -> bytes:
+        """The ids of a word after ``space``, of which its first piece keeps ``before``."""
         if not self._cut or not PLAIN.fullmatch(word):
-            return self._encode(" " + word)
+            return self._encode(space + word)
         own = word.lower() if self._lower else word
         if own.isalpha():
-            return self._piece(self._before + own)
+            return self._piece(before + own)
         if self._special(word):
-            return self._encode(" " + word)
+            return self._encode(space + word)
         letters = own.rstrip(self._marks)
         if letters.isalpha():
-            return self._piece(self._before + letters) + self._piece(own[len(letters):])
-        return b"".join(map(self._piece, self._cut(self._before + own)))
+            return self._piece(before + letters) + self._piece(own[len(letters):])
+        return b"".join(map(self._piece, self._cut(before + own)))
 
     def __missing__(self, word: str) -> bytes:
         ids = self._word(word)
@@ -124,7 +137,12 @@ class Encoder(dict):
         return ids
 
     def _line(self, text: str | None) -> str | None:
-        """The text in lower case and on one line, if its ids are those of its words then."""
+        """The text's words with a space between them, if its ids are those of its words then.
+
+        For byte-level tokenizers a line break comes first, whose id is not the text's.
+        """
+        if text and self._break and not self._spaces_together(text):
+            return "\n" + text.replace("\n", " \n")
         if text and self._lower and _is_latin(text):
             own = text.lower()
             if not any(name in own for name in self._names):
@@ -136,8 +154,11 @@ class Encoder(dict):
         if not text:
             return b""
         if (line := self._line(text)) is not None:
-            return b"".join(map(self.__getitem__, line.split(" ")))
-        if SPACE_AFTER_SPACE.search(text):
+            return b"".join(map(self.__getitem__, line.split(" ")))[len(self._break):]
+        if self._break:
+            first, *rest = self._word_starts(text)
+            rest = [word.removeprefix(" ") for word in rest]
+        elif SPACE_AFTER_SPACE.search(text):
             first, *rest = WORD_START.split(text)
             rest = [word[1:] for word in rest]
         else:
@@ -164,7 +185,7 @@ class Encoder(dict):
         _, ends, joined = ids.buffers()
         bounds = np.frombuffer(ends, np.int64)[words.offsets] if len(ids) else np.zeros(len(texts) + 1, np.int64)
         for text, in_line, start, end in zip(texts, lines.is_valid().to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-            yield joined[start:end].to_pybytes() if in_line else self.encode(text)
+            yield joined[start + len(self._break):end].to_pybytes() if in_line else self.encode(text)
 
 
 @functools.cache

@@ -59,6 +59,30 @@ def test_a_word_of_several_texts_is_looked_up_once(word_tokenizer):
     assert sorted(Counting.met) == [long, "one", "two"]
 
 
+def test_line_breaks_part_words_that_are_looked_up_once(byte_tokenizer):
+    class Counting(Encoder):
+        met = []
+
+        def _word(self, word):
+            self.met.append(word)
+            return super()._word(word)
+
+    long = "ab" * 30  # too long to be remembered
+    texts = [f"{long} one\n{long}", f"{long}\none {long}\n\n{long}"]
+    assert list(Counting(byte_tokenizer).encode_all(texts)) == [ids_of(byte_tokenizer, text)[:-1].tobytes() for text in texts]
+    assert sorted(Counting.met) == ["\n", f"\n{long}", "\none", long, "one"]
+
+
+def test_runs_of_white_space_give_the_ids_of_the_library(word_tokenizer, byte_tokenizer):
+    draw = random.Random(7)
+    signs = [*" \n\t\r\x1c\x85\xa0\u2003", *"  \n\na.'", "\n\n", "   ", "<|endoftext|>"]
+    texts = ["".join(draw.choices(signs, k=draw.randrange(12))) for _ in range(5000)]
+    for path in (word_tokenizer, byte_tokenizer):
+        ids = [np.array(own.ids, "<u4").tobytes() for own in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+        for text, each, together, wanted in zip(texts, map(encoder(path).encode, texts), encoder(path).encode_all(texts), ids, strict=True):
+            assert each == together == wanted, repr(text)
+
+
 def test_names_of_special_tokens_give_their_ids(byte_tokenizer):
     assert np.frombuffer(encoder(byte_tokenizer).encode("a <|endoftext|> b"), "<u4").tolist() == [64, 220, 50256, 275]
 
